@@ -1,9 +1,218 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return.
 
-Tests run each statement over the same Parquet tables, registered as views
-under their table names, and compare the rows with the Spark job's result.
+Each statement runs over the same Parquet tables, registered as views under
+their table names. Tests compare its rows with the Spark job's result; the
+SQL is written independently from the DataFrame code it checks.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+# The Silver rows: parse, validate, keep the latest version of each id,
+# enrich from the latest version of each merchant.
+SILVER_CTES = r"""
+merchants AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY merchant_id
+      ORDER BY onboarded_date DESC NULLS LAST, merchant_name ASC NULLS LAST,
+               category ASC NULLS LAST, city ASC NULLS LAST, partner_id ASC NULLS LAST) AS rn
+    FROM merchant_dim WHERE merchant_id IS NOT NULL)
+  WHERE rn = 1),
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(amount), '-?[0-9]+(\.[0-9]+)?')
+         THEN TRY_CAST(trim(amount) AS DECIMAL(18,2)) END AS amount_value,
+    CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(transaction_date AS DATE) END AS date_value
+  FROM txn_feed),
+valid AS (
+  SELECT * FROM parsed
+  WHERE transaction_id IS NOT NULL AND transaction_id <> '' AND amount_value IS NOT NULL
+    AND amount_value >= 0 AND status IS NOT NULL AND date_value IS NOT NULL),
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY transaction_id
+      ORDER BY ingestion_timestamp DESC, amount_value ASC NULLS FIRST, status ASC NULLS FIRST,
+               merchant_id ASC NULLS FIRST, customer_id ASC NULLS FIRST,
+               date_value ASC NULLS FIRST, payment_method ASC NULLS FIRST,
+               source_file ASC NULLS FIRST, row_in_file ASC NULLS FIRST,
+               pipeline_run_id ASC NULLS FIRST) AS rn
+    FROM valid)
+  WHERE rn = 1),
+silver AS (
+  SELECT l.transaction_id, l.amount_value AS amount, l.status, l.merchant_id, l.customer_id,
+         l.date_value AS transaction_date, l.payment_method, m.merchant_name, m.category, m.city,
+         CASE WHEN m.merchant_id IS NOT NULL THEN 'CLEAN' ELSE 'UNMATCHED' END AS quality_flag,
+         l.ingestion_timestamp, l.pipeline_run_id, l.payment_gateway
+  FROM latest l LEFT JOIN merchants m ON l.merchant_id = m.merchant_id)
+"""
+
+
+def over_silver(body: str) -> str:
+    """A statement whose body may read the CTEs ``silver`` and ``merchants``."""
+    return "WITH " + SILVER_CTES + "\n" + body
+
+
+def rate(failed: str, total: str) -> str:
+    """100 x failed / total rounded half up to two places, exactly."""
+    return f"CAST(({failed} * 20000 + {total}) // (2 * {total}) AS DOUBLE) / 100"
+
+
+SILVER_BUILD_SQL = over_silver("""
+SELECT transaction_id, amount, status, merchant_id, customer_id, transaction_date,
+       payment_method, merchant_name, category, city, quality_flag, ingestion_timestamp,
+       pipeline_run_id
+FROM silver""")
+
+LOAD_MERCHANT_DIM_SQL = over_silver("SELECT * FROM merchants")
+
+MERCHANT_PERFORMANCE_SQL = over_silver(f"""
+SELECT merchant_id, merchant_name, category, city,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2))
+         AS total_revenue,
+       COUNT(*) AS txn_count,
+       {rate("COUNT(*) FILTER (WHERE status = 'FAILED')", "COUNT(*)")} AS failure_rate_pct
+FROM silver GROUP BY merchant_id, merchant_name, category, city""")
+
+GOLD_MERCHANT_DAILY_SQL = over_silver(f"""
+SELECT merchant_id, merchant_name, category, city, transaction_date AS report_date,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2))
+         AS total_revenue,
+       COUNT(*) AS txn_count,
+       {rate("COUNT(*) FILTER (WHERE status = 'FAILED')", "COUNT(*)")} AS failure_rate_pct
+FROM silver GROUP BY merchant_id, merchant_name, category, city, transaction_date""")
+
+GOLD_DAILY_SUMMARY_SQL = over_silver(f"""
+SELECT transaction_date AS report_date,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2))
+         AS total_revenue,
+       COUNT(*) AS total_txns,
+       COUNT(DISTINCT customer_id) AS unique_customers,
+       COUNT(DISTINCT merchant_id) AS unique_merchants,
+       {rate("COUNT(*) FILTER (WHERE status = 'FAILED')", "COUNT(*)")} AS failure_rate_pct
+FROM silver GROUP BY transaction_date""")
+
+GOLD_CUSTOMER_LTV_SQL = over_silver("""
+, done AS (SELECT * FROM silver WHERE status = 'COMPLETED'),
+methods AS (
+  SELECT customer_id, payment_method,
+         row_number() OVER (PARTITION BY customer_id ORDER BY COUNT(*) DESC, payment_method) AS rn
+  FROM done WHERE payment_method IS NOT NULL GROUP BY customer_id, payment_method)
+SELECT d.customer_id, CAST(SUM(amount) AS DECIMAL(18,2)) AS total_spent, COUNT(*) AS total_txns,
+       CAST(SUM(amount) AS DOUBLE) / COUNT(*) AS avg_txn_value,
+       MIN(transaction_date) AS first_txn_date, MAX(transaction_date) AS last_txn_date,
+       ANY_VALUE(m.payment_method) AS preferred_payment_method
+FROM done d LEFT JOIN methods m
+  ON d.customer_id IS NOT DISTINCT FROM m.customer_id AND m.rn = 1
+GROUP BY d.customer_id""")
+
+HEADLINE_KPIS_SQL = over_silver("""
+SELECT COUNT(*) AS total_txns,
+       COUNT(*) FILTER (WHERE status = 'FAILED') AS failed_txns,
+       COUNT(*) FILTER (WHERE status = 'COMPLETED') AS completed_txns,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2))
+         AS total_revenue
+FROM silver""")
+
+DAILY_FAILURE_RATE_SQL = over_silver(f"""
+SELECT transaction_date, COUNT(*) FILTER (WHERE status = 'FAILED') AS failed_txns,
+       COUNT(*) AS total_txns,
+       {rate("COUNT(*) FILTER (WHERE status = 'FAILED')", "COUNT(*)")} AS failure_rate_pct
+FROM silver GROUP BY transaction_date""")
+
+FAILURE_RATE_BY_METHOD_SQL = over_silver(f"""
+SELECT payment_method, COUNT(*) AS total_txns,
+       COUNT(*) FILTER (WHERE status = 'FAILED') AS failed_txns,
+       {rate("COUNT(*) FILTER (WHERE status = 'FAILED')", "COUNT(*)")} AS failure_rate_pct
+FROM silver GROUP BY payment_method
+ORDER BY failure_rate_pct DESC, payment_method ASC NULLS LAST""")
+
+MERCHANT_DAILY_METRICS_SQL = over_silver("""
+SELECT transaction_date AS metric_date, merchant_id, COUNT(*) AS total_txns,
+       CAST(SUM(amount) AS DECIMAL(18,2)) AS total_amount,
+       COUNT(*) FILTER (WHERE status = 'FAILED') AS failed_txns,
+       CAST(CAST((CAST(SUM(amount) * 100 AS HUGEINT) * 2 + COUNT(*)) // (2 * COUNT(*))
+                 AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) AS avg_txn_value
+FROM silver GROUP BY transaction_date, merchant_id""")
+
+CHURN_RISK_SQL = over_silver("""
+SELECT customer_id, MAX(transaction_date) AS last_txn_date,
+       CAST(DATE '2024-03-31' - MAX(transaction_date) AS INTEGER) AS recency_days,
+       COUNT(*) AS frequency,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2))
+         AS monetary,
+       DATE '2024-03-31' - MAX(transaction_date) >= 14 AS at_risk
+FROM silver WHERE customer_id IS NOT NULL AND transaction_date <= DATE '2024-03-31'
+GROUP BY customer_id""")
+
+CUSTOMER_SEGMENTS_SQL = over_silver("""
+SELECT customer_id,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2))
+         AS total_spent,
+       COUNT(*) FILTER (WHERE status = 'COMPLETED') AS txn_frequency,
+       CASE WHEN COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) > 5000 THEN 'VIP'
+            WHEN COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) >= 1000 THEN 'High'
+            WHEN COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) >= 200 THEN 'Mid'
+            ELSE 'Low' END AS segment,
+       DATE '2024-03-31' AS segment_updated_date
+FROM silver
+WHERE customer_id IS NOT NULL AND transaction_date > DATE '2024-03-01'
+  AND transaction_date <= DATE '2024-03-31'
+GROUP BY customer_id""")
+
+SILVER_QUARANTINE_SQL = over_silver("""
+SELECT transaction_id, amount, status, merchant_id, transaction_date, source_file, row_in_file,
+       ingestion_timestamp,
+       list_filter([
+         CASE WHEN transaction_id IS NULL OR transaction_id = '' THEN 'null_id' END,
+         CASE WHEN amount_value IS NULL THEN 'null_amount' END,
+         CASE WHEN amount_value < 0 THEN 'negative_amount' END,
+         CASE WHEN status IS NULL THEN 'null_status' END,
+         CASE WHEN date_value IS NULL THEN 'null_date' END], lambda x: x IS NOT NULL) AS reasons
+FROM parsed
+WHERE NOT (transaction_id IS NOT NULL AND transaction_id <> '' AND amount_value IS NOT NULL
+           AND amount_value >= 0 AND status IS NOT NULL AND date_value IS NOT NULL)""")
+
+NULL_RATES_SQL = """
+SELECT column_name, null_count,
+       100.0 * null_count / (SELECT COUNT(*) FROM txn_feed) AS null_pct
+FROM (UNPIVOT (SELECT COUNT(*) FILTER (WHERE transaction_id IS NULL) AS transaction_id,
+                COUNT(*) FILTER (WHERE amount IS NULL) AS amount,
+                COUNT(*) FILTER (WHERE status IS NULL) AS status,
+                COUNT(*) FILTER (WHERE merchant_id IS NULL) AS merchant_id,
+                COUNT(*) FILTER (WHERE customer_id IS NULL) AS customer_id,
+                COUNT(*) FILTER (WHERE transaction_date IS NULL) AS transaction_date,
+                COUNT(*) FILTER (WHERE payment_method IS NULL) AS payment_method,
+                COUNT(*) FILTER (WHERE payment_gateway IS NULL) AS payment_gateway,
+                COUNT(*) FILTER (WHERE discount_amount IS NULL) AS discount_amount,
+                COUNT(*) FILTER (WHERE refund_flag IS NULL) AS refund_flag,
+                COUNT(*) FILTER (WHERE ingestion_timestamp IS NULL) AS ingestion_timestamp,
+                COUNT(*) FILTER (WHERE source_file IS NULL) AS source_file,
+                COUNT(*) FILTER (WHERE pipeline_run_id IS NULL) AS pipeline_run_id,
+                COUNT(*) FILTER (WHERE row_in_file IS NULL) AS row_in_file,
+                COUNT(*) FILTER (WHERE load_date IS NULL) AS load_date
+         FROM txn_feed)
+ON COLUMNS(*) INTO NAME column_name VALUE null_count)
+"""
+
+QUERY_AUDIT_SUMMARY_SQL = """
+SELECT status, COUNT(*) AS entries, CAST(COALESCE(SUM(row_count), 0) AS BIGINT) AS rows_returned
+FROM query_audit GROUP BY status"""
+
+ORACLE_SQL: dict[str, str] = {
+    "silver_build": SILVER_BUILD_SQL,
+    "silver_quarantine": SILVER_QUARANTINE_SQL,
+    "load_merchant_dim": LOAD_MERCHANT_DIM_SQL,
+    "merchant_performance": MERCHANT_PERFORMANCE_SQL,
+    "gold_merchant_daily": GOLD_MERCHANT_DAILY_SQL,
+    "gold_daily_summary": GOLD_DAILY_SUMMARY_SQL,
+    "gold_customer_ltv": GOLD_CUSTOMER_LTV_SQL,
+    "headline_kpis": HEADLINE_KPIS_SQL,
+    "daily_failure_rate": DAILY_FAILURE_RATE_SQL,
+    "failure_rate_by_method": FAILURE_RATE_BY_METHOD_SQL,
+    "merchant_daily_metrics": MERCHANT_DAILY_METRICS_SQL,
+    "churn_risk": CHURN_RISK_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
+    "query_audit_summary": QUERY_AUDIT_SUMMARY_SQL,
+}
