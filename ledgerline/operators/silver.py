@@ -82,12 +82,17 @@ def is_valid() -> Column:
             & F.col("date_value").isNotNull())
 
 
-def quarantine(bronze: DataFrame) -> DataFrame:
-    """Every Bronze row that Silver rejects, with its raw values and reasons."""
+def quarantine(bronze: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
+    """Every Bronze row that Silver rejects, with its raw values and reasons.
+
+    ``row_in_file`` is null for sources that carry no line number.
+    """
     parsed = with_parsed(bronze)
+    present = set(parsed.columns)
+    cols = [F.col(c) if c in present else F.lit(None).cast("bigint").alias(c)
+            for c in QUARANTINE_COLUMNS if c != "reasons"]
     return (parsed.where(~is_valid())
-                  .withColumn("reasons", reject_reasons())
-                  .select(*QUARANTINE_COLUMNS))
+                  .select(*cols, reject_reasons().alias("reasons"), *extra_columns))
 
 
 def filter_valid(parsed: DataFrame) -> DataFrame:
@@ -98,14 +103,21 @@ def filter_valid(parsed: DataFrame) -> DataFrame:
                   .drop("amount_value", "date_value"))
 
 
-def dedup_latest(df: DataFrame, key: str = "transaction_id",
-                 order: Sequence[str] = SILVER_TIE_BREAKERS) -> DataFrame:
-    """One row per key: latest ingest time, then ``order`` ascending, nulls first."""
+def latest_first(df: DataFrame, order: Sequence[str] = SILVER_TIE_BREAKERS) -> list[Column]:
+    """Version order: latest ingest time, then ``order`` ascending, nulls first,
+    then lineage columns so that exactly one row comes first."""
     cols = set(df.columns)
     spec = [F.col("ingestion_timestamp").desc()]
     spec += [F.col(c).asc_nulls_first() for c in order]
     spec += [F.col(c).asc_nulls_first() for c in LINEAGE_TIE_BREAKERS if c in cols]
-    return dedup_by_order(df, [key], spec)
+    return spec
+
+
+def dedup_latest(df: DataFrame, key: str | Sequence[str] = "transaction_id",
+                 order: Sequence[str] = SILVER_TIE_BREAKERS) -> DataFrame:
+    """One row per key: the latest version (see :func:`latest_first`)."""
+    keys = [key] if isinstance(key, str) else list(key)
+    return dedup_by_order(df, keys, latest_first(df, order))
 
 
 def dedup_first(df: DataFrame, key: str = "transaction_id",
