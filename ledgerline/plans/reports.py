@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import surrogate_key
-from ..operators import gold, reports
+from ..operators import gold, history, reports, semantic
 from ..schemas import MERCHANT_COLUMNS
 from . import defaults, inputs
 
@@ -179,3 +179,25 @@ def add_surrogate_key(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ["source_file", "row_in_file", "pipeline_run_id"]
     feed = inputs.transactions_feed(spark, base_dir)
     return feed.select(*cols, "transaction_id", surrogate_key(cols).alias("surrogate_key"))
+
+
+def segment_history(spark: SparkSession, base_dir: str, start: dt.date = defaults.PERIOD_START,
+                    end: dt.date = defaults.PERIOD_END, days: int = 30) -> DataFrame:
+    """Type 2 history of 30-day spend segments over daily snapshots."""
+    return history.segment_history(inputs.silver(spark, base_dir), start, end, days)
+
+
+def metric_query(spark: SparkSession, base_dir: str,
+                 metrics: Sequence[str] = ("total_revenue", "txn_count", "failure_rate_pct",
+                                           "unique_customers"),
+                 by: Sequence[str] = ("merchant.category", "payment_method")) -> DataFrame:
+    """Named metrics by merchant category and payment method over the
+    transaction facts joined to the merchant dimension."""
+    facts = inputs.silver(spark, base_dir).select(
+        "transaction_id", "amount", "status", "merchant_id", "customer_id", "transaction_date",
+        "payment_method")
+    merchants = inputs.merchants(spark, base_dir)
+    model = semantic.SemanticModel(
+        facts, {"merchant": semantic.Dimension(merchants, "merchant_id", "merchant_id")},
+        semantic.payment_metrics())
+    return semantic.metric_query(model, metrics, by)
