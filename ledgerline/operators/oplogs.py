@@ -106,7 +106,8 @@ def delivery_status(owners: DataFrame, manifest: DataFrame, files: DataFrame,
     """Per owner and period: missing, partial, complete or master.
 
     ``owners`` has ``owner``; ``manifest`` has ``period, file_path, core``
-    (core files are required, the rest are extras); ``files`` has ``owner,
+    (core files are required, the rest are extras), where ``{owner}`` in a
+    path stands for the owner's name in lower case; ``files`` has ``owner,
     period, file_path`` as delivered. Paths match case-insensitively.
     ``overrides`` (``owner, period, status``) set a period's status by hand.
     ``owner_rank`` orders owners by worst status, then completed periods
@@ -124,7 +125,9 @@ def delivery_status(owners: DataFrame, manifest: DataFrame, files: DataFrame,
         .distinct()
     grid = (owners.select("owner").distinct()
                   .withColumn("period", F.explode(F.array(*[F.lit(p) for p in period_list])))
-                  .join(expected, "period", "inner"))
+                  .join(expected, "period", "inner")
+                  .withColumn("path", F.replace(F.col("path"), F.lit("{owner}"),
+                                                F.lower(F.col("owner")))))
     marked = (grid.join(delivered, ["owner", "period", "path"], "left")
                   .withColumn("_got", F.coalesce("_got", F.lit(False))))
     per = marked.groupBy("owner", "period").agg(

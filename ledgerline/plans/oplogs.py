@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import oplogs
 from . import inputs
@@ -31,3 +32,28 @@ def finding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def span_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return oplogs.span_summary(inputs.table(spark, base_dir, "llm_spans"))
+
+
+def delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settlement file deliveries per gateway and ISO week.
+
+    Every gateway is expected to deliver one settlement file for each day on
+    which any gateway delivered one; a week is complete when all of its
+    expected daily files arrived, partial when some did, missing when none.
+    """
+    settlements = inputs.table(spark, base_dir, "settlements")
+    day = F.to_date(F.regexp_extract("settlement_file", r"(\d{4}-\d{2}-\d{2})", 1))
+    files = (settlements.select(F.col("gateway").alias("owner"), "settlement_file",
+                                day.alias("day"))
+             .where(F.col("day").isNotNull()).distinct())
+    week = F.date_trunc("week", F.col("day")).cast("date")
+    delivered = files.select("owner", week.alias("period"),
+                             F.col("settlement_file").alias("file_path"))
+    manifest = (files.select("day").distinct()
+                     .select(week.alias("period"),
+                             F.concat(F.lit("settlements/{owner}/settle_"),
+                                      F.date_format("day", "yyyy-MM-dd"), F.lit(".csv"))
+                             .alias("file_path"),
+                             F.lit(True).alias("core")))
+    owners = files.select("owner").distinct()
+    return oplogs.delivery_status(owners, manifest, delivered)

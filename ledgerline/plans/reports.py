@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import surrogate_key
-from ..operators import gold, history, reports, semantic
+from ..operators import gold, history, reports, semantic, text
 from ..schemas import MERCHANT_COLUMNS
 from . import defaults, inputs
 
@@ -201,3 +201,22 @@ def metric_query(spark: SparkSession, base_dir: str,
         facts, {"merchant": semantic.Dimension(merchants, "merchant_id", "merchant_id")},
         semantic.payment_metrics())
     return semantic.metric_query(model, metrics, by)
+
+
+# Name keywords that suggest a merchant category.
+CATEGORY_KEYWORDS = {
+    "Food Delivery": ["foods", "kitchen", "eats"],
+    "E-Commerce": ["store", "bazaar", "shop"],
+    "Travel": ["travels", "express", "trips"],
+    "Grocery": ["mart", "grocer"],
+    "Entertainment": ["play", "tickets", "shows"],
+}
+
+
+def enrich_text(spark: SparkSession, base_dir: str, task: str = "classify") -> DataFrame:
+    """Classify each merchant's name into a category with the offline keyword
+    model, beside the recorded category, once per distinct name."""
+    model = text.KeywordModel(labels=CATEGORY_KEYWORDS)
+    dim = inputs.table(spark, base_dir, "merchant_dim").select(
+        "merchant_id", "merchant_name", "category")
+    return text.enrich_text(dim, "merchant_name", task, model, output="predicted_category")
