@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import COMPLETED, MONEY
+from ..session import materialized
 from .feeds import segment_of
 
 
@@ -30,7 +31,8 @@ def segment_history(silver: DataFrame, start: dt.date, end: dt.date,
     null for the current version.
     """
     first, last = F.lit(start).cast("date"), F.lit(end).cast("date")
-    rows = silver.where(F.col("customer_id").isNotNull())
+    rows = materialized(silver.where(F.col("customer_id").isNotNull())
+                        .select("customer_id", "status", "amount", "transaction_date"), "spend")
     spend = (rows.where(F.col("status") == COMPLETED)
                  .groupBy("customer_id", "transaction_date")
                  .agg(F.sum("amount").alias("amt")))

@@ -10,12 +10,29 @@ from pyspark.sql import functions as F
 # falls back to a shuffle join, where adaptive execution splits skewed keys.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Row counts of scanned sources, keyed by their input files: a source's files
+# do not change under a running job, so each is counted once per process.
+_SOURCE_ROWS: dict[tuple[str, ...], int] = {}
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+
+def _source_rows(source: DataFrame, max_rows: int) -> int:
+    files = tuple(sorted(source.inputFiles()))
+    if files not in _SOURCE_ROWS:
+        _SOURCE_ROWS[files] = source.limit(max_rows + 1).count()
+    return _SOURCE_ROWS[files]
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                         source: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
 
-    The check stops counting after ``max_rows + 1`` rows, so it stays cheap
-    even when the side turns out to be large.
+    ``source`` is a plain scan that ``df`` is derived from without adding
+    rows (filters, projections, deduplication); counting it reads Parquet
+    footers only. Without a source, ``df`` itself is counted, stopping after
+    ``max_rows + 1`` rows. Larger sides are left to a shuffle join.
     """
-    rows = df.limit(max_rows + 1).count()
+    if source is not None:
+        rows = _source_rows(source, max_rows)
+    else:
+        rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df

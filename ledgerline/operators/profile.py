@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.stats import chi2_upper_tail, ks_critical
+from ..session import materialized
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
                  T.DoubleType, T.DecimalType)
@@ -40,28 +41,36 @@ def profile_table(df: DataFrame) -> DataFrame:
 
     Minimum and maximum follow the column's own ordering and are written as
     text in Spark's standard cast form; the mean is given for numeric columns.
+    Exact distinct counts come from one stacked (column, value) aggregate,
+    whose partial aggregation removes repeats before the shuffle, instead of
+    one distinct aggregate per column.
     """
+    df = materialized(df, "profiled")
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
-        aggs += [F.count(c).alias(f"_nn{i}"), F.count_distinct(c).alias(f"_d{i}"),
+        aggs += [F.count(c).alias(f"_nn{i}"),
                  F.min(c).cast("string").alias(f"_min{i}"),
                  F.max(c).cast("string").alias(f"_max{i}")]
         mean = (F.sum(c).cast("double") / F.count(c)) if isinstance(f.dataType, NUMERIC_TYPES) \
             else F.lit(None).cast("double")
         aggs.append(mean.alias(f"_mean{i}"))
-    one = df.agg(*aggs)
-    return _long_form(one, [
+    stats = _long_form(df.agg(*aggs), [
         F.struct(F.lit(f.name).alias("column_name"),
                  F.lit(f.dataType.simpleString()).alias("data_type"),
                  F.col("_rows").alias("row_count"),
                  F.col(f"_nn{i}").alias("non_null_count"),
-                 F.col(f"_d{i}").alias("distinct_count"),
                  F.col(f"_min{i}").alias("min_value"),
                  F.col(f"_max{i}").alias("max_value"),
                  F.col(f"_mean{i}").alias("mean"))
         for i, f in enumerate(fields)])
+    distinct = (value_counts(df, [f.name for f in fields])
+                .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
+    return (stats.join(F.broadcast(distinct), "column_name", "left")
+                 .select("column_name", "data_type", "row_count", "non_null_count",
+                         F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"),
+                         "min_value", "max_value", "mean"))
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.02,
@@ -135,30 +144,39 @@ def _side_counts(ref: Column, cur: Column, ref_df: DataFrame, cur_df: DataFrame)
                                  F.count_if(F.col("side") == 1).alias("b"))
 
 
-def ks_distance(ref_df: DataFrame, cur_df: DataFrame, column: str | Column,
-                buckets: int = 256) -> tuple[float | None, int, int]:
-    """Exact two-sample Kolmogorov-Smirnov distance and the two sample sizes.
-
-    The largest gap between the two empirical distribution functions needs
-    running totals in value order. Distinct values are cut into ``buckets``
-    value ranges (from approximate quantiles); each range's running totals
-    are computed in its own task and shifted by the totals of all earlier
-    ranges, so no single task ever sees the whole column.
+# Distinct values handled by one task when running totals are computed.
+VALUES_PER_BUCKET = 200_000
+
+
+def ks_from_counts(counts: DataFrame, buckets: int | None = None
+                   ) -> tuple[float | None, int, int]:
+    """Exact two-sample Kolmogorov-Smirnov distance from per-value counts.
+
+    ``counts`` has one row per distinct value ``v`` (orderable as a double)
+    with its counts ``a`` and ``b`` on the two sides. The largest gap between
+    the empirical distribution functions needs running totals in value order.
+    Values are cut into ranges at approximate quantiles, about
+    ``VALUES_PER_BUCKET`` distinct values each unless ``buckets`` is given;
+    each range's running totals are computed in its own task and shifted by
+    the totals of all earlier ranges (one number per range), so no task ever
+    holds more than one range.
     """
-    col = F.col(column) if isinstance(column, str) else column
-    counts = _side_counts(col, col, ref_df, cur_df)
-    totals = counts.agg(F.sum("a").alias("n"), F.sum("b").alias("m")).first()
+    totals = counts.agg(F.sum("a").alias("n"), F.sum("b").alias("m"),
+                        F.count(F.lit(1)).alias("k")).first()
     n, m = int(totals["n"] or 0), int(totals["m"] or 0)
     if n == 0 or m == 0:
         return None, n, m
+    if buckets is None:
+        buckets = min(1024, max(1, -(-int(totals["k"]) // VALUES_PER_BUCKET)))
     key = F.col("v").cast("double")
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.agg(F.percentile_approx(key, probs, 10_000).alias("q")).first()["q"]
-    bounds = sorted(set(bounds or []))
+    bounds = []
+    if buckets > 1:
+        probs = [i / buckets for i in range(1, buckets)]
+        found = counts.agg(F.percentile_approx(key, probs, 10_000).alias("q")).first()["q"]
+        bounds = sorted(set(found or []))
     bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else \
         F.array().cast("array<double>")
-    bucketed = counts.withColumn(
-        "bucket", F.size(F.filter(bound_arr, lambda b: b < key)))
+    bucketed = counts.withColumn("bucket", F.size(F.filter(bound_arr, lambda b: b < key)))
     per_bucket = bucketed.groupBy("bucket").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
     offsets_a, offsets_b, run_a, run_b = {}, {}, 0, 0
     for row in sorted(per_bucket.collect(), key=lambda r: r["bucket"]):
@@ -175,52 +193,114 @@ def ks_distance(ref_df: DataFrame, cur_df: DataFrame, column: str | Column,
     return (float(stat) if stat is not None else None), n, m
 
 
+def ks_distance(ref_df: DataFrame, cur_df: DataFrame, column: str | Column,
+                buckets: int | None = None) -> tuple[float | None, int, int]:
+    """Exact two-sample Kolmogorov-Smirnov distance and the two sample sizes."""
+    col = F.col(column) if isinstance(column, str) else column
+    return ks_from_counts(_side_counts(col, col, ref_df, cur_df), buckets)
+
+
+def chi_square_from_counts(counts: DataFrame) -> DataFrame:
+    """Per column: chi-square statistic of the two sides' value counts and the
+    number of distinct values, from (column_name, value, a, b) counts."""
+    sums = counts.groupBy("column_name").agg(F.sum("a").alias("n"), F.sum("b").alias("m"),
+                                             F.count(F.lit(1)).alias("k"))
+    joined = counts.join(F.broadcast(sums), "column_name")
+    total = F.col("n") + F.col("m")
+    row_total = F.col("a") + F.col("b")
+    ea = row_total * F.col("n") / total
+    eb = row_total * F.col("m") / total
+    term = F.pow(F.col("a") - ea, 2) / ea + F.pow(F.col("b") - eb, 2) / eb
+    return joined.groupBy("column_name", "n", "m", "k").agg(F.sum(term).alias("statistic"))
+
+
 def chi_square(ref_df: DataFrame, cur_df: DataFrame, column: str
                ) -> tuple[float | None, int, float | None]:
     """Chi-square statistic of two samples' value counts, degrees of freedom
     (values - 1) and the upper-tail p-value."""
-    counts = _side_counts(F.col(column), F.col(column), ref_df, cur_df)
-    sums = counts.agg(F.sum("a").alias("n"), F.sum("b").alias("m"),
-                      F.count(F.lit(1)).alias("k")).first()
-    n, m, k = int(sums["n"] or 0), int(sums["m"] or 0), int(sums["k"] or 0)
-    if n == 0 or m == 0 or k == 0:
-        return None, max(k - 1, 0), None
-    total = n + m
-    row_total = F.col("a") + F.col("b")
-    ea = row_total * n / total
-    eb = row_total * m / total
-    term = (F.pow(F.col("a") - ea, 2) / ea) + (F.pow(F.col("b") - eb, 2) / eb)
-    stat = float(counts.agg(F.sum(term)).first()[0])
-    dof = k - 1
-    return stat, dof, chi2_upper_tail(stat, dof) if dof > 0 else None
-
-
-def distribution_drift(ref_df: DataFrame, cur_df: DataFrame, numeric: Sequence[str],
-                       categorical: Sequence[str], alpha: float = 0.05,
-                       dataset_share: float = 0.5) -> DataFrame:
-    """Per-column drift: Kolmogorov-Smirnov for numbers, chi-square for categories.
-
-    A numeric column drifts when its distance exceeds the 5% critical value
-    1.358 x sqrt((n + m) / (n m)); a categorical one when p < ``alpha``. The
-    dataset drifts when at least ``dataset_share`` of the columns drift.
+    counts = _side_counts(F.col(column), F.col(column), ref_df, cur_df).select(
+        F.lit(column).alias("column_name"), "v", "a", "b")
+    row = chi_square_from_counts(counts).first()
+    if row is None or not row["n"] or not row["m"]:
+        return None, 0, None
+    dof = int(row["k"]) - 1
+    return float(row["statistic"]), dof, chi2_upper_tail(float(row["statistic"]), dof) \
+        if dof > 0 else None
+
+
+def stacked_value_counts(df: DataFrame, side: Column, numeric: Sequence[str],
+                         categorical: Sequence[str]) -> DataFrame:
+    """Per column and distinct non-null value, its count on each side, in one pass.
+
+    ``side`` is 0 for reference rows, 1 for current rows and null for rows in
+    neither. Numeric values are kept as doubles (for ordering), categorical
+    ones as text.
     """
+    parts = ([F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("num"),
+                       F.lit(None).cast("string").alias("txt")) for c in numeric]
+             + [F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("double").alias("num"),
+                         F.col(c).cast("string").alias("txt")) for c in categorical])
+    rows = (df.select(side.alias("_side"), F.explode(F.array(*parts)).alias("_p"))
+              .where(F.col("_side").isNotNull())
+              .select("_side", "_p.*")
+              .where(F.col("num").isNotNull() | F.col("txt").isNotNull()))
+    return rows.groupBy("column_name", "num", "txt").agg(
+        F.count_if(F.col("_side") == 0).alias("a"), F.count_if(F.col("_side") == 1).alias("b"))
+
+
+def distribution_drift_by(df: DataFrame, side: Column, numeric: Sequence[str],
+                          categorical: Sequence[str], alpha: float = 0.05,
+                          dataset_share: float = 0.5) -> DataFrame:
+    """Per-column drift of current rows (``side`` 1) against reference rows (0).
+
+    Numbers get the exact Kolmogorov-Smirnov distance and drift when it
+    exceeds 1.358 x sqrt((n + m) / (n m)); categories get the chi-square test
+    and drift when p < ``alpha``. The dataset drifts when at least
+    ``dataset_share`` of the columns drift. The table is read once: every
+    statistic comes from one per-value count table, written to the
+    checkpoint folder when one is set.
+    """
+    spark = df.sparkSession
+    counts = materialized(stacked_value_counts(df, side, numeric, categorical), "value-counts")
     rows = []
     for c in numeric:
-        stat, n, m = ks_distance(ref_df, cur_df, c)
+        stat, n, m = ks_from_counts(counts.where(F.col("column_name") == c)
+                                    .select(F.col("num").alias("v"), "a", "b"))
         crit = ks_critical(n, m)
         rows.append((c, "kolmogorov_smirnov", stat, None,
                      bool(stat is not None and crit is not None and stat > crit)))
+    chi = {}
+    if categorical:
+        cat_counts = counts.where(F.col("column_name").isin(*categorical)).select(
+            "column_name", F.col("txt").alias("v"), "a", "b")
+        chi = {r["column_name"]: r for r in chi_square_from_counts(cat_counts).collect()}
     for c in categorical:
-        stat, _, p = chi_square(ref_df, cur_df, c)
+        r = chi.get(c)
+        if r is None or not r["n"] or not r["m"]:
+            rows.append((c, "chi_square", None, None, False))
+            continue
+        stat, dof = float(r["statistic"]), int(r["k"]) - 1
+        p = chi2_upper_tail(stat, dof) if dof > 0 else None
         rows.append((c, "chi_square", stat, p, bool(p is not None and p < alpha)))
     drifted = sum(1 for r in rows if r[4])
     verdict = bool(rows) and drifted >= dataset_share * len(rows)
-    return ref_df.sparkSession.createDataFrame(
+    return spark.createDataFrame(
         [r + (verdict,) for r in rows],
         "column_name string, test string, statistic double, p_value double, "
         "drifted boolean, dataset_drifted boolean")
 
 
+def distribution_drift(ref_df: DataFrame, cur_df: DataFrame, numeric: Sequence[str],
+                       categorical: Sequence[str], alpha: float = 0.05,
+                       dataset_share: float = 0.5) -> DataFrame:
+    """Per-column drift between two separate tables (see :func:`distribution_drift_by`)."""
+    cols = list(numeric) + list(categorical)
+    both = (ref_df.select(*cols, F.lit(0).alias("_side"))
+                  .unionByName(cur_df.select(*cols, F.lit(1).alias("_side"))))
+    return distribution_drift_by(both, F.col("_side"), numeric, categorical, alpha,
+                                 dataset_share)
+
+
 def value_set_drift(ref_df: DataFrame, cur_df: DataFrame, columns: Sequence[str],
                     dataset_share: float = 0.5) -> DataFrame:
     """Columns whose set of distinct non-null values differs between two periods.
@@ -284,6 +364,7 @@ def compare_datasets(real: DataFrame, synthetic: DataFrame, columns: Sequence[st
                  else F.lit(None).cast("double")).alias(f"_mean{i}"))]).first()
         return row.asDict()
 
+    real, synthetic = materialized(real, "real"), materialized(synthetic, "synthetic")
     r, s = profile(real), profile(synthetic)
     out = []
     for i, c in enumerate(columns):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import is_blank_id, parse_amount, parse_date
 from ..schemas import COMPLETED, FAILED, PENDING, REFUNDED, UNMATCHED
+from ..session import materialized
 from .silver import build_silver
 
 
@@ -220,8 +221,9 @@ def anomaly_scan(bronze: DataFrame, as_of: str | dt.date, examples: int = 5) ->
     a one-row aggregate; examples are limited per anomaly before they are
     collected, so no group is gathered whole.
     """
-    parsed = bronze.select("transaction_id", parse_amount("amount").alias("amt"),
-                           F.col("status"), parse_date("transaction_date").alias("dt"))
+    parsed = materialized(bronze.select("transaction_id", parse_amount("amount").alias("amt"),
+                                        F.col("status"),
+                                        parse_date("transaction_date").alias("dt")), "parsed")
     mean = parsed.agg(F.sum("amt").cast("double") / F.count("amt")).first()[0]
     tid = F.col("transaction_id")
     flags = {
@@ -238,7 +240,7 @@ def anomaly_scan(bronze: DataFrame, as_of: str | dt.date, examples: int = 5) ->
         F.when(F.col(k), F.lit(k)) for k in flags])).alias("anomaly")).where(
         F.col("anomaly").isNotNull() & ~is_blank_id(tid))
     # Duplicates: rows beyond the first of each non-empty id.
-    per_id = (bronze.where(~is_blank_id(tid)).groupBy("transaction_id")
+    per_id = (parsed.where(~is_blank_id(tid)).groupBy("transaction_id")
                     .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
     dup_count = per_id.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_id"))
     dup_examples = per_id.select(tid, F.lit("duplicate_id").alias("anomaly"))

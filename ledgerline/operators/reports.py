@@ -22,6 +22,7 @@ from ..functions.metrics import (count_status, failed_count, pct_half_up, pct_ra
                                  round_money, total_amount)
 from ..functions.parsing import parse_amount, parse_date
 from ..schemas import CLEAN, COMPLETED, FAILED, MONEY
+from ..session import materialized
 from .joins import broadcast_if_bounded
 
 
@@ -229,6 +230,7 @@ def suspicious_merchants(silver: DataFrame, n: int = 3) -> DataFrame:
                  .groupBy("merchant_id")
                  .agg(F.count(F.lit(1)).alias("txn_count"),
                       (F.sum("amount").cast("double") / F.count(F.lit(1))).alias("mean_amount")))
+    per = materialized(per, "merchant-means")
     stats = per.agg(F.avg("mean_amount").alias("m"),
                     F.stddev_pop("mean_amount").alias("s"),
                     F.percentile("txn_count", 0.5).alias("median")).first()
@@ -460,11 +462,13 @@ def merchant_kpi_mart(staged: DataFrame, merchants: DataFrame) -> DataFrame:
 def transaction_metrics_mart(silver: DataFrame, customers: DataFrame) -> DataFrame:
     """Completed rows of known merchants and customers, with both names and
     three overall figures (revenue, unrounded failure rate, CANCELLED count)."""
+    silver = materialized(silver, "silver")
     overall = silver.agg(revenue().alias("total_revenue"),
                          pct_raw(failed_count(), F.count(F.lit(1))).alias("failure_rate_pct"),
                          count_status("CANCELLED").alias("invalid_status_count")).first()
     facts = silver.where((F.col("status") == COMPLETED) & (F.col("quality_flag") == CLEAN))
-    names = broadcast_if_bounded(customers.select("customer_id", "customer_name"))
+    names = broadcast_if_bounded(customers.select("customer_id", "customer_name"),
+                                 source=customers)
     return (facts.join(names, "customer_id", "inner")
                  .select("transaction_id", "amount", "merchant_id", "merchant_name",
                          "customer_id", "customer_name", "transaction_date", "payment_method",

@@ -21,9 +21,13 @@ from .joins import broadcast_if_bounded
 
 @dataclass
 class Dimension:
+    """A table joined to the facts on ``fact_key == key``; ``source`` is the
+    plain scan it derives from, whose row count bounds it."""
+
     table: DataFrame
     key: str
     fact_key: str
+    source: DataFrame | None = None
 
 
 @dataclass
@@ -69,7 +73,7 @@ def metric_query(model: SemanticModel, metrics: Sequence[str], by: Sequence[str]
                 cols = [c for c in dim.table.columns if c != dim.key]
                 side = dim.table.select(F.col(dim.key).alias(f"_{dim_name}_key"),
                                         *[F.col(c).alias(f"{dim_name}__{c}") for c in cols])
-                df = df.join(broadcast_if_bounded(side),
+                df = df.join(broadcast_if_bounded(side, source=dim.source),
                              df[dim.fact_key] == side[f"_{dim_name}_key"], "left")
                 joined.add(dim_name)
             group_cols.append(F.col(alias).alias(col.replace(".", "_")))

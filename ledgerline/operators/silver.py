@@ -130,18 +130,21 @@ def dedup_first(df: DataFrame, key: str = "transaction_id",
     return dedup_by_order(df, [key], spec)
 
 
-def enrich_merchants(txns: DataFrame, merchants: DataFrame) -> DataFrame:
+def enrich_merchants(txns: DataFrame, merchants: DataFrame,
+                     merchants_source: DataFrame | None = None) -> DataFrame:
     """Left join to the loaded merchant dimension, adding name, category, city.
 
     ``quality_flag`` is CLEAN exactly when the merchant id (case-sensitive)
     is in the dimension, else UNMATCHED; the row count never changes because
     the dimension has one row per id. The dimension is broadcast only after
-    its size is checked, so the hot merchant never lands in one shuffle task.
+    its size is checked, so the hot merchant never lands in one shuffle task;
+    ``merchants_source`` is the raw table it was loaded from, whose row count
+    bounds it.
     """
     dim = merchants.select(
         "merchant_id", "merchant_name", "category", "city",
         F.lit(True).alias("_matched"))
-    joined = txns.join(broadcast_if_bounded(dim), "merchant_id", "left")
+    joined = txns.join(broadcast_if_bounded(dim, source=merchants_source), "merchant_id", "left")
     return (joined
             .withColumn("quality_flag",
                         F.when(F.col("_matched"), F.lit(CLEAN)).otherwise(F.lit(UNMATCHED)))
@@ -149,7 +152,8 @@ def enrich_merchants(txns: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def build_silver(bronze: DataFrame, merchants: DataFrame,
-                 extra_columns: Sequence[str] = ("payment_gateway", "load_date")) -> DataFrame:
+                 extra_columns: Sequence[str] = ("payment_gateway", "load_date"),
+                 merchants_source: DataFrame | None = None) -> DataFrame:
     """Parse, validate, deduplicate (latest wins) and enrich Bronze rows.
 
     ``merchants`` is the output of :func:`load_merchant_dim`. The result holds
@@ -158,7 +162,7 @@ def build_silver(bronze: DataFrame, merchants: DataFrame,
     """
     valid = filter_valid(with_parsed(bronze))
     latest = dedup_latest(valid)
-    enriched = enrich_merchants(latest, merchants)
+    enriched = enrich_merchants(latest, merchants, merchants_source)
     present = set(enriched.columns)
     keep = SILVER_COLUMNS + [c for c in extra_columns if c in present]
     return enriched.select(*keep)

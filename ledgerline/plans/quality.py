@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import gold, monitoring, profile, quality
+from ..operators import gold, monitoring, profile, quality, reports
+from ..schemas import SILVER_COLUMNS
+from ..session import materialized
 from . import defaults, inputs
 
 JANUARY = (dt.date(2024, 1, 1), dt.date(2024, 1, 31))
@@ -63,7 +65,6 @@ def null_rates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    from ..schemas import SILVER_COLUMNS
     return profile.profile_table(inputs.silver(spark, base_dir).select(*SILVER_COLUMNS))
 
 
@@ -85,10 +86,13 @@ def column_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distribution_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """March against January: KS on amount, chi-square on three categories."""
-    silver = inputs.silver(spark, base_dir)
-    return profile.distribution_drift(_period(silver, JANUARY), _period(silver, MARCH),
-                                      numeric=["amount"],
-                                      categorical=["status", "payment_method", "category"])
+    silver = inputs.silver(spark, base_dir).where(
+        F.col("transaction_date").between(F.lit(JANUARY[0]), F.lit(MARCH[1])))
+    d = F.col("transaction_date")
+    side = (F.when(d.between(F.lit(JANUARY[0]), F.lit(JANUARY[1])), F.lit(0))
+             .when(d.between(F.lit(MARCH[0]), F.lit(MARCH[1])), F.lit(1)))
+    return profile.distribution_drift_by(silver, side, numeric=["amount"],
+                                         categorical=["status", "payment_method", "category"])
 
 
 SILVER_STRING_COLUMNS = ["transaction_id", "status", "merchant_id", "customer_id",
@@ -122,8 +126,7 @@ def evaluate_alerts(spark: SparkSession, base_dir: str,
 
 def morning_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary row: Silver profile, status mix, Gold health, drift, checks."""
-    from ..operators.reports import gold_health_summary
-    silver = inputs.silver(spark, base_dir)
+    silver = materialized(inputs.silver(spark, base_dir), "silver")
     status = F.col("status")
     stats = silver.agg(F.count(F.lit(1)).alias("silver_rows"),
                        F.count_if(status == "COMPLETED").alias("completed_rows"),
@@ -131,7 +134,7 @@ def morning_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.count_if(status == "PENDING").alias("pending_rows"),
                        F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
                        (F.sum("amount").cast("double") / F.count("amount")).alias("mean_amount")).first()
-    health = gold_health_summary(gold.merchant_performance(silver)).first()
+    health = reports.gold_health_summary(gold.merchant_performance(silver)).first()
     drift = profile.value_set_drift(_period(silver, JANUARY), _period(silver, MARCH),
                                     SILVER_STRING_COLUMNS).select("dataset_drifted").first()
     checks = quality.check_totals(quality.run_checks(silver, quality.silver_suite())).first()

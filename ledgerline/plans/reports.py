@@ -196,9 +196,10 @@ def metric_query(spark: SparkSession, base_dir: str,
     facts = inputs.silver(spark, base_dir).select(
         "transaction_id", "amount", "status", "merchant_id", "customer_id", "transaction_date",
         "payment_method")
-    merchants = inputs.merchants(spark, base_dir)
+    raw_dim = inputs.table(spark, base_dir, "merchant_dim")
+    merchants = inputs.load_merchant_dim(raw_dim)
     model = semantic.SemanticModel(
-        facts, {"merchant": semantic.Dimension(merchants, "merchant_id", "merchant_id")},
+        facts, {"merchant": semantic.Dimension(merchants, "merchant_id", "merchant_id", raw_dim)},
         semantic.payment_metrics())
     return semantic.metric_query(model, metrics, by)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC business dates, adaptive execution for
 # runtime re-planning (partition coalescing, skew splitting, broadcast
@@ -50,3 +50,23 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def has_shared_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
+
+
+def materialized(df: DataFrame, name: str = "staged") -> DataFrame:
+    """``df`` computed once, written as Parquet below the shared folder and read back.
+
+    This cuts the lineage of a result that a job reads several times, so it
+    is neither recomputed nor lost with an executor. Without a shared folder
+    the DataFrame is returned unchanged.
+    """
+    spark = df.sparkSession
+    if not has_shared_dir(spark):
+        return df
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
