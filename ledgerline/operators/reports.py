@@ -373,12 +373,19 @@ def high_value_customers(silver: DataFrame, customers: DataFrame,
                  .orderBy(F.col("total_spend").desc(), F.col("customer_id")))
 
 
+def top_by_txn_count(df: DataFrame, key: str, n: int | None = 10,
+                     where: Column | None = None) -> DataFrame:
+    """The ``n`` busiest values of ``key`` (most rows first, then ``key``)."""
+    rows = df.where(where) if where is not None else df
+    counts = (rows.where(F.col(key).isNotNull())
+                  .groupBy(key).agg(F.count(F.lit(1)).alias("txn_count")))
+    ranked = _rank_top(counts, [F.col("txn_count").desc(), F.col(key).asc()], n)
+    return ranked.select("rank", key, "txn_count")
+
+
 def busiest_customers(silver: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the most rows of any status."""
-    counts = (silver.where(F.col("customer_id").isNotNull())
-                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("txn_count")))
-    ranked = _rank_top(counts, [F.col("txn_count").desc(), F.col("customer_id").asc()], n)
-    return ranked.select("rank", "customer_id", "txn_count")
+    return top_by_txn_count(silver, "customer_id", n)
 
 
 def repeat_failure_customers(silver: DataFrame, n: int = 3) -> DataFrame:

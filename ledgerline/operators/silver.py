@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.parsing import is_blank_id, parse_amount, parse_date
 from ..schemas import CLEAN, QUARANTINE_COLUMNS, SILVER_COLUMNS, UNMATCHED
@@ -30,6 +31,37 @@ SILVER_TIE_BREAKERS = ["amount", "status", "merchant_id", "customer_id",
 LINEAGE_TIE_BREAKERS = ["source_file", "row_in_file", "pipeline_run_id"]
 
 
+def load_dimension(dim: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """One row per non-null ``key``: the first row in ``order``; rows unchanged.
+
+    Works for a dimension read from CSV, Parquet or made from rows alike.
+    """
+    return dedup_by_order(dim.where(F.col(key).isNotNull()), [key], order)
+
+
+def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` cast with ``try_cast``: text that does not fit
+    becomes null instead of failing the job. Other columns are kept."""
+    casts = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields
+             if f.name in df.columns}
+    return df.withColumns(casts)
+
+
+def filter_after_cutoff(df: DataFrame, column: str, cutoff) -> DataFrame:
+    """Rows strictly after ``cutoff`` (an incremental load's lower bound)."""
+    return df.where(F.col(column) > F.lit(cutoff))
+
+
+def quarantine_split(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (good, rejected); each rule is a name and a condition
+    that is true for a bad row. Rejected rows carry ``reasons``, the names of
+    every rule they break, in rule order; a null condition does not reject."""
+    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules.items()]))
+    marked = df.withColumn("reasons", reasons)
+    good = marked.where(F.size("reasons") == 0).drop("reasons")
+    return good, marked.where(F.size("reasons") > 0)
+
+
 def load_merchant_dim(dim: DataFrame) -> DataFrame:
     """One row per non-null merchant id: the latest ``onboarded_date`` wins.
 

@@ -130,3 +130,31 @@ def test_csv_columns_matched_by_header_name(spark, scratch_dir):
     got = sorted(tuple(r[c] for c in cols) for r in read_raw_csv(spark, [a, b], cols).collect())
     assert got == [("T1", "  10.00 ", "COMPLETED"), ("T2", None, "FAILED"),
                    ("T3", "1,250.00", "PENDING")]
+
+
+def test_small_generic_operators(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from ledgerline.operators.feeds import mask_columns
+    from ledgerline.operators.reports import top_by_txn_count
+    from ledgerline.operators.silver import (cast_to_schema, filter_after_cutoff,
+                                             load_dimension, quarantine_split)
+    from ledgerline.sources.sinks import union_batches
+
+    df = spark.createDataFrame([("a", "12.5", "2024-03-01"), ("b", "x", "2024-02-29"),
+                                ("a", None, "2024-03-02")], "k string, v string, d string")
+    typed = cast_to_schema(df, T.StructType([T.StructField("v", T.DoubleType()),
+                                             T.StructField("d", T.DateType())]))
+    assert [r["v"] for r in typed.collect()] == [12.5, None, None]
+    assert filter_after_cutoff(typed, "d", dt.date(2024, 2, 29)).count() == 2
+    good, bad = quarantine_split(typed, {"null_v": F.col("v").isNull(), "old": F.col("d") < F.lit("2024-03-01")})
+    assert good.count() == 1
+    assert sorted(tuple(r["reasons"]) for r in bad.collect()) == [("null_v",), ("null_v", "old")]
+    assert [r["k"] for r in top_by_txn_count(df, "k", 1).collect()] == ["a"]
+    dim = load_dimension(df, "k", [F.col("d").desc()])
+    assert sorted((r["k"], r["d"]) for r in dim.collect()) == [("a", "2024-03-02"), ("b", "2024-02-29")]
+    masked = mask_columns(df, ["k"], "s").collect()
+    assert masked[0]["k"] == masked[2]["k"] != "a"
+    both = union_batches(df.select("k"), df.select("k", "v"))
+    assert both.count() == 6 and both.columns == ["k", "v"]
