@@ -200,6 +200,279 @@ QUERY_AUDIT_SUMMARY_SQL = """
 SELECT status, COUNT(*) AS entries, CAST(COALESCE(SUM(row_count), 0) AS BIGINT) AS rows_returned
 FROM query_audit GROUP BY status"""
 
+REV = "CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2))"
+FAILED_N = "COUNT(*) FILTER (WHERE status = 'FAILED')"
+
+MERCHANT_STATUS_SUMMARY_SQL = over_silver(f"""
+SELECT s.merchant_id, m.merchant_name, m.category, COUNT(*) AS total_txns,
+       COUNT(*) FILTER (WHERE status = 'COMPLETED') AS completed_txns,
+       {FAILED_N} AS failed_txns, {rate(FAILED_N, "COUNT(*)")} AS failure_rate_pct,
+       {REV} AS revenue
+FROM silver s JOIN merchants m ON s.merchant_id = m.merchant_id
+GROUP BY s.merchant_id, m.merchant_name, m.category""")
+
+REVENUE_BY_MERCHANT_SQL = over_silver("""
+SELECT m.merchant_name, CAST(SUM(s.amount) AS DECIMAL(18,2)) AS revenue, COUNT(*) AS txn_count
+FROM silver s JOIN merchants m ON s.merchant_id = m.merchant_id
+WHERE s.status = 'COMPLETED' AND s.transaction_date >= DATE '2024-01-01'
+GROUP BY m.merchant_name""")
+
+MONTHLY_MERCHANT_REPORT_SQL = over_silver(f"""
+SELECT merchant_id, merchant_name, CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+       {REV} AS revenue, COUNT(*) AS txn_count, {rate(FAILED_N, "COUNT(*)")} AS failure_rate_pct
+FROM silver GROUP BY merchant_id, merchant_name, date_trunc('month', transaction_date)""")
+
+PERF_CTE = f"""
+, perf AS (
+  SELECT merchant_id, merchant_name, category, city, {REV} AS total_revenue,
+         COUNT(*) AS txn_count, {rate(FAILED_N, "COUNT(*)")} AS failure_rate_pct
+  FROM silver GROUP BY merchant_id, merchant_name, category, city)"""
+
+DAILY_CTE = f"""
+, daily AS (
+  SELECT transaction_date AS report_date, {REV} AS total_revenue, COUNT(*) AS total_txns,
+         {rate(FAILED_N, "COUNT(*)")} AS failure_rate_pct
+  FROM silver GROUP BY transaction_date)"""
+
+CATEGORY_REVENUE_SQL = over_silver(PERF_CTE + """
+SELECT category, COUNT(*) AS merchants, CAST(SUM(total_revenue) AS DECIMAL(18,2)) AS total_revenue,
+       SUM(txn_count)::BIGINT AS total_txns,
+       CAST(SUM(total_revenue) AS DOUBLE) / COUNT(*) AS avg_revenue_per_merchant
+FROM perf GROUP BY category""")
+
+GOLD_HEALTH_SUMMARY_SQL = over_silver(PERF_CTE + """
+SELECT COUNT(*) AS merchant_count, CAST(SUM(total_revenue) AS DECIMAL(18,2)) AS total_revenue,
+       AVG(failure_rate_pct) AS mean_failure_rate_pct, MAX(failure_rate_pct) AS max_failure_rate_pct,
+       (SELECT merchant_id FROM perf
+        ORDER BY failure_rate_pct DESC, merchant_id ASC NULLS LAST LIMIT 1) AS worst_merchant_id,
+       (SELECT merchant_name FROM perf
+        ORDER BY failure_rate_pct DESC, merchant_id ASC NULLS LAST LIMIT 1) AS worst_merchant_name
+FROM perf""")
+
+TOP_MERCHANTS_BY_REVENUE_SQL = over_silver(PERF_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, merchant_id) AS INTEGER) AS rank,
+       merchant_id, merchant_name, total_revenue, txn_count
+FROM perf WHERE merchant_id IS NOT NULL
+ORDER BY total_revenue DESC, merchant_id LIMIT 10""")
+
+FAILING_MERCHANTS_SQL = over_silver(PERF_CTE + """
+SELECT merchant_id, merchant_name, txn_count, failure_rate_pct,
+       CAST(ROUND(CAST(txn_count AS DECIMAL(20,0)) * CAST(failure_rate_pct AS DECIMAL(20,2)) / 100, 0)
+            AS BIGINT) AS failed_txns
+FROM perf WHERE failure_rate_pct > 0 AND merchant_id IS NOT NULL""")
+
+PERIOD_SUMMARY_SQL = over_silver(DAILY_CTE + """
+SELECT COUNT(*) AS days, CAST(SUM(total_revenue) AS DECIMAL(18,2)) AS total_revenue,
+       SUM(total_txns)::BIGINT AS total_txns, MIN(total_revenue) AS min_daily_revenue,
+       MAX(total_revenue) AS max_daily_revenue, AVG(failure_rate_pct) AS avg_failure_rate_pct
+FROM daily WHERE report_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'""")
+
+REVENUE_TREND_SQL = over_silver(DAILY_CTE + """
+SELECT report_date, total_revenue, total_txns FROM daily
+WHERE report_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'""")
+
+SAMPLE_SIZE_RELIABILITY_SQL = over_silver(DAILY_CTE + """
+SELECT report_date, total_revenue, total_txns,
+       CAST(CAST((CAST(total_revenue * 100 AS HUGEINT) * 2 + total_txns) // (2 * total_txns)
+                 AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) AS revenue_per_txn,
+       CASE total_txns WHEN 1 THEN 'UNRELIABLE' WHEN 2 THEN 'WEAK' ELSE 'ACCEPTABLE' END
+         AS reliability
+FROM daily""")
+
+DAILY_METHOD_TREND_SQL = over_silver("""
+SELECT transaction_date, COUNT(*) AS txn_count FROM silver WHERE payment_method = 'UPI'
+GROUP BY transaction_date""")
+
+REPEAT_FAILURE_CUSTOMERS_SQL = over_silver("""
+SELECT customer_id, COUNT(*) AS failed_txns FROM silver
+WHERE customer_id IS NOT NULL AND status = 'FAILED' GROUP BY customer_id HAVING COUNT(*) > 3""")
+
+BUSIEST_CUSTOMERS_SQL = over_silver("""
+SELECT CAST(row_number() OVER (ORDER BY COUNT(*) DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, COUNT(*) AS txn_count
+FROM silver WHERE customer_id IS NOT NULL GROUP BY customer_id
+ORDER BY txn_count DESC, customer_id LIMIT 10""")
+
+HIGH_VALUE_CUSTOMERS_SQL = over_silver("""
+SELECT s.customer_id, c.customer_name, CAST(SUM(s.amount) AS DECIMAL(18,2)) AS total_spend,
+       COUNT(*) AS order_count
+FROM silver s JOIN customer_dim c ON s.customer_id = c.customer_id
+WHERE s.status = 'COMPLETED'
+GROUP BY s.customer_id, c.customer_name HAVING SUM(s.amount) > 1000""")
+
+DORMANT_CUSTOMERS_SQL = over_silver("""
+SELECT c.customer_id, c.customer_name, c.tier, c.city,
+       (SELECT MAX(s.transaction_date) FROM silver s
+        WHERE s.customer_id = c.customer_id AND s.transaction_date <= DATE '2024-03-31')
+         AS last_txn_date
+FROM customer_dim c
+WHERE c.tier = 'GOLD' AND NOT EXISTS (
+  SELECT 1 FROM silver s WHERE s.customer_id = c.customer_id
+    AND s.transaction_date > DATE '2024-03-01' AND s.transaction_date <= DATE '2024-03-31')""")
+
+PAYMENT_METHOD_GROWTH_SQL = over_silver("""
+, months AS (
+  SELECT payment_method,
+         SUM(amount) FILTER (WHERE transaction_date >= DATE '2024-02-01'
+                                AND transaction_date < DATE '2024-03-01') AS last_amt,
+         SUM(amount) FILTER (WHERE transaction_date >= DATE '2024-03-01'
+                                AND transaction_date < DATE '2024-04-01') AS this_amt,
+         COUNT(*) FILTER (WHERE transaction_date >= DATE '2024-02-01'
+                             AND transaction_date < DATE '2024-03-01') AS n_last,
+         COUNT(*) FILTER (WHERE transaction_date >= DATE '2024-03-01'
+                             AND transaction_date < DATE '2024-04-01') AS n_this
+  FROM silver WHERE payment_method IS NOT NULL GROUP BY payment_method)
+SELECT payment_method, CAST(last_amt AS DECIMAL(18,2)) AS last_month_amount,
+       CAST(this_amt AS DECIMAL(18,2)) AS this_month_amount,
+       CASE WHEN last_amt = 0 THEN 0.0
+            ELSE (CAST(this_amt AS DOUBLE) - CAST(last_amt AS DOUBLE)) * 100
+                 / CAST(last_amt AS DOUBLE) END AS pct_change
+FROM months WHERE n_last > 0 AND n_this > 0""")
+
+MERCHANT_RISK_SCORES_SQL = over_silver(f"""
+SELECT merchant_id, transaction_date, COUNT(*) AS txn_count, {FAILED_N} AS failed_count,
+       {rate(FAILED_N, "COUNT(*)")} AS failure_rate_pct,
+       {FAILED_N} * 100 > COUNT(*) * 30.0 AS suspicious,
+       CASE WHEN COUNT(*) <= 2 THEN 'LOW' WHEN COUNT(*) >= 10 THEN 'HIGH' ELSE 'MEDIUM' END
+         AS confidence_level
+FROM silver GROUP BY merchant_id, transaction_date""")
+
+FEE_ANALYSIS_SQL = over_silver(f"""
+, agg AS (
+  SELECT transaction_date, payment_method, COUNT(*) AS txn_volume, {REV} AS revenue,
+         CASE payment_method WHEN 'CREDIT_CARD' THEN 2.0 WHEN 'DEBIT_CARD' THEN 1.5
+                             WHEN 'UPI' THEN 0.0 END AS fee_rate_pct
+  FROM silver GROUP BY transaction_date, payment_method)
+, cents AS (
+  SELECT *, (CAST(revenue * 100 AS HUGEINT) * CAST(fee_rate_pct * 10 AS HUGEINT) * 2 + 1000)
+              // 2000 AS fee_cents
+  FROM agg)
+SELECT transaction_date, payment_method, txn_volume, revenue, fee_rate_pct,
+       CAST(CAST(fee_cents AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) AS fee,
+       CAST(revenue - CAST(fee_cents AS DECIMAL(38,0)) / 100 AS DECIMAL(18,2)) AS effective_revenue
+FROM cents""")
+
+COMPLIANCE_DAILY_SUMMARY_SQL = over_silver("""
+SELECT transaction_date, payment_method, COUNT(*) AS txn_count,
+       CAST(SUM(amount) AS DECIMAL(18,2)) AS total_amount,
+       COUNT(*) FILTER (WHERE amount > 50000) AS review_count,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE amount > 50000), 0) AS DECIMAL(18,2))
+         AS review_amount,
+       TIMESTAMP '2024-05-20 00:00:00' AS report_generated_at
+FROM silver GROUP BY transaction_date, payment_method""")
+
+RECONCILE_CTE = """
+, ledger AS (SELECT transaction_id, amount, payment_gateway FROM silver WHERE status = 'COMPLETED'),
+settled AS (
+  SELECT transaction_id, COUNT(*) AS settlement_count,
+         CAST(SUM(amount) AS DECIMAL(18,2)) AS settled_amount, MIN(gateway) AS gw
+  FROM settlements GROUP BY transaction_id),
+recon AS (
+  SELECT COALESCE(l.transaction_id, s.transaction_id) AS transaction_id,
+         COALESCE(s.gw, l.payment_gateway) AS gateway, l.amount AS ledger_amount,
+         s.settled_amount, CAST(s.settled_amount - l.amount AS DECIMAL(18,2)) AS difference,
+         COALESCE(s.settlement_count, 0) AS settlement_count,
+         CASE WHEN s.transaction_id IS NULL THEN 'missing'
+              WHEN l.transaction_id IS NULL THEN 'unexpected'
+              WHEN abs(s.settled_amount - l.amount) <= 1.00 THEN 'matched'
+              ELSE 'disputed' END AS recon_status
+  FROM ledger l FULL OUTER JOIN settled s ON l.transaction_id = s.transaction_id)"""
+
+RECONCILE_SETTLEMENTS_SQL = over_silver(RECONCILE_CTE + "\nSELECT * FROM recon")
+
+RECONCILIATION_SUMMARY_SQL = over_silver(RECONCILE_CTE + """
+SELECT gateway, COUNT(*) FILTER (WHERE recon_status = 'matched') AS matched_count,
+       COUNT(*) FILTER (WHERE recon_status = 'disputed') AS disputed_count,
+       COUNT(*) FILTER (WHERE recon_status = 'missing') AS missing_count,
+       COUNT(*) FILTER (WHERE recon_status = 'unexpected') AS unexpected_count,
+       CAST(COALESCE(SUM(difference), 0) AS DECIMAL(18,2)) AS net_variance
+FROM recon GROUP BY gateway""")
+
+QUALITY_SNAPSHOT_SQL = over_silver("""
+SELECT COUNT(*) AS row_count,
+       COUNT(*) FILTER (WHERE transaction_id IS NULL OR transaction_id = '') AS null_ids,
+       COUNT(*) FILTER (WHERE amount_value < 0) AS negative_amounts,
+       COUNT(*) FILTER (WHERE transaction_id <> '')
+         - COUNT(DISTINCT transaction_id) FILTER (WHERE transaction_id <> '') AS duplicate_ids
+FROM parsed""")
+
+ORPHAN_MERCHANT_KEYS_SQL = over_silver("""
+SELECT merchant_id, COUNT(*) AS row_count FROM silver
+WHERE merchant_id IS NOT NULL
+  AND merchant_id NOT IN (SELECT merchant_id FROM merchant_dim WHERE merchant_id IS NOT NULL)
+GROUP BY merchant_id""")
+
+MEAN_AMOUNT_BY_MERCHANT_SQL = over_silver("""
+SELECT merchant_id, COUNT(*) AS txn_count, CAST(SUM(amount) AS DECIMAL(18,2)) AS total_amount,
+       CAST(SUM(amount) AS DOUBLE) / COUNT(*) AS mean_amount
+FROM silver WHERE amount > 0 GROUP BY merchant_id""")
+
+MEAN_AMOUNT_BY_METHOD_SQL = over_silver("""
+SELECT payment_method, COUNT(*) AS txn_count, CAST(SUM(amount) AS DECIMAL(18,2)) AS total_amount,
+       CAST(SUM(amount) AS DOUBLE) / COUNT(*) AS mean_amount
+FROM silver GROUP BY payment_method""")
+
+RECENT_HIGH_FAILURE_MERCHANTS_SQL = over_silver(f"""
+SELECT merchant_id, COUNT(*) AS txn_count, {FAILED_N} AS failed_txns,
+       {rate(FAILED_N, "COUNT(*)")} AS failure_rate_pct
+FROM silver
+WHERE merchant_id IS NOT NULL AND transaction_date > DATE '2024-03-24'
+  AND transaction_date <= DATE '2024-03-31'
+GROUP BY merchant_id HAVING {FAILED_N} * 100 > COUNT(*) * 20.0""")
+
+TOP_REFUND_RATE_SQL = over_silver("""
+, agg AS (
+  SELECT merchant_id, merchant_name,
+         COUNT(*) FILTER (WHERE status = 'REFUNDED') AS refunds,
+         COUNT(*) FILTER (WHERE status IN ('REFUNDED', 'COMPLETED', 'FAILED')) AS base
+  FROM silver
+  WHERE quality_flag = 'CLEAN' AND transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+  GROUP BY merchant_id, merchant_name HAVING base > 0)
+SELECT CAST(row_number() OVER (ORDER BY CAST(refunds AS DOUBLE) / base DESC, merchant_id)
+            AS INTEGER) AS rank,
+       merchant_id, merchant_name, refunds, base,
+       CAST((refunds * 20000 + base) // (2 * base) AS DOUBLE) / 100 AS refund_rate_pct
+FROM agg ORDER BY CAST(refunds AS DOUBLE) / base DESC, merchant_id LIMIT 5""")
+
+STAGING_TRANSACTIONS_SQL = over_silver("""
+SELECT lower(transaction_id) AS transaction_id, amount_value AS amount, lower(status) AS status,
+       lower(merchant_id) AS merchant_id, lower(customer_id) AS customer_id,
+       date_value AS transaction_date, lower(payment_method) AS payment_method,
+       TIMESTAMP '2024-05-20 00:00:00' AS loaded_at
+FROM parsed WHERE merchant_id IS NOT NULL AND NOT starts_with(merchant_id, 'TEST_')""")
+
+VALUE_COUNTS_SQL = """
+SELECT column_name, value, COUNT(*) AS value_count FROM (
+  SELECT 'status' AS column_name, status AS value FROM txn_feed
+  UNION ALL SELECT 'payment_method', payment_method FROM txn_feed
+  UNION ALL SELECT 'payment_gateway', payment_gateway FROM txn_feed)
+WHERE value IS NOT NULL GROUP BY column_name, value"""
+
+SPAN_SUMMARY_SQL = """
+SELECT span_kind, COUNT(*) AS spans, COUNT(*) FILTER (WHERE status = 'ERROR') AS error_spans,
+       COUNT(DISTINCT trace_id) AS traces,
+       AVG(epoch_us(end_time) - epoch_us(start_time)) / 1000.0 AS avg_latency_ms,
+       MAX(epoch_us(end_time) - epoch_us(start_time)) / 1000.0 AS max_latency_ms,
+       CAST(COALESCE(SUM(prompt_tokens), 0) AS BIGINT) AS prompt_tokens,
+       CAST(COALESCE(SUM(completion_tokens), 0) AS BIGINT) AS completion_tokens
+FROM llm_spans GROUP BY span_kind"""
+
+THRESHOLD_IMPACT_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id
+                                               ORDER BY reviewed_at DESC, review_id DESC) AS rn
+                 FROM fraud_reviews) WHERE rn = 1),
+t AS (SELECT unnest([0.5, 0.6, 0.7, 0.8, 0.9]) AS threshold)
+SELECT t.threshold,
+       COUNT(l.transaction_id) AS blocked_txns,
+       COUNT(l.transaction_id) FILTER (WHERE l.verdict = 'FRAUD') AS fraud_blocked,
+       COUNT(l.transaction_id) FILTER (WHERE l.verdict = 'LEGITIMATE') AS legit_blocked,
+       COUNT(DISTINCT l.customer_id) FILTER (WHERE l.verdict = 'LEGITIMATE')
+         AS legit_customers_blocked
+FROM t LEFT JOIN latest l ON l.risk_score >= t.threshold
+GROUP BY t.threshold"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "silver_build": SILVER_BUILD_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
@@ -215,4 +488,35 @@ ORACLE_SQL: dict[str, str] = {
     "churn_risk": CHURN_RISK_SQL,
     "customer_segments": CUSTOMER_SEGMENTS_SQL,
     "query_audit_summary": QUERY_AUDIT_SUMMARY_SQL,
+    "merchant_status_summary": MERCHANT_STATUS_SUMMARY_SQL,
+    "revenue_by_merchant": REVENUE_BY_MERCHANT_SQL,
+    "monthly_merchant_report": MONTHLY_MERCHANT_REPORT_SQL,
+    "category_revenue": CATEGORY_REVENUE_SQL,
+    "gold_health_summary": GOLD_HEALTH_SUMMARY_SQL,
+    "top_merchants_by_revenue": TOP_MERCHANTS_BY_REVENUE_SQL,
+    "failing_merchants": FAILING_MERCHANTS_SQL,
+    "period_summary": PERIOD_SUMMARY_SQL,
+    "revenue_trend": REVENUE_TREND_SQL,
+    "sample_size_reliability": SAMPLE_SIZE_RELIABILITY_SQL,
+    "daily_method_trend": DAILY_METHOD_TREND_SQL,
+    "repeat_failure_customers": REPEAT_FAILURE_CUSTOMERS_SQL,
+    "busiest_customers": BUSIEST_CUSTOMERS_SQL,
+    "high_value_customers": HIGH_VALUE_CUSTOMERS_SQL,
+    "dormant_customers": DORMANT_CUSTOMERS_SQL,
+    "payment_method_growth": PAYMENT_METHOD_GROWTH_SQL,
+    "merchant_risk_scores": MERCHANT_RISK_SCORES_SQL,
+    "fee_analysis": FEE_ANALYSIS_SQL,
+    "compliance_daily_summary": COMPLIANCE_DAILY_SUMMARY_SQL,
+    "reconcile_settlements": RECONCILE_SETTLEMENTS_SQL,
+    "reconciliation_summary": RECONCILIATION_SUMMARY_SQL,
+    "quality_snapshot": QUALITY_SNAPSHOT_SQL,
+    "orphan_merchant_keys": ORPHAN_MERCHANT_KEYS_SQL,
+    "mean_amount_by_merchant": MEAN_AMOUNT_BY_MERCHANT_SQL,
+    "mean_amount_by_method": MEAN_AMOUNT_BY_METHOD_SQL,
+    "recent_high_failure_merchants": RECENT_HIGH_FAILURE_MERCHANTS_SQL,
+    "top_refund_rate": TOP_REFUND_RATE_SQL,
+    "staging_transactions": STAGING_TRANSACTIONS_SQL,
+    "value_counts": VALUE_COUNTS_SQL,
+    "span_summary": SPAN_SUMMARY_SQL,
+    "threshold_impact": THRESHOLD_IMPACT_SQL,
 }
