@@ -473,6 +473,201 @@ FROM t LEFT JOIN latest l ON l.risk_score >= t.threshold
 GROUP BY t.threshold"""
 
 
+def silver_ctes_over(source: str, prefix: str) -> str:
+    """The Silver CTEs over ``source`` (a table or subquery), names prefixed."""
+    body = SILVER_CTES.replace("FROM txn_feed", f"FROM {source}")
+    for name in ("merchants", "parsed", "valid", "latest", "silver"):
+        body = body.replace(f"{name} AS (", f"{prefix}{name} AS (")
+        body = body.replace(f"FROM {name}", f"FROM {prefix}{name}")
+        body = body.replace(f"JOIN {name} ", f"JOIN {prefix}{name} ")
+    return body
+
+
+CUTOFF_SPLIT = (
+    "WITH " + silver_ctes_over("(SELECT * FROM txn_feed WHERE load_date <= DATE '2024-02-29')", "t_")
+    + ", " + silver_ctes_over("(SELECT * FROM txn_feed WHERE load_date > DATE '2024-02-29')", "b_"))
+
+INCREMENTAL_NEW_ROWS_SQL = CUTOFF_SPLIT + """
+SELECT transaction_id, amount, status, merchant_id, customer_id, transaction_date, payment_method,
+       quality_flag, ingestion_timestamp FROM t_silver
+UNION ALL
+SELECT transaction_id, amount, status, merchant_id, customer_id, transaction_date, payment_method,
+       quality_flag, ingestion_timestamp FROM b_silver
+WHERE transaction_date > DATE '2024-02-29'
+  AND transaction_id NOT IN (SELECT transaction_id FROM t_silver)"""
+
+KEY_CONFLICTS_SQL = CUTOFF_SPLIT + """
+, batch AS (
+  SELECT transaction_id, COUNT(*) AS batch_count FROM txn_feed
+  WHERE load_date > DATE '2024-02-29' AND transaction_id IS NOT NULL AND transaction_id <> ''
+  GROUP BY transaction_id)
+SELECT b.transaction_id, t.transaction_id IS NOT NULL AS in_target, b.batch_count
+FROM batch b LEFT JOIN t_silver t ON b.transaction_id = t.transaction_id
+WHERE t.transaction_id IS NOT NULL OR b.batch_count > 1"""
+
+MERCHANT_KPI_MART_SQL = over_silver("""
+, staged AS (
+  SELECT lower(status) AS status, lower(merchant_id) AS merchant_id,
+         lower(customer_id) AS customer_id, amount_value AS amount, date_value AS transaction_date
+  FROM parsed WHERE merchant_id IS NOT NULL AND NOT starts_with(merchant_id, 'TEST_')
+    AND lower(status) IN ('completed', 'failed')),
+agg AS (
+  SELECT merchant_id, SUM(amount) FILTER (WHERE status = 'completed') AS revenue,
+         COUNT(*) AS total, COUNT(*) FILTER (WHERE status = 'failed') AS failed,
+         AVG(CAST(amount AS DOUBLE)) FILTER (WHERE status = 'completed') AS avg_amount,
+         COUNT(DISTINCT customer_id) AS customers, MIN(transaction_date) AS first_d,
+         MAX(transaction_date) AS last_d
+  FROM staged GROUP BY merchant_id)
+SELECT m.merchant_id, m.merchant_name, m.category, m.city, m.onboarded_date,
+       CAST(COALESCE(a.revenue, 0) AS DECIMAL(18,2)) AS total_revenue,
+       COALESCE(a.total, 0) AS total_transactions, COALESCE(a.failed, 0) AS failed_count,
+       CASE WHEN COALESCE(a.total, 0) = 0 THEN 0.0
+            ELSE CAST(a.failed AS DOUBLE) * 100 / a.total END AS failure_rate_pct,
+       COALESCE(a.avg_amount, 0.0) AS avg_transaction_value,
+       COALESCE(a.customers, 0) AS unique_customers, a.first_d AS first_txn_date,
+       a.last_d AS last_txn_date
+FROM merchants m LEFT JOIN agg a ON lower(m.merchant_id) = a.merchant_id""")
+
+TRANSACTION_METRICS_MART_SQL = over_silver("""
+, overall AS (
+  SELECT CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2)) AS rev,
+         CAST(COUNT(*) FILTER (WHERE status = 'FAILED') AS DOUBLE) * 100 / COUNT(*) AS rate,
+         COUNT(*) FILTER (WHERE status = 'CANCELLED') AS cancelled
+  FROM silver)
+SELECT s.transaction_id, s.amount, s.merchant_id, s.merchant_name, s.customer_id,
+       c.customer_name, s.transaction_date, s.payment_method, o.rev AS total_revenue,
+       o.rate AS failure_rate_pct, o.cancelled AS invalid_status_count
+FROM silver s JOIN customer_dim c ON s.customer_id = c.customer_id, overall o
+WHERE s.status = 'COMPLETED' AND s.quality_flag = 'CLEAN'""")
+
+MARKETING_ATTRIBUTION_SQL = over_silver("""
+, promo AS (
+  SELECT customer_id, discount_pct,
+         CASE lower(trim(channel)) WHEN 'email' THEN 'Email' WHEN 'sms' THEN 'SMS'
+                                   WHEN 'push' THEN 'Push' END AS channel
+  FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY promo_id) AS rn
+        FROM promotions WHERE customer_id IS NOT NULL) WHERE rn = 1),
+tx AS (
+  SELECT p.channel, s.customer_id, s.amount, COALESCE(p.discount_pct, 0) AS d
+  FROM silver s JOIN promo p ON s.customer_id = p.customer_id WHERE s.status = 'COMPLETED')
+SELECT channel, COUNT(DISTINCT customer_id) AS customers,
+       CAST(SUM(amount) AS DECIMAL(18,2)) AS revenue,
+       SUM(CAST(amount AS DOUBLE) * CAST(d AS DOUBLE) / 100) AS cost,
+       CASE WHEN SUM(CAST(amount AS DOUBLE) * CAST(d AS DOUBLE) / 100) = 0 THEN NULL
+            ELSE (CAST(SUM(amount) AS DOUBLE) - SUM(CAST(amount AS DOUBLE) * CAST(d AS DOUBLE) / 100))
+                 / SUM(CAST(amount AS DOUBLE) * CAST(d AS DOUBLE) / 100) END AS roi
+FROM tx GROUP BY channel""")
+
+ADD_SURROGATE_KEY_SQL = """
+SELECT source_file, row_in_file, pipeline_run_id, transaction_id,
+       md5(concat_ws('-', COALESCE(source_file, '__null__'),
+                     COALESCE(CAST(row_in_file AS VARCHAR), '__null__'),
+                     COALESCE(pipeline_run_id, '__null__'))) AS surrogate_key
+FROM txn_feed"""
+
+DOMAIN_VIOLATIONS_SQL = over_silver("""
+SELECT transaction_id, rule, amount, status, merchant_id, transaction_date FROM (
+  SELECT *, 'upi_over_limit' AS rule FROM silver WHERE payment_method = 'UPI' AND amount > 100000
+  UNION ALL SELECT *, 'future_date' FROM silver WHERE transaction_date > DATE '2024-03-31'
+  UNION ALL SELECT *, 'unknown_status' FROM silver
+    WHERE status NOT IN ('COMPLETED', 'FAILED', 'PENDING', 'REFUNDED')
+  UNION ALL SELECT *, 'unknown_merchant' FROM silver WHERE quality_flag = 'UNMATCHED'
+  UNION ALL SELECT *, 'zero_completed' FROM silver WHERE status = 'COMPLETED' AND amount = 0)""")
+
+DAY_DRILLDOWN_SQL = over_silver(PERF_CTE + DAILY_CTE + """
+SELECT s.transaction_id, s.transaction_date, s.merchant_id, s.amount, s.status,
+       d.total_revenue AS day_revenue, d.total_txns AS day_txns,
+       p.total_revenue AS merchant_revenue, p.txn_count AS merchant_txns
+FROM silver s JOIN daily d ON s.transaction_date = d.report_date
+JOIN perf p ON s.merchant_id = p.merchant_id
+WHERE s.transaction_date IN (DATE '2024-01-15', DATE '2024-03-31')""")
+
+NEW_PAYMENT_METHODS_SQL = over_silver("""
+SELECT payment_method, MIN(transaction_date) AS first_seen, COUNT(*) AS txn_count
+FROM silver WHERE payment_method IS NOT NULL AND transaction_date >= DATE '2024-03-01'
+  AND payment_method NOT IN (SELECT payment_method FROM silver
+                             WHERE transaction_date < DATE '2024-03-01'
+                               AND payment_method IS NOT NULL)
+GROUP BY payment_method""")
+
+QUALITY_SCORECARD_SQL = """
+SELECT load_date AS run_date, COUNT(*) AS row_count,
+       100.0 * (COUNT(*) FILTER (WHERE transaction_id IS NULL) + COUNT(*) FILTER (WHERE amount IS NULL)
+         + COUNT(*) FILTER (WHERE status IS NULL) + COUNT(*) FILTER (WHERE merchant_id IS NULL)
+         + COUNT(*) FILTER (WHERE customer_id IS NULL)
+         + COUNT(*) FILTER (WHERE transaction_date IS NULL)
+         + COUNT(*) FILTER (WHERE payment_method IS NULL)) / (7 * COUNT(*)) AS null_rate_pct,
+       100.0 * (COUNT(transaction_id) - COUNT(DISTINCT transaction_id)) / COUNT(*)
+         AS duplicate_rate_pct,
+       1 AS schema_match,
+       ((100 - 100.0 * (COUNT(*) FILTER (WHERE transaction_id IS NULL)
+           + COUNT(*) FILTER (WHERE amount IS NULL) + COUNT(*) FILTER (WHERE status IS NULL)
+           + COUNT(*) FILTER (WHERE merchant_id IS NULL)
+           + COUNT(*) FILTER (WHERE customer_id IS NULL)
+           + COUNT(*) FILTER (WHERE transaction_date IS NULL)
+           + COUNT(*) FILTER (WHERE payment_method IS NULL)) / (7 * COUNT(*)))
+        + (100 - 100.0 * (COUNT(transaction_id) - COUNT(DISTINCT transaction_id)) / COUNT(*))
+        + 100.0) / 3 AS overall_quality_score
+FROM txn_feed GROUP BY load_date"""
+
+FINGERPRINT_CTE = """
+fp AS (
+  SELECT error_id, occurred_at, lines,
+         substr(md5(array_to_string(CASE WHEN len(lines) > 3 THEN lines[len(lines) - 2:]
+                                         ELSE lines END, ' ')), 1, 12) AS fingerprint,
+         COALESCE(lines[len(lines)], '') AS last_line
+  FROM (SELECT error_id, occurred_at,
+               list_filter(list_transform(string_split(COALESCE(error_text, ''), chr(10)),
+                                          lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')),
+                           lambda x: x <> '') AS lines
+        FROM error_events))"""
+
+ERROR_FINGERPRINTS_SQL = "WITH " + FINGERPRINT_CTE + """
+SELECT fingerprint, COUNT(*) AS error_count, MIN(occurred_at) AS first_seen,
+       MAX(occurred_at) AS last_seen, arg_max(last_line, (occurred_at, error_id)) AS last_line
+FROM fp GROUP BY fingerprint"""
+
+MATCH_KNOWN_FIXES_SQL = "WITH " + FINGERPRINT_CTE + """
+, best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY error_fingerprint
+                                               ORDER BY created_at DESC, id DESC) AS rn
+                 FROM fix_history WHERE success = 1) WHERE rn = 1)
+SELECT fp.error_id, fp.fingerprint, b.id AS fix_id, b.fixed_code, b.fix_rationale
+FROM fp LEFT JOIN best b ON fp.fingerprint = b.error_fingerprint"""
+
+FINDING_COUNTS_SQL = """
+WITH f AS (
+  SELECT r.file_path, u.f AS finding
+  FROM code_reviews r LEFT JOIN LATERAL (SELECT unnest(r.findings) AS f) u ON true),
+s AS (SELECT file_path, finding,
+             CASE WHEN finding IS NULL THEN NULL
+                  ELSE COALESCE(upper(trim(finding.severity)), 'UNKNOWN') END AS severity
+      FROM f)
+SELECT 'file_severity' AS level, file_path, severity, COUNT(*) AS findings FROM s
+WHERE finding IS NOT NULL GROUP BY file_path, severity
+UNION ALL SELECT 'file', file_path, NULL, COUNT(finding) FROM s GROUP BY file_path
+UNION ALL SELECT 'total', NULL, NULL, COUNT(finding) FROM s"""
+
+EVALUATE_SLOS_SQL = """
+SELECT job_name, run_id, 'quality' AS slo,
+       CASE WHEN rows_input = 0 THEN NULL
+            ELSE (rows_after_filter - rows_unmatched) * 100.0 / rows_input END AS observed,
+       CASE WHEN rows_input = 0 THEN NULL
+            ELSE (rows_after_filter - rows_unmatched) * 100.0 / rows_input >= 99.9 END AS met
+FROM job_runs
+UNION ALL SELECT job_name, run_id, 'row_count', CAST(rows_output AS DOUBLE),
+       rows_output BETWEEN 17 AND 25 FROM job_runs
+UNION ALL SELECT job_name, run_id, 'runtime',
+       (epoch_us(ended_at) - epoch_us(started_at)) / 60000000.0,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 60000000.0 <= 120 FROM job_runs
+UNION ALL SELECT job_name, NULL, 'freshness',
+       (epoch_us(TIMESTAMPTZ '2024-04-01 06:00:00+00')
+        - epoch_us(MAX(ended_at) FILTER (WHERE status = 'SUCCESS'))) / 3600000000.0,
+       (epoch_us(TIMESTAMPTZ '2024-04-01 06:00:00+00')
+        - epoch_us(MAX(ended_at) FILTER (WHERE status = 'SUCCESS'))) / 3600000000.0 <= 24
+FROM job_runs GROUP BY job_name"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "silver_build": SILVER_BUILD_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
@@ -519,4 +714,18 @@ ORACLE_SQL: dict[str, str] = {
     "value_counts": VALUE_COUNTS_SQL,
     "span_summary": SPAN_SUMMARY_SQL,
     "threshold_impact": THRESHOLD_IMPACT_SQL,
+    "incremental_new_rows": INCREMENTAL_NEW_ROWS_SQL,
+    "key_conflicts": KEY_CONFLICTS_SQL,
+    "merchant_kpi_mart": MERCHANT_KPI_MART_SQL,
+    "transaction_metrics_mart": TRANSACTION_METRICS_MART_SQL,
+    "marketing_attribution": MARKETING_ATTRIBUTION_SQL,
+    "add_surrogate_key": ADD_SURROGATE_KEY_SQL,
+    "domain_violations": DOMAIN_VIOLATIONS_SQL,
+    "day_drilldown": DAY_DRILLDOWN_SQL,
+    "new_payment_methods": NEW_PAYMENT_METHODS_SQL,
+    "quality_scorecard": QUALITY_SCORECARD_SQL,
+    "error_fingerprints": ERROR_FINGERPRINTS_SQL,
+    "match_known_fixes": MATCH_KNOWN_FIXES_SQL,
+    "finding_counts": FINDING_COUNTS_SQL,
+    "evaluate_slos": EVALUATE_SLOS_SQL,
 }
