@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..schemas import MONEY
 
@@ -30,7 +31,7 @@ def parse_amount(c: str | Column) -> Column:
 def parse_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text as a date; null when malformed or impossible."""
     text = _col(c)
-    return F.when(text.rlike(ISO_DATE), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE), text.try_cast(T.DateType()))
 
 
 def is_blank_id(c: str | Column) -> Column:

@@ -158,3 +158,24 @@ def test_small_generic_operators(spark):
     assert masked[0]["k"] == masked[2]["k"] != "a"
     both = union_batches(df.select("k"), df.select("k", "v"))
     assert both.count() == 6 and both.columns == ["k", "v"]
+
+
+def test_delivery_status_classes(spark):
+    from ledgerline.operators.oplogs import delivery_status
+
+    # Made-up owners, required files and deliveries.
+    owners = spark.createDataFrame([("ann",), ("bob",), ("cy",)], "owner string")
+    manifest = spark.createDataFrame(
+        [("w1", "out/{owner}/a.csv", True), ("w1", "out/{owner}/b.csv", True),
+         ("w1", "out/{owner}/extra.md", False), ("w2", "out/{owner}/a.csv", True)],
+        "period string, file_path string, core boolean")
+    files = spark.createDataFrame(
+        [("ann", "w1", "OUT/ann/a.csv"), ("ann", "w1", "out/ann/b.csv "),
+         ("ann", "w1", "out/ann/extra.md"), ("ann", "w2", "out/ann/a.csv"),
+         ("bob", "w1", "out/bob/a.csv"), ("bob", "w2", "out/bob/a.csv")],
+        "owner string, period string, file_path string")
+    got = {(r["owner"], r["period"]): (r["status"], r["owner_rank"])
+           for r in delivery_status(owners, manifest, files).collect()}
+    assert got == {("ann", "w1"): ("master", 3), ("ann", "w2"): ("complete", 3),
+                   ("bob", "w1"): ("partial", 2), ("bob", "w2"): ("complete", 2),
+                   ("cy", "w1"): ("missing", 1), ("cy", "w2"): ("missing", 1)}
