@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import monitoring, profile, quality, reports
+from ledgerline.operators import monitoring, quality, reports
 from ledgerline.operators.oplogs import FENCED_BLOCK
 from ledgerline.operators.silver import dedup_latest
-from ledgerline.plans import feeds, inputs, oplogs, quality as quality_jobs, reports as report_jobs
+from ledgerline.plans import inputs, oplogs, quality as quality_jobs, reports as report_jobs
 
 
 def test_sample_is_repeatable_and_whole(spark, sf_small):
