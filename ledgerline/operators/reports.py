@@ -39,8 +39,7 @@ def _rank_top(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFram
     ordered = df.orderBy(*order)
     if n is not None:
         ordered = ordered.limit(n)
-    ranked = ordered.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.orderBy("rank")
+    return ordered.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
 def _number_text(value: float) -> str:
