@@ -159,8 +159,8 @@ def promotion_suite() -> list[Check]:
     """The data contract of the promotions table."""
     return [
         row_count_positive(),
-        not_null("promo_id"),
-        not_null("customer_id"),
+        not_null("promo_id", name="promo_id_not_null"),
+        not_null("customer_id", name="customer_id_not_null"),
         unique("promo_id", name="promo_id_unique"),
         in_range("discount_pct", 0, 100, name="discount_pct_range"),
         accepted_values("channel", ["Email", "SMS", "Push"], name="channel_accepted"),

@@ -668,6 +668,85 @@ UNION ALL SELECT job_name, NULL, 'freshness',
 FROM job_runs GROUP BY job_name"""
 
 
+QUALITY_SUITE_SILVER_SQL = over_silver("""
+, o AS (
+  SELECT COUNT(*) AS n,
+         COUNT(*) FILTER (WHERE transaction_id IS NULL) AS n_id,
+         COUNT(*) FILTER (WHERE amount IS NULL) AS n_amount,
+         COUNT(*) FILTER (WHERE status IS NULL) AS n_status,
+         COUNT(*) FILTER (WHERE transaction_date IS NULL) AS n_date,
+         COUNT(*) FILTER (WHERE amount < 0) AS negative,
+         COUNT(transaction_id) - COUNT(DISTINCT transaction_id) AS dup,
+         COUNT(*) FILTER (WHERE status NOT IN ('COMPLETED', 'FAILED', 'PENDING')) AS bad_status,
+         COUNT(*) FILTER (WHERE quality_flag NOT IN ('CLEAN', 'UNMATCHED')) AS bad_flag,
+         CAST(SUM(amount) AS DOUBLE) / COUNT(amount) AS mean_amount
+  FROM silver)
+SELECT 'row_count_between' AS check_name, NULL AS column_name, CAST(n AS DOUBLE) AS observed,
+       n BETWEEN 10 AND 30 AS passed FROM o
+UNION ALL SELECT 'not_null_transaction_id', 'transaction_id', n_id, n_id = 0 FROM o
+UNION ALL SELECT 'not_null_amount', 'amount', n_amount, n_amount = 0 FROM o
+UNION ALL SELECT 'not_null_status', 'status', n_status, n_status = 0 FROM o
+UNION ALL SELECT 'not_null_transaction_date', 'transaction_date', n_date, n_date = 0 FROM o
+UNION ALL SELECT 'amount_non_negative', 'amount', negative, negative = 0 FROM o
+UNION ALL SELECT 'transaction_id_unique', 'transaction_id', dup, dup = 0 FROM o
+UNION ALL SELECT 'status_accepted', 'status', bad_status, bad_status = 0 FROM o
+UNION ALL SELECT 'quality_flag_accepted', 'quality_flag', bad_flag, bad_flag = 0 FROM o
+UNION ALL SELECT 'mean_amount_between', 'amount', mean_amount,
+                 COALESCE(mean_amount BETWEEN 100 AND 5000, false) FROM o""")
+
+PROMOTION_CONTRACT_CHECKS_SQL = """
+WITH o AS (
+  SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE promo_id IS NULL) AS n_promo,
+         COUNT(*) FILTER (WHERE customer_id IS NULL) AS n_customer,
+         COUNT(promo_id) - COUNT(DISTINCT promo_id) AS dup,
+         COUNT(*) FILTER (WHERE discount_pct < 0 OR discount_pct > 100) AS out_of_range,
+         COUNT(*) FILTER (WHERE channel NOT IN ('Email', 'SMS', 'Push')) AS bad_channel,
+         COUNT(*) FILTER (WHERE length(customer_id) <> 10) AS bad_length
+  FROM promotions)
+SELECT 'row_count_positive' AS check_name, NULL AS column_name, CAST(n AS DOUBLE) AS observed,
+       n > 0 AS passed FROM o
+UNION ALL SELECT 'promo_id_not_null', 'promo_id', n_promo, n_promo = 0 FROM o
+UNION ALL SELECT 'customer_id_not_null', 'customer_id', n_customer, n_customer = 0 FROM o
+UNION ALL SELECT 'promo_id_unique', 'promo_id', dup, dup = 0 FROM o
+UNION ALL SELECT 'discount_pct_range', 'discount_pct', out_of_range, out_of_range = 0 FROM o
+UNION ALL SELECT 'channel_accepted', 'channel', bad_channel, bad_channel = 0 FROM o
+UNION ALL SELECT 'customer_id_length', 'customer_id', bad_length, bad_length = 0 FROM o"""
+
+FRESHNESS_CHECK_SQL = """
+SELECT MAX(ingestion_timestamp) AS latest_ingestion,
+       (epoch_us(TIMESTAMPTZ '2024-05-20 00:00:00+00') - epoch_us(MAX(ingestion_timestamp)))
+         / 3600000000.0 AS hours_since,
+       CASE WHEN (epoch_us(TIMESTAMPTZ '2024-05-20 00:00:00+00') - epoch_us(MAX(ingestion_timestamp)))
+                 / 3600000000.0 <= 12 THEN 'PASS'
+            WHEN (epoch_us(TIMESTAMPTZ '2024-05-20 00:00:00+00') - epoch_us(MAX(ingestion_timestamp)))
+                 / 3600000000.0 <= 24 THEN 'WARN' ELSE 'FAIL' END AS status
+FROM txn_feed"""
+
+MERCHANTS_BY_CATEGORY_SQL = """
+SELECT merchant_id, merchant_name, category, city, onboarded_date, partner_id
+FROM merchant_dim WHERE category = 'Food Delivery'"""
+
+LATEST_JOB_RUNS_SQL = """
+SELECT run_id, job_name, run_date, status, started_at, ended_at FROM job_runs
+ORDER BY started_at DESC, run_id DESC LIMIT 20"""
+
+PARTNER_FEED_SQL = over_silver("""
+, pairs AS (SELECT DISTINCT partner_id, merchant_id FROM merchant_dim
+            WHERE partner_id IS NOT NULL AND merchant_id IS NOT NULL)
+SELECT p.partner_id, s.transaction_id, s.merchant_id, s.transaction_date, s.amount, s.status,
+       CASE WHEN s.customer_id IS NULL THEN NULL
+            ELSE sha256('partner-feed-salt' || s.customer_id) END AS customer_hash
+FROM silver s JOIN pairs p ON s.merchant_id = p.merchant_id""")
+
+FLAG_MERCHANTS_SQL = over_silver(PERF_CTE + """
+SELECT merchant_id, txn_count, total_revenue,
+       CAST(total_revenue AS DOUBLE) / txn_count AS avg_revenue_per_txn,
+       'Transaction count >= 2 and average transaction amount < 1000' AS reason,
+       TIMESTAMP '2024-05-20 00:00:00' AS flagged_at
+FROM perf WHERE merchant_id IS NOT NULL AND txn_count >= 2
+  AND CAST(total_revenue AS DOUBLE) / txn_count < 1000""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "silver_build": SILVER_BUILD_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
@@ -728,4 +807,11 @@ ORACLE_SQL: dict[str, str] = {
     "match_known_fixes": MATCH_KNOWN_FIXES_SQL,
     "finding_counts": FINDING_COUNTS_SQL,
     "evaluate_slos": EVALUATE_SLOS_SQL,
+    "quality_suite_silver": QUALITY_SUITE_SILVER_SQL,
+    "promotion_contract_checks": PROMOTION_CONTRACT_CHECKS_SQL,
+    "freshness_check": FRESHNESS_CHECK_SQL,
+    "merchants_by_category": MERCHANTS_BY_CATEGORY_SQL,
+    "latest_job_runs": LATEST_JOB_RUNS_SQL,
+    "partner_feed": PARTNER_FEED_SQL,
+    "flag_merchants": FLAG_MERCHANTS_SQL,
 }
