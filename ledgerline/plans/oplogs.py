@@ -10,27 +10,33 @@ from . import inputs
 
 
 def error_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Job errors grouped by the fingerprint of their last meaningful lines."""
     return oplogs.error_fingerprints(inputs.table(spark, base_dir, "error_events"))
 
 
 def match_known_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each job error with the newest successful remembered fix for its fingerprint."""
     return oplogs.match_known_fixes(inputs.table(spark, base_dir, "error_events"),
                                     inputs.table(spark, base_dir, "fix_history"))
 
 
 def query_audit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit-log entries and rows returned per outcome."""
     return oplogs.query_audit_summary(inputs.table(spark, base_dir, "query_audit"))
 
 
 def parse_responses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The SQL extracted from each raw model reply of the audit log."""
     return oplogs.parse_responses(inputs.table(spark, base_dir, "query_audit"))
 
 
 def finding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code-review findings per file and severity, per file, and in total."""
     return oplogs.finding_counts(inputs.table(spark, base_dir, "code_reviews"))
 
 
 def span_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trace spans per kind: counts, errors, traces, latency and tokens."""
     return oplogs.span_summary(inputs.table(spark, base_dir, "llm_spans"))
 
 

@@ -26,11 +26,13 @@ def quality_suite_silver(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def promotion_contract_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The promotions data contract, one result row per check."""
     return quality.run_checks(inputs.table(spark, base_dir, "promotions"),
                               quality.promotion_suite())
 
 
 def orphan_merchant_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchant ids in Silver that the merchant dimension lacks, with their row counts."""
     return quality.relationship_orphans(inputs.silver(spark, base_dir), "merchant_id",
                                         inputs.table(spark, base_dir, "merchant_dim"),
                                         "merchant_id")
@@ -38,46 +40,56 @@ def orphan_merchant_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def freshness_check(spark: SparkSession, base_dir: str,
                     now: dt.datetime = defaults.NOW) -> DataFrame:
+    """Hours since the latest Bronze load, with PASS, WARN or FAIL."""
     return quality.freshness(inputs.transactions_feed(spark, base_dir),
                              "ingestion_timestamp", now)
 
 
 def quality_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw row count, null ids, negative amounts and surplus duplicate ids."""
     return quality.quality_snapshot(inputs.transactions_feed(spark, base_dir))
 
 
 def anomaly_scan(spark: SparkSession, base_dir: str, as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    """Raw-data anomalies with counts, example ids and severity."""
     return quality.anomaly_scan(inputs.transactions_feed(spark, base_dir), as_of)
 
 
 def domain_violations(spark: SparkSession, base_dir: str,
                       as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    """Silver rows breaking payment domain rules, one row per rule broken."""
     return quality.domain_violations(inputs.silver(spark, base_dir), as_of)
 
 
 def repair_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silver rows and revenue before and after the idempotent clean-up fixes."""
     return quality.repair_impact(inputs.transactions_feed(spark, base_dir),
                                  inputs.merchants(spark, base_dir))
 
 
 def null_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Null count and percentage for every raw column."""
     return profile.null_rates(inputs.transactions_feed(spark, base_dir))
 
 
 def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per Silver column: type, counts, exact distinct count, minimum, maximum and mean."""
     return profile.profile_table(inputs.silver(spark, base_dir).select(*SILVER_COLUMNS))
 
 
 def profile_distinct_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-based distinct counts for every raw column, exact when small."""
     return profile.approx_distinct_profile(inputs.transactions_feed(spark, base_dir))
 
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per raw value of the categorical transaction columns."""
     return profile.value_counts(inputs.transactions_feed(spark, base_dir),
                                 ["status", "payment_method", "payment_gateway"])
 
 
 def column_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlations between run metrics of the job history."""
     runs = inputs.table(spark, base_dir, "job_runs").withColumn(
         "runtime_minutes", monitoring.minutes_between("started_at", "ended_at"))
     return profile.column_correlations(
@@ -101,6 +113,7 @@ SILVER_STRING_COLUMNS = ["transaction_id", "status", "merchant_id", "customer_id
 
 
 def value_set_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """String columns whose set of values differs between January and March."""
     silver = inputs.silver(spark, base_dir)
     return profile.value_set_drift(_period(silver, JANUARY), _period(silver, MARCH),
                                    SILVER_STRING_COLUMNS)
@@ -108,17 +121,20 @@ def value_set_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def new_payment_methods(spark: SparkSession, base_dir: str,
                         since: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
+    """Payment methods first seen on or after `since`."""
     return profile.new_values(inputs.silver(spark, base_dir), "payment_method",
                               "transaction_date", since)
 
 
 def evaluate_slos(spark: SparkSession, base_dir: str,
                   now: dt.datetime = defaults.SLO_NOW) -> DataFrame:
+    """Service-level results per run and a freshness result per job."""
     return monitoring.evaluate_slos(inputs.table(spark, base_dir, "job_runs"), now)
 
 
 def evaluate_alerts(spark: SparkSession, base_dir: str,
                     now: dt.datetime = defaults.SLO_NOW) -> DataFrame:
+    """Alerts raised from service levels, merchant failure rates and new payment methods."""
     silver = inputs.silver(spark, base_dir)
     slos = monitoring.evaluate_slos(inputs.table(spark, base_dir, "job_runs"), now)
     return monitoring.evaluate_alerts(slos, gold.merchant_performance(silver), silver)
@@ -133,7 +149,8 @@ def morning_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
                        F.count_if(status == "FAILED").alias("failed_rows"),
                        F.count_if(status == "PENDING").alias("pending_rows"),
                        F.min("amount").alias("min_amount"), F.max("amount").alias("max_amount"),
-                       (F.sum("amount").cast("double") / F.count("amount")).alias("mean_amount")).first()
+                       (F.sum("amount").cast("double") / F.count("amount"))
+                       .alias("mean_amount")).first()
     health = reports.gold_health_summary(gold.merchant_performance(silver)).first()
     drift = profile.value_set_drift(_period(silver, JANUARY), _period(silver, MARCH),
                                     SILVER_STRING_COLUMNS).select("dataset_drifted").first()
