@@ -747,6 +747,60 @@ FROM perf WHERE merchant_id IS NOT NULL AND txn_count >= 2
   AND CAST(total_revenue AS DOUBLE) / txn_count < 1000""")
 
 
+REPAIRED_FEED = """(SELECT * REPLACE (
+    upper(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS status,
+    upper(regexp_replace(payment_method, '^\\s+|\\s+$', '', 'g')) AS payment_method,
+    upper(regexp_replace(merchant_id, '^\\s+|\\s+$', '', 'g')) AS merchant_id)
+  FROM txn_feed)"""
+
+REPAIR_IMPACT_SQL = ("WITH " + silver_ctes_over("txn_feed", "b_") + ", "
+                     + silver_ctes_over(REPAIRED_FEED, "a_") + """
+SELECT 'before' AS snapshot, COUNT(*) AS silver_rows,
+       COUNT(*) FILTER (WHERE quality_flag = 'CLEAN') AS clean_rows,
+       COUNT(*) FILTER (WHERE status = 'COMPLETED') AS completed_rows,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2)) AS revenue
+FROM b_silver
+UNION ALL
+SELECT 'after', COUNT(*), COUNT(*) FILTER (WHERE quality_flag = 'CLEAN'),
+       COUNT(*) FILTER (WHERE status = 'COMPLETED'),
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2))
+FROM a_silver""")
+
+SEGMENT_HISTORY_SQL = over_silver("""
+, days AS (SELECT CAST(d AS DATE) AS d
+           FROM generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY) t(d)),
+cust AS (SELECT customer_id, MIN(transaction_date) AS first_seen FROM silver
+         WHERE customer_id IS NOT NULL GROUP BY customer_id),
+done AS (SELECT customer_id, transaction_date, SUM(amount) AS amt FROM silver
+         WHERE customer_id IS NOT NULL AND status = 'COMPLETED'
+         GROUP BY customer_id, transaction_date),
+snap AS (
+  SELECT c.customer_id, days.d, COALESCE(SUM(done.amt), 0) AS spend
+  FROM cust c JOIN days ON days.d >= c.first_seen
+  LEFT JOIN done ON done.customer_id = c.customer_id
+       AND done.transaction_date > days.d - 30 AND done.transaction_date <= days.d
+  GROUP BY c.customer_id, days.d),
+seg AS (
+  SELECT customer_id, d, CASE WHEN spend > 5000 THEN 'VIP' WHEN spend >= 1000 THEN 'High'
+                              WHEN spend >= 200 THEN 'Mid' ELSE 'Low' END AS segment
+  FROM snap),
+starts AS (
+  SELECT * FROM (SELECT *, lag(segment) OVER (PARTITION BY customer_id ORDER BY d) AS prev
+                 FROM seg)
+  WHERE prev IS NULL OR prev <> segment)
+SELECT customer_id, segment, d AS valid_from,
+       lead(d) OVER (PARTITION BY customer_id ORDER BY d) AS valid_to,
+       lead(d) OVER (PARTITION BY customer_id ORDER BY d) IS NULL AS is_current
+FROM starts""")
+
+METRIC_QUERY_SQL = over_silver(f"""
+SELECT m.category AS merchant_category, s.payment_method, {REV} AS total_revenue,
+       COUNT(*) AS txn_count, {rate(FAILED_N, "COUNT(*)")} AS failure_rate_pct,
+       COUNT(DISTINCT s.customer_id) AS unique_customers
+FROM silver s LEFT JOIN merchants m ON s.merchant_id = m.merchant_id
+GROUP BY m.category, s.payment_method""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "silver_build": SILVER_BUILD_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
@@ -814,4 +868,7 @@ ORACLE_SQL: dict[str, str] = {
     "latest_job_runs": LATEST_JOB_RUNS_SQL,
     "partner_feed": PARTNER_FEED_SQL,
     "flag_merchants": FLAG_MERCHANTS_SQL,
+    "repair_impact": REPAIR_IMPACT_SQL,
+    "segment_history": SEGMENT_HISTORY_SQL,
+    "metric_query": METRIC_QUERY_SQL,
 }
