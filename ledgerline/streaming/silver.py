@@ -10,13 +10,20 @@ inserted however late it arrives: the Silver table itself is the state.
 Writes are partitioned by ``batch_id`` and overwrite only that partition,
 and the anti-join only looks at earlier batches, so a replayed micro-batch
 produces exactly the same partition again.
+
+For streams that run for a long time, :func:`start_stateful_silver_stream`
+keeps the ids already seen in the streaming state store instead
+(``applyInPandasWithState`` keyed by transaction id), so a micro-batch costs
+work in proportion to its own rows rather than to all rows stored so far.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from ..operators.silver import dedup_first, enrich_merchants, filter_valid, quarantine, with_parsed
@@ -66,3 +73,62 @@ def start_silver_stream(spark: SparkSession, source: DataFrame, merchants: DataF
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+# Arrival order of Bronze rows; rows equal in all three are copies.
+ARRIVAL_ORDER = ["ingestion_timestamp", "source_file", "row_in_file"]
+FIRST_ARRIVAL_COLUMNS = ["transaction_id", "amount", "status", "merchant_id", "customer_id",
+                         "transaction_date", "payment_method", "ingestion_timestamp",
+                         "source_file", "row_in_file"]
+
+
+def _first_arrival(key, batches, state):
+    """Per transaction id: the earliest valid row the first time the id is seen.
+
+    The state holds only a flag per id, so each micro-batch costs work in
+    proportion to its own rows, however long the stream has run.
+    """
+    rows = pd.concat(list(batches), ignore_index=True)
+    if state.exists or rows.empty:
+        return
+    state.update((True,))
+    yield rows.sort_values(ARRIVAL_ORDER, kind="stable").head(1)
+
+
+def first_valid_arrivals(bronze_stream: DataFrame) -> DataFrame:
+    """Streaming first valid arrival per transaction id, kept in state store."""
+    valid = filter_valid(with_parsed(bronze_stream)).select(*FIRST_ARRIVAL_COLUMNS)
+    schema = valid.schema
+    return (valid.groupBy("transaction_id")
+                 .applyInPandasWithState(_first_arrival, schema, "seen boolean", "append",
+                                         GroupStateTimeout.NoTimeout))
+
+
+def start_stateful_silver_stream(spark: SparkSession, source: DataFrame, merchants: DataFrame,
+                                 silver_path: str, quarantine_path: str, checkpoint: str,
+                                 available_now: bool = True) -> list[StreamingQuery]:
+    """Silver with the first-arrival state in the streaming state store.
+
+    Two queries share the source: one writes rejected rows to quarantine, the
+    other keeps the first valid arrival per id in state and writes enriched
+    rows. Both write per micro-batch into their own ``batch_id`` partition.
+    """
+    def write_silver(batch: DataFrame, batch_id: int) -> None:
+        out = (enrich_merchants(batch, merchants).select(*STREAM_SILVER_COLUMNS)
+               .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(silver_path))
+
+    def write_quarantine(batch: DataFrame, batch_id: int) -> None:
+        rejected = quarantine(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(quarantine_path))
+
+    queries = []
+    for name, frame, fn in (("silver", first_valid_arrivals(source), write_silver),
+                            ("quarantine", source, write_quarantine)):
+        writer = (frame.writeStream.foreachBatch(fn)
+                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        queries.append(writer.start())
+    return queries
