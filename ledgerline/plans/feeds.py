@@ -79,3 +79,10 @@ def threshold_impact(spark: SparkSession, base_dir: str,
                      thresholds: Sequence[float] = (0.5, 0.6, 0.7, 0.8, 0.9)) -> DataFrame:
     """Transactions, fraud and legitimate customers blocked at each fraud-score threshold."""
     return feeds.threshold_impact(inputs.table(spark, base_dir, "fraud_reviews"), thresholds)
+
+
+def gateway_settlement_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Settlement delay per gateway and settlement day: count, median, p95 and
+    maximum hours from a completed transaction's load to its settlement."""
+    return feeds.settlement_lag(_ledger(spark, base_dir),
+                                inputs.table(spark, base_dir, "settlements"))

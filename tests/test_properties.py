@@ -147,3 +147,26 @@ def test_enrich_text_runs_once_per_distinct_input(spark):
     assert got == {"a": ("Food", None), "b": ("Food", None), "c": (None, None), "d": ("Shop", None)}
     failed = enrich_text(df, "name", "translate", model).where(F.col("error").isNotNull()).count()
     assert failed == 3
+
+
+def test_settlement_lag_against_exact_percentiles(spark, sf_small):
+    from ledgerline.plans import feeds as feed_jobs
+    got = {(r["gateway"], r["settle_date"]): r
+           for r in feed_jobs.gateway_settlement_lag(spark, sf_small).collect()}
+    ledger = inputs.silver(spark, sf_small).where("status = 'COMPLETED'").select(
+        "transaction_id", "ingestion_timestamp").toPandas()
+    settled = inputs.table(spark, sf_small, "settlements").select(
+        "transaction_id", "gateway", "settled_at").toPandas()
+    both = settled.merge(ledger, on="transaction_id")
+    both["lag"] = (both["settled_at"].dt.tz_localize(None) - both["ingestion_timestamp"]
+                   ).dt.total_seconds() / 3600
+    both["day"] = both["settled_at"].dt.date
+    groups = both.groupby(["gateway", "day"])["lag"]
+    assert len(got) == groups.ngroups
+    for (gw, day), lags in groups:
+        row = got[(gw, day)]
+        ordered = np.sort(lags.to_numpy())
+        assert row["settlements"] == len(ordered)
+        assert row["max_lag_hours"] == pytest.approx(ordered[-1])
+        rank = np.searchsorted(ordered, row["median_lag_hours"], side="right")
+        assert abs(rank - 0.5 * len(ordered)) <= max(1, 0.01 * len(ordered)) + 1
