@@ -487,3 +487,30 @@ def transaction_metrics_mart(silver: DataFrame, customers: DataFrame) -> DataFra
 def latest_records(log: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """The newest ``n`` rows of a history table in ``order`` (a distributed top-k)."""
     return log.orderBy(*order).limit(n)
+
+
+def cohort_retention(silver: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Share of each monthly customer cohort active in each later month.
+
+    A customer's cohort is the month of their first transaction (any status)
+    on or before ``as_of``; a customer is active in a month with any
+    transaction. Rows are first reduced to one per customer and month, so a
+    customer with many transactions costs one row per month.
+    """
+    months = (silver.where(F.col("customer_id").isNotNull()
+                           & (F.col("transaction_date") <= _date(as_of)))
+                    .select("customer_id", F.trunc("transaction_date", "month").alias("month"))
+                    .distinct())
+    per_customer = Window.partitionBy("customer_id")
+    with_cohort = months.withColumn("cohort_month", F.min("month").over(per_customer))
+    active = with_cohort.groupBy("cohort_month", F.col("month").alias("activity_month")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    sizes = active.where(F.col("cohort_month") == F.col("activity_month")).select(
+        "cohort_month", F.col("active_customers").alias("cohort_size"))
+    return (active.join(sizes, "cohort_month", "inner")
+                  .select("cohort_month", "activity_month",
+                          F.months_between("activity_month", "cohort_month").cast("int")
+                          .alias("months_since"),
+                          "cohort_size", "active_customers",
+                          (F.col("active_customers") * 100.0 / F.col("cohort_size"))
+                          .alias("retention_pct")))

@@ -801,6 +801,23 @@ FROM silver s LEFT JOIN merchants m ON s.merchant_id = m.merchant_id
 GROUP BY m.category, s.payment_method""")
 
 
+CUSTOMER_COHORT_RETENTION_SQL = over_silver("""
+, months AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month
+  FROM silver WHERE customer_id IS NOT NULL AND transaction_date <= DATE '2024-03-31'),
+cohorts AS (SELECT customer_id, MIN(month) AS cohort_month FROM months GROUP BY customer_id),
+active AS (
+  SELECT c.cohort_month, m.month AS activity_month, COUNT(*) AS active_customers
+  FROM months m JOIN cohorts c ON m.customer_id = c.customer_id
+  GROUP BY c.cohort_month, m.month)
+SELECT a.cohort_month, a.activity_month,
+       CAST(datediff('month', a.cohort_month, a.activity_month) AS INTEGER) AS months_since,
+       s.active_customers AS cohort_size, a.active_customers,
+       a.active_customers * 100.0 / s.active_customers AS retention_pct
+FROM active a JOIN active s
+  ON a.cohort_month = s.cohort_month AND s.activity_month = s.cohort_month""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "silver_build": SILVER_BUILD_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
@@ -871,4 +888,5 @@ ORACLE_SQL: dict[str, str] = {
     "repair_impact": REPAIR_IMPACT_SQL,
     "segment_history": SEGMENT_HISTORY_SQL,
     "metric_query": METRIC_QUERY_SQL,
+    "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
 }

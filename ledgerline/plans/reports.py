@@ -252,3 +252,9 @@ def enrich_text(spark: SparkSession, base_dir: str, task: str = "classify") -> D
     dim = inputs.table(spark, base_dir, "merchant_dim").select(
         "merchant_id", "merchant_name", "category")
     return text.enrich_text(dim, "merchant_name", task, model, output="predicted_category")
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str,
+                              as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    """Monthly customer cohorts and the share of each still transacting later."""
+    return reports.cohort_retention(inputs.silver(spark, base_dir), as_of)
