@@ -61,8 +61,8 @@ def rate(failed: str, total: str) -> str:
 
 SILVER_BUILD_SQL = over_silver("""
 SELECT transaction_id, amount, status, merchant_id, customer_id, transaction_date,
-       payment_method, merchant_name, category, city, quality_flag, ingestion_timestamp,
-       pipeline_run_id
+       payment_method, merchant_name, category, city, quality_flag,
+       timezone('UTC', ingestion_timestamp) AS ingestion_timestamp, pipeline_run_id
 FROM silver""")
 
 LOAD_MERCHANT_DIM_SQL = over_silver("SELECT * FROM merchants")
@@ -163,7 +163,7 @@ GROUP BY customer_id""")
 
 SILVER_QUARANTINE_SQL = over_silver("""
 SELECT transaction_id, amount, status, merchant_id, transaction_date, source_file, row_in_file,
-       ingestion_timestamp,
+       timezone('UTC', ingestion_timestamp) AS ingestion_timestamp,
        list_filter([
          CASE WHEN transaction_id IS NULL OR transaction_id = '' THEN 'null_id' END,
          CASE WHEN amount_value IS NULL THEN 'null_amount' END,
@@ -489,10 +489,10 @@ CUTOFF_SPLIT = (
 
 INCREMENTAL_NEW_ROWS_SQL = CUTOFF_SPLIT + """
 SELECT transaction_id, amount, status, merchant_id, customer_id, transaction_date, payment_method,
-       quality_flag, ingestion_timestamp FROM t_silver
+       quality_flag, timezone('UTC', ingestion_timestamp) AS ingestion_timestamp FROM t_silver
 UNION ALL
 SELECT transaction_id, amount, status, merchant_id, customer_id, transaction_date, payment_method,
-       quality_flag, ingestion_timestamp FROM b_silver
+       quality_flag, timezone('UTC', ingestion_timestamp) AS ingestion_timestamp FROM b_silver
 WHERE transaction_date > DATE '2024-02-29'
   AND transaction_id NOT IN (SELECT transaction_id FROM t_silver)"""
 
@@ -623,8 +623,8 @@ fp AS (
         FROM error_events))"""
 
 ERROR_FINGERPRINTS_SQL = "WITH " + FINGERPRINT_CTE + """
-SELECT fingerprint, COUNT(*) AS error_count, MIN(occurred_at) AS first_seen,
-       MAX(occurred_at) AS last_seen, arg_max(last_line, (occurred_at, error_id)) AS last_line
+SELECT fingerprint, COUNT(*) AS error_count, timezone('UTC', MIN(occurred_at)) AS first_seen,
+       timezone('UTC', MAX(occurred_at)) AS last_seen, arg_max(last_line, (occurred_at, error_id)) AS last_line
 FROM fp GROUP BY fingerprint"""
 
 MATCH_KNOWN_FIXES_SQL = "WITH " + FINGERPRINT_CTE + """
@@ -713,7 +713,7 @@ UNION ALL SELECT 'channel_accepted', 'channel', bad_channel, bad_channel = 0 FRO
 UNION ALL SELECT 'customer_id_length', 'customer_id', bad_length, bad_length = 0 FROM o"""
 
 FRESHNESS_CHECK_SQL = """
-SELECT MAX(ingestion_timestamp) AS latest_ingestion,
+SELECT timezone('UTC', MAX(ingestion_timestamp)) AS latest_ingestion,
        (epoch_us(TIMESTAMPTZ '2024-05-20 00:00:00+00') - epoch_us(MAX(ingestion_timestamp)))
          / 3600000000.0 AS hours_since,
        CASE WHEN (epoch_us(TIMESTAMPTZ '2024-05-20 00:00:00+00') - epoch_us(MAX(ingestion_timestamp)))
@@ -727,7 +727,8 @@ SELECT merchant_id, merchant_name, category, city, onboarded_date, partner_id
 FROM merchant_dim WHERE category = 'Food Delivery'"""
 
 LATEST_JOB_RUNS_SQL = """
-SELECT run_id, job_name, run_date, status, started_at, ended_at FROM job_runs
+SELECT run_id, job_name, run_date, status, timezone('UTC', started_at) AS started_at,
+       timezone('UTC', ended_at) AS ended_at FROM job_runs
 ORDER BY started_at DESC, run_id DESC LIMIT 20"""
 
 PARTNER_FEED_SQL = over_silver("""
