@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.hashing import surrogate_key
 from ..functions.parsing import is_blank_id, parse_amount, parse_date
 from ..schemas import CLEAN, QUARANTINE_COLUMNS, SILVER_COLUMNS, UNMATCHED
 from .joins import broadcast_if_bounded
@@ -250,3 +251,9 @@ class StageCounts:
     def counts(self) -> dict[str, int]:
         """The counts; call only after an action has run on the result."""
         return {s: int(o.get.get("rows", 0)) for s, o in self.observations.items()}
+
+
+def add_surrogate_key(df: DataFrame, cols: Sequence[str], name: str = "surrogate_key",
+                      sep: str = "-") -> DataFrame:
+    """Add a stable hash key over ``cols`` (see :func:`functions.hashing.surrogate_key`)."""
+    return df.withColumn(name, surrogate_key(cols, sep))

@@ -179,3 +179,23 @@ def test_delivery_status_classes(spark):
     assert got == {("ann", "w1"): ("master", 3), ("ann", "w2"): ("complete", 3),
                    ("bob", "w1"): ("partial", 2), ("bob", "w2"): ("complete", 2),
                    ("cy", "w1"): ("missing", 1), ("cy", "w2"): ("missing", 1)}
+
+
+def test_ingest_bronze_and_surrogate_key(spark, scratch_dir):
+    import hashlib
+
+    from ledgerline.operators.silver import add_surrogate_key
+    from ledgerline.sources.landing import ingest_bronze
+
+    # Made-up landing file.
+    path = os.path.join(scratch_dir, "in.csv")
+    with open(path, "w") as f:
+        f.write("transaction_id,amount\nT1,1.00\nT2,2.00\n")
+    raw = spark.read.option("header", True).schema("transaction_id string, amount string").csv(path)
+    now = dt.datetime(2024, 2, 1, 2, 0)
+    bronze = ingest_bronze(raw, "run-7", dt.date(2024, 2, 1), now).collect()
+    assert [r["pipeline_run_id"] for r in bronze] == ["run-7", "run-7"]
+    assert all(r["source_file"].endswith("in.csv") and r["ingestion_timestamp"] == now
+               for r in bronze)
+    keyed = add_surrogate_key(raw, ["transaction_id", "amount"]).collect()
+    assert keyed[0]["surrogate_key"] == hashlib.md5(b"T1-1.00").hexdigest()
