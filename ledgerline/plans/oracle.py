@@ -819,6 +819,32 @@ FROM active a JOIN active s
   ON a.cohort_month = s.cohort_month AND s.activity_month = s.cohort_month""")
 
 
+VALUE_SET_DRIFT_SQL = over_silver("""
+, sides AS (
+  SELECT transaction_id, status, merchant_id, customer_id, payment_method, merchant_name,
+         category, city, quality_flag, pipeline_run_id,
+         CASE WHEN transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31' THEN 0
+              ELSE 1 END AS side
+  FROM silver
+  WHERE transaction_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31'
+     OR transaction_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'),
+vals AS (UNPIVOT sides ON COLUMNS(* EXCLUDE (side)) INTO NAME column_name VALUE value),
+per_value AS (
+  SELECT column_name, value, bool_or(side = 0) AS in_ref, bool_or(side = 1) AS in_cur
+  FROM vals GROUP BY column_name, value),
+per_col AS (
+  SELECT column_name, COUNT(*) FILTER (WHERE in_ref AND NOT in_cur) AS only_in_reference,
+         COUNT(*) FILTER (WHERE in_cur AND NOT in_ref) AS only_in_current
+  FROM per_value GROUP BY column_name)
+SELECT column_name, only_in_reference, only_in_current,
+       only_in_reference > 0 OR only_in_current > 0 AS drifted,
+       AVG(CASE WHEN only_in_reference > 0 OR only_in_current > 0 THEN 1.0 ELSE 0.0 END)
+         OVER () AS drift_share,
+       AVG(CASE WHEN only_in_reference > 0 OR only_in_current > 0 THEN 1.0 ELSE 0.0 END)
+         OVER () >= 0.5 AS dataset_drifted
+FROM per_col""")
+
+
 ORACLE_SQL: dict[str, str] = {
     "silver_build": SILVER_BUILD_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
@@ -890,4 +916,5 @@ ORACLE_SQL: dict[str, str] = {
     "segment_history": SEGMENT_HISTORY_SQL,
     "metric_query": METRIC_QUERY_SQL,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+    "value_set_drift": VALUE_SET_DRIFT_SQL,
 }
