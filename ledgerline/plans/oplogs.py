@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.parsing import parse_date
 from ..operators import oplogs
 from . import inputs
 
@@ -48,7 +49,7 @@ def delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
     expected daily files arrived, partial when some did, missing when none.
     """
     settlements = inputs.table(spark, base_dir, "settlements")
-    day = F.to_date(F.regexp_extract("settlement_file", r"(\d{4}-\d{2}-\d{2})", 1))
+    day = parse_date(F.regexp_extract("settlement_file", r"(\d{4}-\d{2}-\d{2})", 1))
     files = (settlements.select(F.col("gateway").alias("owner"), "settlement_file",
                                 day.alias("day"))
              .where(F.col("day").isNotNull()).distinct())

@@ -845,6 +845,46 @@ SELECT column_name, only_in_reference, only_in_current,
 FROM per_col""")
 
 
+DELIVERY_STATUS_SQL = r"""
+WITH files AS (
+  SELECT DISTINCT gateway AS owner, settlement_file,
+         TRY_CAST(regexp_extract(settlement_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS day
+  FROM settlements),
+dated AS (SELECT * FROM files WHERE day IS NOT NULL),
+expected AS (
+  SELECT DISTINCT CAST(date_trunc('week', day) AS DATE) AS period,
+         'settlements/{owner}/settle_' || strftime(day, '%Y-%m-%d') || '.csv' AS path
+  FROM dated),
+owners AS (SELECT DISTINCT owner FROM dated),
+grid AS (
+  SELECT o.owner, e.period, replace(lower(trim(e.path)), '{owner}', lower(o.owner)) AS path
+  FROM owners o, expected e),
+delivered AS (
+  SELECT DISTINCT owner, CAST(date_trunc('week', day) AS DATE) AS period,
+         lower(trim(settlement_file)) AS path
+  FROM dated),
+per AS (
+  SELECT g.owner, g.period, bool_and(d.path IS NOT NULL) AS all_core,
+         bool_or(d.path IS NOT NULL) AS any_core
+  FROM grid g LEFT JOIN delivered d
+    ON g.owner = d.owner AND g.period = d.period AND g.path = d.path
+  GROUP BY g.owner, g.period),
+status AS (
+  SELECT owner, period, CASE WHEN NOT any_core THEN 'missing' WHEN NOT all_core THEN 'partial'
+                             ELSE 'complete' END AS status
+  FROM per),
+owners_ranked AS (
+  SELECT owner, COUNT(*) FILTER (WHERE status IN ('complete', 'master')) AS completed_periods,
+         CAST(row_number() OVER (
+           ORDER BY MIN(CASE status WHEN 'missing' THEN 0 WHEN 'partial' THEN 1
+                                    WHEN 'complete' THEN 2 ELSE 3 END),
+                    COUNT(*) FILTER (WHERE status IN ('complete', 'master')) DESC, owner)
+              AS INTEGER) AS owner_rank
+  FROM status GROUP BY owner)
+SELECT s.owner, s.period, s.status, r.completed_periods, r.owner_rank
+FROM status s JOIN owners_ranked r ON s.owner = r.owner"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "silver_build": SILVER_BUILD_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
@@ -917,4 +957,5 @@ ORACLE_SQL: dict[str, str] = {
     "metric_query": METRIC_QUERY_SQL,
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
     "value_set_drift": VALUE_SET_DRIFT_SQL,
+    "delivery_status": DELIVERY_STATUS_SQL,
 }
