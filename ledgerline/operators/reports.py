@@ -445,7 +445,8 @@ def merchant_kpi_mart(staged: DataFrame, merchants: DataFrame) -> DataFrame:
                 .agg(F.sum(F.when(is_completed, F.col("amount"))).alias("_revenue"),
                      F.count(F.lit(1)).alias("_total"),
                      F.count_if(F.col("status") == "failed").alias("_failed"),
-                     F.avg(F.when(is_completed, F.col("amount"))).cast("double").alias("_avg"),
+                     (F.sum(F.when(is_completed, F.col("amount"))).cast("double")
+                      / F.count(F.when(is_completed, F.col("amount")))).alias("_avg"),
                      F.count_distinct("customer_id").alias("_customers"),
                      F.min("transaction_date").alias("first_txn_date"),
                      F.max("transaction_date").alias("last_txn_date"))
