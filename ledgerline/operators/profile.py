@@ -210,7 +210,8 @@ def chi_square_from_counts(counts: DataFrame) -> DataFrame:
     row_total = F.col("a") + F.col("b")
     ea = row_total * F.col("n") / total
     eb = row_total * F.col("m") / total
-    term = F.pow(F.col("a") - ea, 2) / ea + F.pow(F.col("b") - eb, 2) / eb
+    # A side with no rows has zero expected counts; its statistic stays null.
+    term = F.try_divide(F.pow(F.col("a") - ea, 2), ea) + F.try_divide(F.pow(F.col("b") - eb, 2), eb)
     return joined.groupBy("column_name", "n", "m", "k").agg(F.sum(term).alias("statistic"))
 
 

@@ -199,3 +199,11 @@ def test_ingest_bronze_and_surrogate_key(spark, scratch_dir):
                for r in bronze)
     keyed = add_surrogate_key(raw, ["transaction_id", "amount"]).collect()
     assert keyed[0]["surrogate_key"] == hashlib.md5(b"T1-1.00").hexdigest()
+
+
+def test_drift_with_an_empty_period(spark):
+    cur = spark.createDataFrame([("A", 1.0), ("B", 2.0)], "c string, v double")
+    ref = cur.limit(0)
+    rows = {r["column_name"]: r for r in profile.distribution_drift(ref, cur, ["v"], ["c"]).collect()}
+    assert rows["v"]["statistic"] is None and not rows["v"]["drifted"]
+    assert rows["c"]["statistic"] is None and not rows["c"]["drifted"]
