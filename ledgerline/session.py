@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,14 +38,18 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that persist intermediate tables or cut lineage write below it, so
-    the files survive the loss of any executor.
+    the files survive the loss of any executor. A session with a local master
+    has all its tasks on this machine, so there an unset folder is replaced by
+    a temporary one; on a cluster an unset folder is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir())
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write "
+                               "intermediate tables need a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-shared-"))
         base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write "
-                           "intermediate tables need a shared folder")
     return base.rstrip("/")
 
 
@@ -52,21 +58,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def has_shared_dir(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None)
-                or spark.sparkContext.getCheckpointDir())
-
-
 def materialized(df: DataFrame, name: str = "staged") -> DataFrame:
     """``df`` computed once, written as Parquet below the shared folder and read back.
 
     This cuts the lineage of a result that a job reads several times, so it
-    is neither recomputed nor lost with an executor. Without a shared folder
-    the DataFrame is returned unchanged.
+    is neither recomputed nor lost with an executor, and gives the planner its
+    true size. The copy is removed when the application ends, since the
+    returned DataFrame may be read until then.
     """
     spark = df.sparkSession
-    if not has_shared_dir(spark):
-        return df
     path = new_work_dir(spark, name)
     df.write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
