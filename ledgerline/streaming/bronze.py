@@ -19,22 +19,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schemas import BRONZE_BUSINESS_COLUMNS
-from ..sources.landing import SPARE_COLUMNS, csv_options, line_values, match_headers, positional_schema
+from ..sources.landing import find_headers, match_headers, text_lines
 
 DELIVERY_PATH = r"^.*/delivery=[^/]+/(.*)$"
 STREAM_BRONZE_COLUMNS = BRONZE_BUSINESS_COLUMNS + [
     "source_file", "ingestion_timestamp", "load_date", "batch_id"]
 
 
-def bronze_writer(bronze_path: str, max_files_per_batch: int):
-    """The ``foreachBatch`` function writing one micro-batch into Bronze."""
+def bronze_writer(bronze_path: str):
+    """The ``foreachBatch`` function writing one micro-batch into Bronze.
+
+    ``ingestion_timestamp`` comes from the stream, where Spark fixes it for each
+    micro-batch, so a batch replayed on a later day replaces the same partition.
+    A file outside a delivery folder has its whole path as ``source_file``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = match_headers(batch, BRONZE_BUSINESS_COLUMNS, max_files_per_batch)
-        now = F.current_timestamp()
+        first = batch.select("ingestion_timestamp").first()
+        if first is None:
+            return
+        now = F.lit(first["ingestion_timestamp"])
+        # A batch has a bounded number of files, hence of headers.
+        headers = F.broadcast(find_headers(batch, BRONZE_BUSINESS_COLUMNS))
+        rows = match_headers(batch, headers, BRONZE_BUSINESS_COLUMNS)
+        landed = F.regexp_extract("_file_path", DELIVERY_PATH, 1)
         out = rows.select(
             *BRONZE_BUSINESS_COLUMNS,
-            F.regexp_extract("_file_path", DELIVERY_PATH, 1).alias("source_file"),
+            F.when(landed != "", landed).otherwise(F.col("_file_path")).alias("source_file"),
             now.alias("ingestion_timestamp"),
             F.to_date(now).alias("load_date"),
             F.lit(batch_id).cast("long").alias("batch_id"))
@@ -52,13 +63,11 @@ def start_bronze_stream(spark: SparkSession, watched: str, bronze_path: str,
     With ``available_now`` the stream processes what has arrived and stops;
     otherwise it keeps watching. Either way it resumes from ``checkpoint``.
     """
-    width = len(BRONZE_BUSINESS_COLUMNS) + SPARE_COLUMNS
-    lines = (csv_options(spark.readStream.schema(positional_schema(width)))
-             .option("maxFilesPerTrigger", max_files_per_batch)
-             .option("recursiveFileLookup", True)
-             .csv(watched))
-    writer = (line_values(lines, width).writeStream
-              .foreachBatch(bronze_writer(bronze_path, max_files_per_batch))
+    reader = (spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+              .option("recursiveFileLookup", True))
+    lines = text_lines(reader, watched).withColumn("ingestion_timestamp", F.current_timestamp())
+    writer = (lines.writeStream
+              .foreachBatch(bronze_writer(bronze_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
