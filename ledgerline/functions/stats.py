@@ -6,48 +6,21 @@ import math
 
 
 def chi2_upper_tail(statistic: float | None, dof: int | None) -> float | None:
-    """P(X >= statistic) for a chi-square variable with ``dof`` degrees of freedom.
+    """P(X >= statistic) for a chi-square variable with a whole number of degrees of freedom.
 
-    This is the regularized upper incomplete gamma function Q(dof/2, x/2),
-    evaluated with its series below ``a + 1`` and its continued fraction
-    above (the standard Numerical Recipes split).
+    With y = statistic / 2, this is the sum of exp(-y) y**k / gamma(k + 1) over
+    k = 0, 1, ... below dof / 2 for an even number, and over k = 1/2, 3/2, ...
+    plus erfc(sqrt(y)) for an odd one.
     """
     if statistic is None or dof is None or dof <= 0 or math.isnan(statistic):
         return None
     if statistic <= 0:
         return 1.0
-    a = dof / 2.0
-    x = statistic / 2.0
-    log_prefix = -x + a * math.log(x) - math.lgamma(a)
-    if x < a + 1:
-        term = 1.0 / a
-        total = term
-        ap = a
-        for _ in range(10_000):
-            ap += 1
-            term *= x / ap
-            total += term
-            if abs(term) < abs(total) * 1e-15:
-                break
-        return max(0.0, 1.0 - total * math.exp(log_prefix))
-    tiny = 1e-300
-    b = x + 1 - a
-    c = 1 / tiny
-    d = 1 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1 / d
-        step = d * c
-        h *= step
-        if abs(step - 1) < 1e-15:
-            break
-    return min(1.0, math.exp(log_prefix) * h)
+    y = statistic / 2
+    first = dof % 2 / 2
+    terms = (math.exp(k * math.log(y) - y - math.lgamma(k + 1))
+             for k in (first + step for step in range(dof // 2)))
+    return min(1.0, math.fsum(terms) + (math.erfc(math.sqrt(y)) if dof % 2 else 0.0))
 
 
 def ks_critical(n: int, m: int, coefficient: float = 1.358) -> float | None:

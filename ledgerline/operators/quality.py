@@ -59,11 +59,16 @@ def not_null(column: str, name: str | None = None) -> Check:
                  lambda: F.count_if(_col(column).isNull()), lambda o: o == 0)
 
 
-def unique(column: str, name: str | None = None) -> Check:
-    """Surplus rows among non-null keys; nulls are left to :func:`not_null`."""
-    return Check(name or f"{column}_unique", column,
-                 lambda: F.count(_col(column)) - F.count_distinct(_col(column)),
-                 lambda o: o == 0)
+def unique(column: str | Sequence[str], name: str | None = None) -> Check:
+    """Surplus rows among keys of one or several columns; a key with a null in it is left out."""
+    columns = [column] if isinstance(column, str) else list(column)
+
+    def surplus() -> Column:
+        keys = [_col(c) for c in columns]
+        filled = F.when(~F.exists(F.array(*[key.isNull() for key in keys]), lambda x: x), 1)
+        return F.count(filled) - F.count_distinct(*keys)
+
+    return Check(name or f"{'_'.join(columns)}_unique", ",".join(columns), surplus, lambda o: o == 0)
 
 
 def non_negative(column: str, name: str | None = None) -> Check:
