@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +94,23 @@ def evolve_schema(df: DataFrame, expected: T.StructType,
     return out, changes
 
 
+def append_evolved(batch: DataFrame, expected: T.StructType, path: str,
+                   partition_cols: Sequence[str] = (),
+                   overrides: Mapping[str, str] | None = None) -> list[SchemaChange]:
+    """Conform ``batch`` and append it to the table at ``path``; a HALT writes nothing."""
+    conformed, changes = evolve_schema(batch, expected, overrides)
+    writer = conformed.write.mode("append")
+    if partition_cols:
+        writer = writer.partitionBy(*partition_cols)
+    writer.parquet(path)
+    return changes
+
+
+def read_evolved(spark: SparkSession, path: str) -> DataFrame:
+    """The whole table under the merged schema of all its batches; absent columns are null."""
+    return spark.read.option("mergeSchema", True).parquet(path)
+
+
 MIGRATION_OPS = ("add", "rename", "drop")
 
 
