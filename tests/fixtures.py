@@ -1,7 +1,7 @@
 """Small hand-built inputs with known answers.
 
-All rows are made up for the tests: a 21-line transaction landing (14 clean
-lines and 7 lines that each break one rule) and eight merchants.
+The 21 transactions and their merchants are the sample rows listed in section 2
+of FIXTURES.md: 14 clean lines and 7 lines that each break one rule.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Made-up transactions: line, id, amount, status, merchant, customer, date, method.
+# The sample transactions: line, id, amount, status, merchant, customer, date, method.
 LINES = [
     (1, "TXN001", "450.00", "COMPLETED", "M001", "C001", "2024-01-15", "UPI"),
     (2, "TXN002", "1200.50", "COMPLETED", "M002", "C002", "2024-01-15", "CREDIT_CARD"),

@@ -15,7 +15,7 @@ import fixtures
 
 
 def _arrivals(spark):
-    """The made-up fixture lines arriving as three files, a later file
+    """The sample lines arriving as three files, a later file
     repeating ids with other values."""
     base = fixtures.feed(spark)
     later = (base.where("row_in_file in (1, 2, 3, 16)")
