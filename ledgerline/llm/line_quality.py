@@ -18,6 +18,7 @@ from .words import split_words
 # What each byte of a text counts as: one class per string, all other bytes none.
 BYTE_CLASSES = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789",
                 " \t\r", ".,;:'\"?-()", "!", "|/\\<>[]{}=_~^", "#$%&*@+"]
+BATCH = 250  # texts whose features are worked out together
 LONGEST_TRAINED = 64  # lines of a training sequence; longer documents give several
 
 
@@ -116,8 +117,13 @@ class LineModel:
 
 def fit_line_model(texts: list[str | None], labels: list[int], steps: int = 200) -> LineModel:
     """Fit by maximum likelihood, each line taking its document's label."""
-    lines, starts = split_lines(pa.array(texts, pa.string()))
-    features, _ = line_features(lines, starts)
+    features, lengths = [], []
+    for at in range(0, len(texts), BATCH):
+        lines, starts = split_lines(pa.array(texts[at:at + BATCH], pa.string()))
+        features.append(line_features(lines, starts)[0])
+        lengths.append(np.diff(starts))
+    features = np.concatenate(features)
+    starts = np.concatenate(([0], np.cumsum(np.concatenate(lengths))))
     truth = np.repeat(np.array(labels, float), np.diff(starts))
     cuts = np.concatenate([np.arange(a, b, LONGEST_TRAINED)
                            for a, b in zip(starts[:-1], starts[1:])] + [starts[-1:]])
@@ -147,7 +153,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def quality_score(docs: DataFrame, labels: DataFrame, sample_rows: int = 4096) -> Column:
+def quality_score(docs: DataFrame, labels: DataFrame, sample_rows: int = 2048) -> Column:
     """A column for the quality of ``text``, learned from labelled rows of ``docs``.
 
     The training sample has at most ``sample_rows`` documents: of those with a
@@ -170,15 +176,14 @@ def quality_score(docs: DataFrame, labels: DataFrame, sample_rows: int = 4096) -
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        size = 500  # documents at a time
-        return pa.array(np.concatenate([model.scores(texts[at:at + size])
-                                        for at in range(0, len(texts), size)] or [np.empty(0)]))
+        return pa.array(np.concatenate([model.scores(texts[at:at + BATCH])
+                                        for at in range(0, len(texts), BATCH)] or [np.empty(0)]))
 
     return score("text")
 
 
 def scored_documents(docs: DataFrame, labels: DataFrame, least_score: float = 0.3,
-                     sample_rows: int = 4096) -> DataFrame:
+                     sample_rows: int = 2048) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row of ``docs``.
 
     ``predicted`` is 1 from ``least_score`` on. Repeated rows are scored alike,
@@ -191,7 +196,7 @@ def scored_documents(docs: DataFrame, labels: DataFrame, least_score: float = 0.
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least_score: float = 0.3,
-                   sample_rows: int = 4096) -> DataFrame:
+                   sample_rows: int = 2048) -> DataFrame:
     """The rows of ``docs``, all columns kept, whose quality reaches ``least_score``."""
     score = quality_score(docs, labels, sample_rows)
     return (docs.withColumn("line_quality_score", score)
