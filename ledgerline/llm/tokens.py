@@ -12,15 +12,25 @@ import pyarrow as pa
 from .words import split_words, text_slices
 
 # Words whose ids a Python worker remembers; beyond it, the memory starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
+
+
+def without_mark(word: str) -> str:
+    """The word without a full stop or comma after a Latin letter, which is a token of its own.
+
+    The capital I with a dot is left out, as its lower case ends in a combining mark.
+    """
+    if word[-1] in ".," and word[-2:-1].isalpha() and word[-2] < "\u0180" and word[-2] != "\u0130":
+        return word[:-1]
+    return word
 
 
 class WordTokenizer:
     """Tokenizes texts word by word, each distinct word once.
 
-    It gives the ids that the tokenizer gives for the whole text if, like
-    tokenizers that drop white space, it never joins characters across white
-    space into one token.
+    It gives the ids that the tokenizer gives for the whole text if that one
+    drops white space and never joins characters across white space, or letters
+    and punctuation, into one token.
     """
 
     def __init__(self, path: str) -> None:
@@ -48,8 +58,10 @@ class WordTokenizer:
             return [np.empty(0, "<u4")] * len(texts)
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        self._learn(distinct)
-        encoded = [self.known[word] for word in distinct]
+        stems = [without_mark(word) for word in distinct]
+        self._learn([".", ",", *dict.fromkeys(stems)])
+        encoded = [self.known[stem] if len(stem) == len(word)
+                   else self.known[stem] + self.known[word[-1]] for word, stem in zip(distinct, stems)]
         ids = np.frombuffer(b"".join(encoded), "<u4")
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
         codes = coded.indices.to_numpy()
