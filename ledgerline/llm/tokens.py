@@ -30,7 +30,8 @@ class WordTokenizer:
 
     It gives the ids that the tokenizer gives for the whole text if that one
     drops white space and never joins characters across white space, or letters
-    and punctuation, into one token.
+    and punctuation, into one token, and if only a zero character gives the
+    token of a lone zero character.
     """
 
     def __init__(self, path: str) -> None:
@@ -38,18 +39,38 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        (self.border,) = self._ids(["\0"])
+        self._forget()
+
+    def _ids(self, texts: list[str]) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.concatenate([np.array(one.ids, "<u4") for one in found])
+
+    def _forget(self) -> None:
+        """Know nothing but the empty word: word k has the ids from ends[k - 1] to ends[k]."""
+        self.known: dict[str, int] = {"": 0}
+        self.ids = np.empty(0, "<u4")
+        self.ends = np.zeros(1, np.int64)
+        self._learn([".", ","])
 
     def _learn(self, words: list[str]) -> None:
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = words
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(
-                    part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
+        """Tokenize new words many at a time, with a zero character after each to find its end."""
+        clean = [word for word in words if "\0" not in word]
+        ids, ends = [self.ids], [self.ends]
+        for start in range(0, len(clean), 100_000):
+            part = clean[start:start + 100_000]
+            found = self._ids([" \0 ".join([*part[k:k + 100], ""])
+                               for k in range(0, len(part), 100)])
+            borders = np.flatnonzero(found == self.border)
+            ends.append(ends[-1][-1] + borders - np.arange(len(borders)))
+            ids.append(np.delete(found, borders))
+        for word in words if len(clean) < len(words) else []:
+            if "\0" in word:
+                clean.append(word)
+                ids.append(self._ids([word]))
+                ends.append(ends[-1][-1:] + len(ids[-1]))
+        self.known.update(zip(clean, range(len(self.known), len(self.known) + len(clean))))
+        self.ids, self.ends = np.concatenate(ids), np.concatenate(ends)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for a null text."""
@@ -57,19 +78,23 @@ class WordTokenizer:
         if not len(words):
             return [np.empty(0, "<u4")] * len(texts)
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         stems = [without_mark(word) for word in distinct]
-        self._learn([".", ",", *dict.fromkeys(stems)])
-        encoded = [self.known[stem] if len(stem) == len(word)
-                   else self.known[stem] + self.known[word[-1]] for word, stem in zip(distinct, stems)]
-        ids = np.frombuffer(b"".join(encoded), "<u4")
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        codes = coded.indices.to_numpy()
-        counts = sizes[codes]
+        new = [word for word in dict.fromkeys(stems) if word not in self.known]
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self._forget()
+            new = [word for word in dict.fromkeys(stems) if word not in self.known]
+        self._learn(new)
+        marks = [word[len(stem):] for word, stem in zip(distinct, stems)]
+        parts = np.array([list(map(self.known.__getitem__, stems)),
+                          list(map(self.known.__getitem__, marks))]).T
+        places = parts[coded.indices.to_numpy()].ravel()
+        sizes = np.diff(self.ends, prepend=0)
+        counts = sizes[places]
         ends = np.cumsum(counts)
-        first = np.cumsum(sizes) - sizes
-        flat = ids[np.repeat(first[codes] - ends + counts, counts) + np.arange(ends[-1])]
-        bounds = np.concatenate(([0], ends))[starts]
+        first = self.ends - sizes
+        flat = self.ids[np.repeat(first[places] - ends + counts, counts) + np.arange(ends[-1])]
+        bounds = np.concatenate(([0], ends))[2 * starts]
         return [flat[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
