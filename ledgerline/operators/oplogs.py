@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +48,31 @@ def match_known_fixes(errors: DataFrame, fixes: DataFrame) -> DataFrame:
             .select("error_id", "fingerprint", "fix_id", "fixed_code", "fix_rationale"))
 
 
+def run_incidents(runs: DataFrame, errors: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Failed and halted runs with their latest error, its known fix and the recovery.
+
+    A run has recovered with the next successful run of its job, if there is one.
+    """
+    latest = F.struct("occurred_at", "error_id")
+    per_run = errors.where(F.col("run_id").isNotNull()).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("error_count"), F.max(latest)["error_id"].alias("error_id"),
+        F.max_by("error_text", latest).alias("error_text"))
+    with_fix = per_run.select("run_id", "error_count", "error_id").join(
+        match_known_fixes(per_run, fixes).select("error_id", "fingerprint", "fix_id"), "error_id")
+    started = F.unix_micros("started_at")
+    # From the newest run back, so that the frame only ever grows.
+    later = (Window.partitionBy("job_name").orderBy(-started)
+             .rangeBetween(Window.unboundedPreceding, -1))
+    success = F.when(F.col("status") == "SUCCESS", F.struct(started.alias("at"), "run_id"))
+    incidents = (runs.withColumn("next", F.min(success).over(later))
+                 .where(F.col("status").isin("FAILED", "HALTED")))
+    return incidents.join(with_fix, "run_id", "left").select(
+        "run_id", "job_name", "run_date", "status", "error_message",
+        F.coalesce("error_count", F.lit(0)).alias("error_count"), "fingerprint", "fix_id",
+        F.col("next.run_id").alias("recovered_run_id"),
+        ((F.col("next.at") - started) / 3.6e9).alias("recovery_hours"))
+
+
 def query_audit_summary(log: DataFrame) -> DataFrame:
     """Entries per outcome and rows returned by generated queries."""
     return log.groupBy("status").agg(
@@ -66,6 +94,57 @@ def parse_responses(log: DataFrame, col: str = "sql") -> DataFrame:
                       F.regexp_replace(extracted, SURROUNDING_SPACE, "").alias("extracted_sql"))
 
 
+ISSUE_FIELDS = ("severity", "category", "title", "line", "problem", "fix")
+
+
+def _issues_of_reply(raw: str | None) -> list[dict] | None:
+    """The issues in a model's JSON reply; None if it is not one whole object in standard JSON."""
+    text = (raw or "").strip()
+    if text.startswith("```"):
+        text = text.partition("\n")[2]
+        text = text.rpartition("```")[0] if "```" in text else text
+
+    def refuse(name: str) -> None:
+        raise ValueError(f"{name} is not standard JSON")
+
+    def as_text(value: object) -> str | None:
+        if value is None:
+            return None
+        found = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+        # Half a surrogate pair can be written in JSON but not stored as text.
+        return found.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+    try:
+        reply = json.loads(text, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    if not isinstance(reply, dict):
+        return None
+    issues = [] if reply.get("issues") is None else reply["issues"]
+    if not isinstance(issues, list) or not all(isinstance(issue, dict) for issue in issues):
+        return None
+    return [{field: as_text(issue.get(field)) for field in ISSUE_FIELDS} for issue in issues]
+
+
+def review_issues(replies: DataFrame) -> DataFrame:
+    """One row per issue in the JSON replies of SQL reviews, numbered from 1.
+
+    White space and a code fence around the object are ignored. A reply
+    without issues gives one row with nulls, and so does one that can't be
+    read, with ``parsed`` false.
+    """
+    fields = ", ".join(f"{field}: string" for field in ISSUE_FIELDS)
+
+    @F.pandas_udf(f"array<struct<{fields}>>")
+    def issues_of(raw: pd.Series) -> pd.Series:
+        return raw.map(_issues_of_reply)
+
+    read = replies.select("reply_id", "target", issues_of("raw").alias("issues"))
+    return read.select("reply_id", "target", F.col("issues").isNotNull().alias("parsed"),
+                       F.posexplode_outer("issues").alias("place", "issue")).select(
+        "reply_id", "target", "parsed", (F.col("place") + 1).alias("issue_no"), "issue.*")
+
+
 def finding_counts(reviews: DataFrame) -> DataFrame:
     """Findings per file and severity, per file, and in total, via one rollup.
 

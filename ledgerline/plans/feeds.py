@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import feeds
+from ..operators import feeds, settlement_files
 from ..schemas import COMPLETED
 from . import defaults, inputs
 
@@ -86,3 +86,9 @@ def gateway_settlement_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     maximum hours from a completed transaction's load to its settlement."""
     return feeds.settlement_lag(_ledger(spark, base_dir),
                                 inputs.table(spark, base_dir, "settlements"))
+
+
+def settlement_file_gate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Faults per gateway settlement file, and which files to hold back from reconciliation."""
+    return settlement_files.file_gate(settlement_files.with_faults(
+        inputs.table(spark, base_dir, "settlements"), inputs.transactions_feed(spark, base_dir)))

@@ -21,6 +21,18 @@ def match_known_fixes(spark: SparkSession, base_dir: str) -> DataFrame:
                                     inputs.table(spark, base_dir, "fix_history"))
 
 
+def run_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Failed and halted job runs: their latest error, a known fix and the time to recover."""
+    return oplogs.run_incidents(inputs.table(spark, base_dir, "job_runs"),
+                                inputs.table(spark, base_dir, "error_events"),
+                                inputs.table(spark, base_dir, "fix_history"))
+
+
+def ingest_review_replies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The issues in the raw JSON replies of SQL reviews, one row each."""
+    return oplogs.review_issues(inputs.table(spark, base_dir, "review_replies"))
+
+
 def query_audit_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit-log entries and rows returned per outcome."""
     return oplogs.query_audit_summary(inputs.table(spark, base_dir, "query_audit"))

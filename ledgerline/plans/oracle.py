@@ -885,6 +885,90 @@ SELECT s.owner, s.period, s.status, r.completed_periods, r.owner_rank
 FROM status s JOIN owners_ranked r ON s.owner = r.owner"""
 
 
+RUN_INCIDENTS_SQL = "WITH " + FINGERPRINT_CTE + """
+, latest AS (
+  SELECT e.run_id, COUNT(*) AS error_count, arg_max(fp.fingerprint, (e.occurred_at, e.error_id)) AS fingerprint
+  FROM error_events e JOIN fp USING (error_id) WHERE e.run_id IS NOT NULL GROUP BY e.run_id),
+best AS (
+  SELECT error_fingerprint AS fingerprint, arg_max(id, (created_at, id)) AS fix_id
+  FROM fix_history WHERE success = 1 GROUP BY ALL)
+SELECT r.run_id, r.job_name, r.run_date, r.status, r.error_message,
+       COALESCE(l.error_count, 0) AS error_count, l.fingerprint, b.fix_id,
+       (SELECT s.run_id FROM job_runs s WHERE s.status = 'SUCCESS' AND s.job_name = r.job_name
+          AND s.started_at > r.started_at ORDER BY s.started_at, s.run_id LIMIT 1) AS recovered_run_id,
+       (SELECT MIN(epoch_us(s.started_at)) - epoch_us(r.started_at) FROM job_runs s
+        WHERE s.status = 'SUCCESS' AND s.job_name = r.job_name
+          AND s.started_at > r.started_at) / 3.6e9 AS recovery_hours
+FROM job_runs r LEFT JOIN latest l USING (run_id) LEFT JOIN best b USING (fingerprint)
+WHERE r.status IN ('FAILED', 'HALTED')"""
+
+WEEKLY_BRIEFING_SQL = over_silver(f"""
+, rows AS (SELECT *, CAST(date_trunc('week', transaction_date) AS DATE) AS week_start
+           FROM silver WHERE transaction_date <= DATE '2024-03-31'),
+weeks AS (SELECT week_start, {REV} AS revenue, COUNT(*) AS n, {FAILED_N} AS failed
+          FROM rows GROUP BY week_start),
+leaders AS (
+  SELECT week_start, merchant_id FROM (
+    SELECT week_start, merchant_id, SUM(amount) AS spent FROM rows
+    WHERE status = 'COMPLETED' AND merchant_id IS NOT NULL GROUP BY ALL)
+  WHERE spent > 0
+  QUALIFY row_number() OVER (PARTITION BY week_start ORDER BY spent DESC, merchant_id) = 1)
+SELECT w.week_start, w.revenue AS total_revenue, w.n AS txn_count,
+       {rate("w.failed", "w.n")} AS failure_rate_pct,
+       100 * CAST(w.revenue - b.revenue AS DOUBLE) / NULLIF(CAST(b.revenue AS DOUBLE), 0)
+         AS revenue_change_pct,
+       l.merchant_id AS top_merchant_id,
+       CASE w.n WHEN 1 THEN 'UNRELIABLE' WHEN 2 THEN 'WEAK' ELSE 'ACCEPTABLE' END AS reliability
+FROM weeks w LEFT JOIN weeks b ON b.week_start = w.week_start - 7
+LEFT JOIN leaders l ON l.week_start = w.week_start""")
+
+CATEGORY_DASHBOARD_SQL = over_silver(f"""
+, rows AS (SELECT *, CAST(date_trunc('month', transaction_date) AS DATE) AS month
+           FROM silver WHERE category = 'Travel')
+SELECT CASE GROUPING(month, payment_method) WHEN 0 THEN 'method' WHEN 1 THEN 'month'
+       ELSE 'total' END AS level, month, payment_method, {REV} AS total_revenue,
+       {rate(FAILED_N, "COUNT(*)")} AS failure_rate_pct,
+       COUNT(*) FILTER (WHERE status = 'COMPLETED') AS completed_transaction_count
+FROM rows GROUP BY ROLLUP (month, payment_method)""")
+
+SETTLEMENT_FILE_GATE_SQL = """
+WITH marked AS (
+  SELECT settlement_file, COUNT(*) OVER (PARTITION BY transaction_id, gateway) > 1 AS repeated,
+         amount IS NULL AS no_amount,
+         NOT EXISTS (SELECT 1 FROM txn_feed t WHERE t.transaction_id = s.transaction_id) AS unknown
+  FROM settlements s)
+SELECT settlement_file, COUNT(*) AS row_count, COUNT(*) FILTER (WHERE repeated) AS repeated_keys,
+       COUNT(*) FILTER (WHERE no_amount) AS null_amounts,
+       COUNT(*) FILTER (WHERE unknown) AS unknown_ids,
+       COUNT(*) FILTER (WHERE repeated OR no_amount OR unknown) AS rejected_rows,
+       CASE WHEN COUNT(*) FILTER (WHERE repeated OR no_amount OR unknown) > 0.05 * COUNT(*)
+            THEN 'HALT' ELSE 'PASS' END AS verdict
+FROM marked GROUP BY settlement_file"""
+
+# Silver's choice of versions is repeated from scratch after every load.
+REVENUE_RESTATEMENTS_SQL = over_silver("""
+, loads AS (SELECT DISTINCT load_date AS loaded FROM txn_feed),
+versions AS (
+  SELECT transaction_id, load_date, status, amount_value, date_value, row_number() OVER (
+    ORDER BY ingestion_timestamp DESC, amount_value ASC NULLS FIRST, status ASC NULLS FIRST,
+             merchant_id ASC NULLS FIRST, customer_id ASC NULLS FIRST,
+             date_value ASC NULLS FIRST, payment_method ASC NULLS FIRST,
+             source_file, row_in_file, pipeline_run_id) AS place FROM valid),
+reported AS (
+  SELECT loaded, date_value, SUM(amount_value) AS revenue FROM (
+    SELECT loaded, transaction_id, arg_min(status, place) AS status,
+           arg_min(amount_value, place) AS amount_value, arg_min(date_value, place) AS date_value
+    FROM loads JOIN versions ON load_date <= loaded GROUP BY ALL)
+  WHERE status = 'COMPLETED' GROUP BY ALL),
+series AS (
+  SELECT d.date_value, l.loaded, COALESCE(r.revenue, 0) AS revenue_after,
+         lag(COALESCE(r.revenue, 0), 1, 0) OVER (PARTITION BY d.date_value ORDER BY l.loaded) AS revenue_before
+  FROM (SELECT DISTINCT date_value FROM reported) d CROSS JOIN loads l
+  LEFT JOIN reported r ON r.date_value = d.date_value AND r.loaded = l.loaded)
+SELECT date_value AS transaction_date, loaded AS load_date, revenue_before, revenue_after,
+       revenue_after - revenue_before AS change
+FROM series WHERE revenue_after <> revenue_before""")
+
 ORACLE_SQL: dict[str, str] = {
     "silver_build": SILVER_BUILD_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
@@ -958,4 +1042,9 @@ ORACLE_SQL: dict[str, str] = {
     "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
     "value_set_drift": VALUE_SET_DRIFT_SQL,
     "delivery_status": DELIVERY_STATUS_SQL,
+    "run_incidents": RUN_INCIDENTS_SQL,
+    "weekly_briefing": WEEKLY_BRIEFING_SQL,
+    "category_dashboard": CATEGORY_DASHBOARD_SQL,
+    "settlement_file_gate": SETTLEMENT_FILE_GATE_SQL,
+    "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
 }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.hashing import surrogate_key
-from ..operators import gold, history, reports, semantic, text
+from ..operators import gold, history, reports, revenue, semantic, text
 from ..schemas import MERCHANT_COLUMNS
 from . import defaults, inputs
 
@@ -258,3 +258,19 @@ def customer_cohort_retention(spark: SparkSession, base_dir: str,
                               as_of: dt.date = defaults.AS_OF) -> DataFrame:
     """Monthly customer cohorts and the share of each still transacting later."""
     return reports.cohort_retention(inputs.silver(spark, base_dir), as_of)
+
+
+def weekly_briefing(spark: SparkSession, base_dir: str,
+                    as_of: dt.date = defaults.AS_OF) -> DataFrame:
+    """Revenue per week, its change on the week before, failure rate and leading merchant."""
+    return revenue.weekly_briefing(inputs.silver(spark, base_dir), as_of)
+
+
+def category_dashboard(spark: SparkSession, base_dir: str, category: str = "Travel") -> DataFrame:
+    """Revenue, completed transactions and failure rate of one category, by month and method."""
+    return revenue.category_dashboard(inputs.silver(spark, base_dir), category)
+
+
+def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each load changed the completed revenue reported for earlier business dates."""
+    return revenue.revenue_restatements(inputs.transactions_feed(spark, base_dir))
