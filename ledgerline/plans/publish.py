@@ -1,9 +1,9 @@
 """Scheduled jobs that persist Silver, Gold and the daily feeds.
 
 The report functions elsewhere in :mod:`ledgerline.plans` return DataFrames;
-these jobs write them. Every write is safe to rerun: date-partitioned tables
-are replaced partition by partition, whole tables are fully refreshed,
-append-only tables (merchant flags, morning reports) are keyed by their run.
+these jobs write them. Every write is safe to rerun: tables computed from all
+transactions are fully refreshed, so a date that lost its rows leaves none
+behind, and merchant flags and morning reports replace those of the same run.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import feeds as feed_ops
-from ..operators import gold, quality, reports as report_ops
+from ..operators import gold, quality, reports as report_ops, settlement_files
 from ..operators.silver import StageCounts, quality_gate, quarantine
 from ..schemas import COMPLETED
 from ..session import materialized
-from ..sources.sinks import append_rows, materialize, overwrite_partitions
+from ..sources.sinks import materialize, overwrite_partitions
 from . import defaults, feeds, inputs
 from . import quality as quality_jobs
 
@@ -56,17 +56,19 @@ def publish_silver(spark: SparkSession, base_dir: str, root: str,
 def publish_gold(spark: SparkSession, root: str) -> None:
     """The three Gold tables from the written Silver table."""
     silver = spark.read.parquet(_path(root, "silver"))
-    overwrite_partitions(gold.merchant_performance_daily(silver),
-                         _path(root, "gold/merchant_daily"), ["report_date"])
-    overwrite_partitions(gold.daily_summary(silver), _path(root, "gold/daily_summary"),
-                         ["report_date"])
+    materialize(gold.merchant_performance_daily(silver), _path(root, "gold/merchant_daily"),
+                ["report_date"])
+    materialize(gold.daily_summary(silver), _path(root, "gold/daily_summary"), ["report_date"])
     materialize(gold.customer_ltv(silver), _path(root, "gold/customer_ltv"))
 
 
-def publish_feeds(spark: SparkSession, base_dir: str, root: str,
-                  as_of: dt.date = defaults.AS_OF, now: dt.datetime = defaults.NOW,
-                  salt: str = defaults.PARTNER_SALT) -> None:
-    """The daily business feeds, each as its own table below ``root/feeds``."""
+def publish_feeds(spark: SparkSession, base_dir: str, root: str, salt: str,
+                  as_of: dt.date = defaults.AS_OF, now: dt.datetime = defaults.NOW) -> None:
+    """The daily business feeds, each as its own table below ``root/feeds``.
+
+    ``salt`` is the deployment's secret for the customer hashes of the partner
+    feed: whoever knows it can find the customers by trying all ids.
+    """
     silver = spark.read.parquet(_path(root, "silver"))
     out = _path(root, "feeds")
     materialize(feed_ops.churn_risk(silver, as_of), _path(out, "churn_risk"))
@@ -74,14 +76,13 @@ def publish_feeds(spark: SparkSession, base_dir: str, root: str,
     materialize(feed_ops.marketing_attribution(silver, inputs.table(spark, base_dir, "promotions")),
                 _path(out, "marketing_attribution"))
     materialize(feed_ops.customer_segments(silver, as_of), _path(out, "customer_segments"))
-    overwrite_partitions(feed_ops.compliance_flags(silver), _path(out, "compliance_flag"),
-                         ["transaction_date"])
+    materialize(feed_ops.compliance_flags(silver), _path(out, "compliance_flag"),
+                ["transaction_date"])
     materialize(feed_ops.compliance_daily_summary(silver, now),
                 _path(out, "compliance_daily_summary"))
     # One output folder per partner.
-    overwrite_partitions(feed_ops.partner_feed(silver, inputs.table(spark, base_dir,
-                                                                    "merchant_dim"), salt),
-                         _path(out, "partner_feed"), ["partner_id"])
+    materialize(feed_ops.partner_feed(silver, inputs.table(spark, base_dir, "merchant_dim"), salt),
+                _path(out, "partner_feed"), ["partner_id"])
     materialize(feed_ops.fee_analysis(silver), _path(out, "fee_analysis"))
     materialize(feeds.quality_scorecard(spark, base_dir), _path(out, "data_quality_scorecard"))
     ledger = silver.where(F.col("status") == COMPLETED)
@@ -91,19 +92,41 @@ def publish_feeds(spark: SparkSession, base_dir: str, root: str,
     materialize(feed_ops.reconciliation_summary(recon), _path(out, "reconciliation_summary"))
 
 
+def publish_settlement_files(spark: SparkSession, base_dir: str, root: str,
+                             max_pct: float = 5.0) -> DataFrame:
+    """Write the settlements of passed files for reconciliation and quarantine the rest.
+
+    Held-back rows keep their faults. Returns the verdict of every file.
+    """
+    marked = materialized(settlement_files.with_faults(
+        inputs.table(spark, base_dir, "settlements"), inputs.transactions_feed(spark, base_dir)),
+        "settlement-faults")
+    gate = materialized(settlement_files.file_gate(marked, max_pct), "settlement-gate")
+    passed, held = settlement_files.split_by_gate(marked, gate)
+    materialize(passed, _path(root, "settlements"))
+    materialize(held, _path(root, "settlements_quarantine"))
+    return gate
+
+
 def append_merchant_flags(spark: SparkSession, root: str, now: dt.datetime = defaults.NOW) -> None:
-    """Append this run's flagged merchants to the merchant flag table."""
+    """Add this run's flagged merchants to the merchant flag table, once."""
     silver = spark.read.parquet(_path(root, "silver"))
     flags = report_ops.flag_merchants(gold.merchant_performance(silver), now)
-    append_rows(flags, _path(root, "merchant_flags"), {"flag_run": now.isoformat()})
+    overwrite_partitions(flags.withColumn("flag_run", F.lit(f"{now:%Y%m%dT%H%M%S}")),
+                         _path(root, "merchant_flags"), ["flag_run"])
 
 
-def append_morning_report(spark: SparkSession, base_dir: str, root: str,
+def append_morning_report(spark: SparkSession, root: str,
                           now: dt.datetime = defaults.NOW) -> DataFrame:
-    """Write the morning health report as JSON; earlier reports are kept."""
-    report = quality_jobs.morning_health_report(spark, base_dir).withColumn(
+    """Write the morning health report on the written Silver table as JSON, once a run.
+
+    Reports of other runs are kept.
+    """
+    report = quality_jobs.health_report(spark.read.parquet(_path(root, "silver"))).withColumn(
         "generated_at", F.lit(now).cast("timestamp"))
-    report.coalesce(1).write.mode("append").json(_path(root, "morning_reports"))
+    (report.withColumn("report_run", F.lit(f"{now:%Y%m%dT%H%M%S}")).coalesce(1)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("report_run").json(_path(root, "morning_reports")))
     return report
 
 

@@ -142,7 +142,11 @@ def evaluate_alerts(spark: SparkSession, base_dir: str,
 
 def morning_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary row: Silver profile, status mix, Gold health, drift, checks."""
-    silver = materialized(inputs.silver(spark, base_dir), "silver")
+    return health_report(materialized(inputs.silver(spark, base_dir), "silver"))
+
+
+def health_report(silver: DataFrame) -> DataFrame:
+    """The morning report on stored Silver rows, which it reads several times."""
     status = F.col("status")
     stats = silver.agg(F.count(F.lit(1)).alias("silver_rows"),
                        F.count_if(status == "COMPLETED").alias("completed_rows"),
@@ -161,7 +165,7 @@ def morning_health_report(spark: SparkSession, base_dir: str) -> DataFrame:
            "max_failure_rate_pct": health["max_failure_rate_pct"],
            "dataset_drifted": bool(drift["dataset_drifted"]) if drift else False,
            "checks_passed": checks["checks_passed"], "checks_failed": checks["checks_failed"]}
-    return spark.createDataFrame([row], MORNING_REPORT_SCHEMA)
+    return silver.sparkSession.createDataFrame([row], MORNING_REPORT_SCHEMA)
 
 
 MORNING_REPORT_SCHEMA = (
