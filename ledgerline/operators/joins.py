@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 # falls back to a shuffle join, where adaptive execution splits skewed keys.
 MAX_BROADCAST_ROWS = 2_000_000
 
-# Row counts of scanned sources, keyed by their input files: a source's files
-# do not change under a running job, so each is counted once per process.
-_SOURCE_ROWS: dict[tuple[str, ...], int] = {}
+# Row counts of scanned sources, each counted up to a limit, keyed by their input
+# files and that limit: a source's files do not change under a running job, so
+# each is counted once per process.
+_SOURCE_ROWS: dict[tuple[tuple[str, ...], int], int] = {}
 
 
 def _source_rows(source: DataFrame, max_rows: int) -> int:
-    files = tuple(sorted(source.inputFiles()))
-    if files not in _SOURCE_ROWS:
-        _SOURCE_ROWS[files] = source.limit(max_rows + 1).count()
-    return _SOURCE_ROWS[files]
+    key = tuple(sorted(source.inputFiles())), max_rows
+    if key not in _SOURCE_ROWS:
+        _SOURCE_ROWS[key] = source.limit(max_rows + 1).count()
+    return _SOURCE_ROWS[key]
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,

@@ -51,35 +51,32 @@ def payment_metrics() -> dict[str, Callable[[], Column]]:
 
 
 def metric_query(model: SemanticModel, metrics: Sequence[str], by: Sequence[str] = (),
-                 where: Column | None = None) -> DataFrame:
+                 where: Column | None = None,
+                 equal: Mapping[str, object] | None = None) -> DataFrame:
     """Evaluate ``metrics`` grouped by ``by`` (fact or dimension columns).
 
     Dimension columns are prefixed by their dimension name, as in
     ``merchant.category``; each needed dimension is left-joined once on its
-    declared key, broadcast when its size is proven small.
+    declared key, broadcast when its size is proven small. ``equal`` keeps the
+    facts whose fact or dimension columns have the given values, which needn't
+    be in ``by``; ``where`` is any condition on fact columns.
     """
     unknown = [m for m in metrics if m not in model.metrics]
     if unknown:
         raise KeyError(f"unknown metrics: {unknown}")
     df = model.fact
-    group_cols = []
-    joined = set()
-    for col in by:
-        if "." in col:
-            dim_name, dim_col = col.split(".", 1)
-            dim = model.dimensions[dim_name]
-            alias = f"{dim_name}__{dim_col}"
-            if dim_name not in joined:
-                cols = [c for c in dim.table.columns if c != dim.key]
-                side = dim.table.select(F.col(dim.key).alias(f"_{dim_name}_key"),
-                                        *[F.col(c).alias(f"{dim_name}__{c}") for c in cols])
-                df = df.join(broadcast_if_bounded(side, source=dim.source),
-                             df[dim.fact_key] == side[f"_{dim_name}_key"], "left")
-                joined.add(dim_name)
-            group_cols.append(F.col(alias).alias(col.replace(".", "_")))
-        else:
-            group_cols.append(F.col(col))
+    wanted = [*by, *(equal or {})]
+    for name in dict.fromkeys(col.split(".", 1)[0] for col in wanted if "." in col):
+        dim = model.dimensions[name]
+        side = dim.table.select(F.col(dim.key).alias(f"_{name}_key"),
+                                *[F.col(c).alias(f"{name}__{c}")
+                                  for c in dim.table.columns if c != dim.key])
+        df = df.join(broadcast_if_bounded(side, source=dim.source),
+                     df[dim.fact_key] == side[f"_{name}_key"], "left")
     if where is not None:
         df = df.where(where)
+    for col, value in (equal or {}).items():
+        df = df.where(F.col(col.replace(".", "__")) == F.lit(value))
+    groups = [F.col(col.replace(".", "__")).alias(col.replace(".", "_")) for col in by]
     aggs = [model.metrics[m]().alias(m) for m in metrics]
-    return df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
+    return df.groupBy(*groups).agg(*aggs) if groups else df.agg(*aggs)

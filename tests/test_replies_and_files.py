@@ -1,4 +1,4 @@
-"""Replies of SQL reviews, held-back settlement files and an empty dashboard."""
+"""Replies of SQL reviews, held-back settlement files, category figures and filters."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from ledgerline.operators.oplogs import review_issues
 from ledgerline.operators.revenue import category_dashboard
+from ledgerline.operators.semantic import Dimension, SemanticModel, metric_query, payment_metrics
 from ledgerline.operators.settlement_files import file_gate, split_by_gate, with_faults
 
 ISSUE = '{"severity": "High", "line": 12, "title": "\\u20b9 sum", "fix": null, "more": [1]}'
@@ -59,3 +60,19 @@ def test_dashboard_of_an_absent_category_has_its_total(spark):
     assert [tuple(row) for row in category_dashboard(silver, "Nothing").collect()] == [
         ("total", None, None, Decimal("0.00"), None, 0)]
     assert category_dashboard(silver, "Travel").count() == 3
+
+
+def test_metrics_filtered_by_a_dimension_that_is_not_grouped_by(spark):
+    fact = spark.createDataFrame(
+        [("M1", Decimal(5), "COMPLETED", "UPI"), ("M2", Decimal(7), "COMPLETED", "UPI"),
+         ("M1", Decimal(9), "FAILED", "CARD"), (None, Decimal(1), "COMPLETED", "UPI")],
+        "merchant_id string, amount decimal(18,2), status string, payment_method string")
+    dim = spark.createDataFrame([("M1", "Travel"), ("M2", "Grocery")],
+                                "merchant_id string, category string")
+    model = SemanticModel(fact, {"merchant": Dimension(dim, "merchant_id", "merchant_id")},
+                          payment_metrics())
+    travel = {"merchant.category": "Travel"}
+    by_method = metric_query(model, ["total_revenue", "txn_count"], ["payment_method"], equal=travel)
+    assert sorted(map(tuple, by_method.collect())) == [("CARD", Decimal(0), 1), ("UPI", Decimal(5), 1)]
+    assert metric_query(model, ["txn_count"], equal=travel).first()[0] == 2
+    assert metric_query(model, ["txn_count"], equal={"payment_method": "UPI"}).first()[0] == 3
