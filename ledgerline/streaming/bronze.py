@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..schemas import BRONZE_BUSINESS_COLUMNS
 from ..sources.landing import find_headers, match_headers, text_lines
+from .batches import start
 
 DELIVERY_PATH = r"^.*/delivery=[^/]+/(.*)$"
 STREAM_BRONZE_COLUMNS = BRONZE_BUSINESS_COLUMNS + [
@@ -66,8 +67,4 @@ def start_bronze_stream(spark: SparkSession, watched: str, bronze_path: str,
     reader = (spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
               .option("recursiveFileLookup", True))
     lines = text_lines(reader, watched).withColumn("ingestion_timestamp", F.current_timestamp())
-    writer = (lines.writeStream
-              .foreachBatch(bronze_writer(bronze_path))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start(lines, bronze_writer(bronze_path), checkpoint, available_now)

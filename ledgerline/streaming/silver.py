@@ -1,134 +1,67 @@
 """Silver on a stream: validation, quarantine, enrichment, first arrival wins.
 
 Rows arrive in order of ``ingestion_timestamp``, ``source_file`` and
-``row_in_file``. Each micro-batch is parsed and validated with the batch
-rules; rejected rows go to the quarantine table. Valid rows are reduced to
-the first arrival per transaction id within the batch, and only ids absent
-from every earlier batch's Silver rows are inserted, so a repeat is never
-inserted however late it arrives: the Silver table itself is the state.
-
-Writes are partitioned by ``batch_id`` and overwrite only that partition,
-and the anti-join only looks at earlier batches, so a replayed micro-batch
-produces exactly the same partition again.
-
-For streams that run for a long time, :func:`start_stateful_silver_stream`
-keeps the ids already seen in the streaming state store instead
-(``applyInPandasWithState`` keyed by transaction id), so a micro-batch costs
-work in proportion to its own rows rather than to all rows stored so far.
+``row_in_file``. The first valid arrival of every transaction id is kept in
+Spark's state store, so a repeat is never inserted however late it arrives, and
+a micro-batch costs work in proportion to its own rows, not to all rows stored
+so far. For many ids, choose the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``), which keeps them on disk.
+
+Rejected rows go to the quarantine table through a query of their own. Writes
+are partitioned by ``batch_id`` and overwrite only that partition, so a
+replayed micro-batch produces exactly the same partition again.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
-from ..operators.silver import dedup_first, enrich_merchants, filter_valid, quarantine, with_parsed
+from ..operators.silver import (SILVER_TIE_BREAKERS, enrich_merchants, filter_valid, quarantine,
+                                with_parsed)
 from ..schemas import SILVER_COLUMNS
+from .batches import start, write_batch
 
 STREAM_SILVER_COLUMNS = [c for c in SILVER_COLUMNS if c != "pipeline_run_id"]
 
-
-def _earlier_ids(spark: SparkSession, silver_path: str, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(silver_path)
-    except AnalysisException:
-        return None
-    return stored.where(F.col("batch_id") < batch_id).select("transaction_id")
-
-
-def silver_writer(silver_path: str, quarantine_path: str, merchants: DataFrame):
-    """The ``foreachBatch`` function for one micro-batch of Bronze rows."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rejected = quarantine(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(quarantine_path))
-        first = dedup_first(filter_valid(with_parsed(batch)))
-        earlier = _earlier_ids(spark, silver_path, batch_id)
-        if earlier is not None:
-            first = first.join(earlier, "transaction_id", "left_anti")
-        out = (enrich_merchants(first, merchants).select(*STREAM_SILVER_COLUMNS)
-               .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(silver_path))
-
-    return write
-
-
-def start_silver_stream(spark: SparkSession, source: DataFrame, merchants: DataFrame,
-                        silver_path: str, quarantine_path: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Start the Silver stream over a streaming DataFrame of Bronze rows.
-
-    ``merchants`` is the loaded merchant dimension (static); it is joined to
-    each micro-batch.
-    """
-    writer = (source.writeStream
-              .foreachBatch(silver_writer(silver_path, quarantine_path, merchants))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
-
-
-# Arrival order of Bronze rows; rows equal in all three are copies.
+# Arrival order of Bronze rows; copies that agree in it are ordered by their values.
 ARRIVAL_ORDER = ["ingestion_timestamp", "source_file", "row_in_file"]
-FIRST_ARRIVAL_COLUMNS = ["transaction_id", "amount", "status", "merchant_id", "customer_id",
-                         "transaction_date", "payment_method", "ingestion_timestamp",
-                         "source_file", "row_in_file"]
 
 
-def _first_arrival(key, batches, state):
-    """Per transaction id: the earliest valid row the first time the id is seen.
+def first_valid_arrivals(bronze_stream: DataFrame) -> DataFrame:
+    """Per transaction id of a micro-batch: its first valid arrival, and whether it is ``fresh``.
 
-    The state holds only a flag per id, so each micro-batch costs work in
-    proportion to its own rows, however long the stream has run.
+    ``seen_at`` is the time of the micro-batch, which Spark fixes for all its
+    rows and for replays. An id is fresh if no earlier micro-batch had it. To be
+    run in update mode.
     """
-    rows = pd.concat(list(batches), ignore_index=True)
-    if state.exists or rows.empty:
-        return
-    state.update((True,))
-    yield rows.sort_values(ARRIVAL_ORDER, kind="stable").head(1)
-
-
-def first_valid_arrivals(bronze_stream: DataFrame) -> DataFrame:
-    """Streaming first valid arrival per transaction id, kept in state store."""
-    valid = filter_valid(with_parsed(bronze_stream)).select(*FIRST_ARRIVAL_COLUMNS)
-    schema = valid.schema
+    valid = filter_valid(with_parsed(bronze_stream)).withColumn("seen_at", F.current_timestamp())
+    arrival = F.struct("seen_at", *ARRIVAL_ORDER,
+                       *[c for c in SILVER_TIE_BREAKERS if c not in ARRIVAL_ORDER])
     return (valid.groupBy("transaction_id")
-                 .applyInPandasWithState(_first_arrival, schema, "seen boolean", "append",
-                                         GroupStateTimeout.NoTimeout))
+            .agg(F.min(arrival).alias("first"), F.max("seen_at").alias("last_seen"))
+            .select("transaction_id", "first.*", (F.col("first.seen_at") == F.col("last_seen"))
+                    .alias("fresh")))
 
 
-def start_stateful_silver_stream(spark: SparkSession, source: DataFrame, merchants: DataFrame,
-                                 silver_path: str, quarantine_path: str, checkpoint: str,
-                                 available_now: bool = True) -> list[StreamingQuery]:
-    """Silver with the first-arrival state in the streaming state store.
+def start_silver_stream(source: DataFrame, merchants: DataFrame, silver_path: str,
+                        quarantine_path: str, checkpoint: str,
+                        available_now: bool = True) -> list[StreamingQuery]:
+    """Start the Silver stream over a streaming DataFrame of Bronze rows.
 
-    Two queries share the source: one writes rejected rows to quarantine, the
-    other keeps the first valid arrival per id in state and writes enriched
-    rows. Both write per micro-batch into their own ``batch_id`` partition.
+    ``merchants`` is the loaded merchant dimension (static); it is joined to
+    each micro-batch. Returns the query that writes Silver and the one that
+    writes the quarantine table.
     """
     def write_silver(batch: DataFrame, batch_id: int) -> None:
-        out = (enrich_merchants(batch, merchants).select(*STREAM_SILVER_COLUMNS)
-               .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(silver_path))
+        fresh = enrich_merchants(batch.where("fresh"), merchants)
+        write_batch(fresh.select(*STREAM_SILVER_COLUMNS), silver_path, batch_id)
 
     def write_quarantine(batch: DataFrame, batch_id: int) -> None:
-        rejected = quarantine(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("batch_id").parquet(quarantine_path))
+        write_batch(quarantine(batch), quarantine_path, batch_id)
 
-    queries = []
-    for name, frame, fn in (("silver", first_valid_arrivals(source), write_silver),
-                            ("quarantine", source, write_quarantine)):
-        writer = (frame.writeStream.foreachBatch(fn)
-                  .option("checkpointLocation", f"{checkpoint.rstrip('/')}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
+    folder = checkpoint.rstrip("/")
+    return [start(first_valid_arrivals(source), write_silver, f"{folder}/silver", available_now,
+                  "update"),
+            start(source, write_quarantine, f"{folder}/quarantine", available_now)]

@@ -1,4 +1,4 @@
-"""Streaming Silver keeps the first valid arrival per id across restarts."""
+"""Streams across restarts: Silver keeps first arrivals, Gold follows later versions."""
 
 from __future__ import annotations
 
@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators.silver import dedup_first, enrich_merchants, filter_valid, with_parsed
-from ledgerline.streaming.silver import (STREAM_SILVER_COLUMNS, start_silver_stream,
-                                         start_stateful_silver_stream)
+from ledgerline.operators.silver import (build_silver, dedup_first, enrich_merchants, filter_valid,
+                                         with_parsed)
+from ledgerline.operators.gold import merchant_performance_daily
+from ledgerline.streaming.gold import start_gold_stream
+from ledgerline.streaming.silver import STREAM_SILVER_COLUMNS, start_silver_stream
 from oracle_compare import normalized
 
 import fixtures
@@ -25,31 +27,41 @@ def _arrivals(spark):
     return [base.where("row_in_file <= 10"), base.where("row_in_file > 10"), later]
 
 
-def _run(spark, scratch_dir, start):
-    watched = os.path.join(scratch_dir, "watched")
-    silver, quar, ckpt = (os.path.join(scratch_dir, n) for n in ("silver", "quarantine", "ckpt"))
-    files = _arrivals(spark)
-    merchants = fixtures.merchant_dim(spark)
+def _phases(spark, watched, files):
+    """A stream over the files that have arrived, after each arrival."""
     for i, part in enumerate(files):
         part.coalesce(1).write.parquet(os.path.join(watched, f"arrival={i}"))
-        source = (spark.readStream.schema(files[0].schema).option("maxFilesPerTrigger", 1)
-                  .option("recursiveFileLookup", True).parquet(watched))
-        started = start(spark, source, merchants, silver, quar, ckpt)
-        for q in started if isinstance(started, list) else [started]:
-            q.awaitTermination()
-    got = spark.read.parquet(silver).select(*STREAM_SILVER_COLUMNS)
-    everything = files[0].unionByName(files[1]).unionByName(files[2])
-    expected = enrich_merchants(dedup_first(filter_valid(with_parsed(everything))), merchants)
-    return normalized(got.collect()), normalized(expected.select(*STREAM_SILVER_COLUMNS).collect())
+        yield (spark.readStream.schema(files[0].schema).option("maxFilesPerTrigger", 1)
+               .option("recursiveFileLookup", True).parquet(watched))
 
 
-def test_anti_join_stream_keeps_first_arrival(spark, scratch_dir):
-    got, expected = _run(spark, scratch_dir, start_silver_stream)
+def test_silver_stream_keeps_first_arrival(spark, scratch_dir):
+    watched, silver, quar, ckpt = (os.path.join(scratch_dir, n)
+                                   for n in ("watched", "silver", "quarantine", "ckpt"))
+    files, merchants = _arrivals(spark), fixtures.merchant_dim(spark)
+    for source in _phases(spark, watched, files):
+        for query in start_silver_stream(source, merchants, silver, quar, ckpt):
+            query.awaitTermination()
+    got = normalized(spark.read.parquet(silver).select(*STREAM_SILVER_COLUMNS).collect())
+    everything = files[0].unionByName(files[1]).unionByName(files[2])
+    first = enrich_merchants(dedup_first(filter_valid(with_parsed(everything))), merchants)
     # 18 valid ids, plus TXN011 whose only valid version arrives in the later file.
-    assert got == expected and len(got) == 19
+    assert got == normalized(first.select(*STREAM_SILVER_COLUMNS).collect()) and len(got) == 19
+    rejected = everything.count() - filter_valid(with_parsed(everything)).count()
+    assert spark.read.parquet(quar).count() == rejected
 
 
-def test_state_store_stream_keeps_first_arrival(spark, scratch_dir):
-    got, expected = _run(spark, scratch_dir, start_stateful_silver_stream)
-    # 18 valid ids, plus TXN011 whose only valid version arrives in the later file.
-    assert got == expected and len(got) == 19
+def test_gold_stream_moves_a_corrected_transaction(spark, scratch_dir):
+    watched, root, ckpt = (os.path.join(scratch_dir, n) for n in ("watched", "lake", "ckpt"))
+    feed, merchants = fixtures.feed(spark, clean_only=True), fixtures.merchant_dim(spark)
+    # Every transaction of one date moves to a day without any, with a new amount.
+    day = feed.where("row_in_file = 1").first()["transaction_date"]
+    moved = feed.where(F.col("transaction_date") == day).withColumns({
+        "amount": F.lit("5.00"), "transaction_date": F.lit("2024-03-09"),
+        "ingestion_timestamp": F.col("ingestion_timestamp") + F.expr("INTERVAL 1 DAY")})
+    for source in _phases(spark, watched, [feed, moved, feed]):  # the old versions come again last
+        start_gold_stream(source, merchants, root, ckpt).awaitTermination()
+    got = spark.read.parquet(f"{root}/gold/merchant_daily")
+    want = merchant_performance_daily(build_silver(feed.unionByName(moved), merchants))
+    assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+    assert got.where(F.col("report_date") == F.lit(day).cast("date")).isEmpty()
