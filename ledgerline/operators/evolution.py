@@ -16,12 +16,14 @@ Severity and action per change:
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.sinks import overwrite_partitions
+
 INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -106,6 +108,29 @@ def append_evolved(batch: DataFrame, expected: T.StructType, path: str,
     return changes
 
 
+def load_evolved(batch: DataFrame, expected: T.StructType, path: str, notes_path: str,
+                 load_column: str, overrides: Mapping[str, str] | None = None) -> None:
+    """Conform the loads in ``batch`` and store them, replacing earlier deliveries of each.
+
+    ``load_column`` tells the loads apart and partitions both tables, so loading
+    again changes nothing. The changes of each load are noted at ``notes_path``;
+    :func:`migration_notes` reads them. A HALT writes nothing.
+    """
+    conformed, changes = evolve_schema(batch, expected, overrides)
+    columns = [f.name for f in fields(SchemaChange)]
+    noted = F.array(*[F.struct(*[F.lit(getattr(change, name)).cast("string").alias(name)
+                                 for name in columns]) for change in changes])
+    kind = "array<struct<" + ", ".join(f"{name}: string" for name in columns) + ">>"
+    overwrite_partitions(conformed, path, [load_column])
+    overwrite_partitions(batch.select(load_column).distinct().withColumn("changes", noted.cast(kind)),
+                         notes_path, [load_column])
+
+
+def migration_notes(spark: SparkSession, notes_path: str, load_column: str) -> DataFrame:
+    """One row per load and changed column: what changed, how severe it is, what was done."""
+    return spark.read.parquet(notes_path).select(load_column, F.inline("changes"))
+
+
 def read_evolved(spark: SparkSession, path: str) -> DataFrame:
     """The whole table under the merged schema of all its batches; absent columns are null."""
     return spark.read.option("mergeSchema", True).parquet(path)

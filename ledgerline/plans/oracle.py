@@ -67,6 +67,19 @@ FROM silver""")
 
 LOAD_MERCHANT_DIM_SQL = over_silver("SELECT * FROM merchants")
 
+LAYER_CONTROL_TOTALS_SQL = over_silver("""
+, totals AS (
+  SELECT COUNT(*) AS transactions, COUNT(DISTINCT transaction_date) AS dates,
+         COUNT(DISTINCT merchant_id) + MAX(CAST(merchant_id IS NULL AS INT)) AS merchants,
+         CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2))
+           AS completed_revenue
+  FROM silver)
+SELECT 'bronze_transactions' AS table_name, COUNT(*) AS row_count, NULL AS transactions,
+       NULL AS completed_revenue FROM txn_feed
+UNION ALL SELECT 'silver_transactions', transactions, transactions, completed_revenue FROM totals
+UNION ALL SELECT 'gold_merchant_performance', merchants, transactions, completed_revenue FROM totals
+UNION ALL SELECT 'gold_daily_summary', dates, transactions, completed_revenue FROM totals""")
+
 MERCHANT_PERFORMANCE_SQL = over_silver(f"""
 SELECT merchant_id, merchant_name, category, city,
        CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DECIMAL(18,2))
@@ -973,6 +986,7 @@ ORACLE_SQL: dict[str, str] = {
     "silver_build": SILVER_BUILD_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
     "load_merchant_dim": LOAD_MERCHANT_DIM_SQL,
+    "layer_control_totals": LAYER_CONTROL_TOTALS_SQL,
     "merchant_performance": MERCHANT_PERFORMANCE_SQL,
     "gold_merchant_daily": GOLD_MERCHANT_DAILY_SQL,
     "gold_daily_summary": GOLD_DAILY_SUMMARY_SQL,

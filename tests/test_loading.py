@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.operators import quality
-from ledgerline.operators.evolution import SchemaHalt, append_evolved, read_evolved
+from ledgerline.operators.evolution import (SchemaHalt, append_evolved, load_evolved,
+                                            migration_notes, read_evolved)
 from ledgerline.sources.landing import existing_files, read_raw_csv
 from ledgerline.sources.sinks import KeyConflictError, insert_if_absent, strict_load
 from ledgerline.streaming.bronze import bronze_writer, start_bronze_stream
@@ -95,6 +96,22 @@ def test_later_batches_widen_the_table(spark, scratch_dir):
         (1, None), (2, "n")]
 
 
+def test_loading_again_in_any_order_changes_nothing(spark, scratch_dir):
+    table, notes = scratch_dir + "/t", scratch_dir + "/notes"
+    old = spark.sql("SELECT 1L AS id, 2.0D AS price, DATE'2024-02-01' AS day")
+    new = spark.sql("SELECT 2L AS id, 2.0D AS price, CAST(NULL AS DOUBLE) AS rate, DATE'2024-03-01' AS day")
+    expected = T.StructType([*EXPECTED.fields, T.StructField("day", T.DateType())])
+    for batch in (new, old, new):
+        load_evolved(batch, expected, table, notes, "day")
+    with pytest.raises(SchemaHalt, match="price"):
+        load_evolved(old.drop("price"), expected, table, notes, "day")
+    rows = read_evolved(spark, table).select("id", "rate", "rate_anomaly").orderBy("id").collect()
+    assert [tuple(row) for row in rows] == [(1, None, None), (2, None, True)]
+    found = migration_notes(spark, notes, "day").collect()
+    assert [(str(r["day"]), r["column_name"], r["action"]) for r in found] == [
+        ("2024-03-01", "rate", "FLAG_ANOMALY")]
+
+
 def test_replayed_stream_batch_writes_nothing_twice(spark, scratch_dir):
     watched = scratch_dir + "/watched"
     os.makedirs(watched)
