@@ -26,7 +26,7 @@ ORDER = ["seed", "right", "left", "doc_id", "place"]
 def window_minima(values: np.ndarray, window: int) -> np.ndarray:
     """Positions whose value is the lowest of some ``window`` values in a row.
 
-    Of equal values side by side, only the first counts.
+    Of equal values side by side, the first counts and every ``window``-th after it.
     """
     def sliding(x: np.ndarray, better: np.ufunc) -> np.ndarray:
         width = 1
@@ -41,7 +41,9 @@ def window_minima(values: np.ndarray, window: int) -> np.ndarray:
     top = np.full(window - 1, np.iinfo(values.dtype).max, values.dtype)
     lows = sliding(np.concatenate((top, values, top)), np.minimum)
     chosen = sliding(lows, np.maximum) == values
-    chosen[1:] &= values[1:] != values[:-1]
+    place = np.arange(len(values))
+    changed = np.concatenate(([True], values[1:] != values[:-1]))
+    chosen &= (place - np.maximum.accumulate(np.where(changed, place, 0))) % window == 0
     return np.flatnonzero(chosen)
 
 
@@ -134,8 +136,14 @@ def neighbour_matches(min_words: int):
             ids = rows["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
             swapped = ((ids[pairs] > ids[pairs + 1])
                        | ((ids[pairs] == ids[pairs + 1]) & (places[pairs] > places[pairs + 1])))
+            # A copy that overlaps an earlier one of its own text begins where that one ends.
+            own = (ids[pairs] == ids[pairs + 1]) & (ids[pairs] != np.iinfo(np.int64).max)
+            apart = np.abs(places[pairs] - places[pairs + 1])
+            size = left + SEED_WORDS + right
+            overlap = np.where(own & (apart > 0), np.maximum(size - apart, 0), 0)
             for at, later in ((pairs, swapped), (pairs + 1, ~swapped)):
-                yield result(rows["doc_id"].take(pa.array(at)), places[at] - left,
+                yield result(rows["doc_id"].take(pa.array(at)),
+                             places[at] - left + np.where(later, overlap, 0),
                              places[at] + SEED_WORDS + right, later)
         if last is not None:
             yield result(last["doc_id"], edges=last)
