@@ -20,7 +20,9 @@ from ..session import materialized
 from .words import ngram_hashes, split_words, text_slices, word_hashes
 
 SEED_WORDS = 20  # words at the head of a suffix that must agree exactly
-ORDER = ["seed", "right", "left", "doc_id", "place"]
+COLUMNS = ["seed", "right", "left", "doc_id", "place"]
+# Neighbours in the first order share the most words after the seed, in the second those before it.
+ORDERS = [COLUMNS, ["seed", "left", "right", "doc_id", "place"]]
 
 
 def window_minima(values: np.ndarray, window: int) -> np.ndarray:
@@ -84,7 +86,7 @@ def selected_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
                              context(short, places - 1, low, high, reach, -1))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams[places].view(np.int64)), *sides,
-                 batch["doc_id"].take(pa.array(text)), pa.array(places - low)], ORDER)
+                 batch["doc_id"].take(pa.array(text)), pa.array(places - low)], COLUMNS)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         suffixes, "seed long, right binary, left binary, doc_id long, place long")
@@ -99,7 +101,7 @@ def common_start(side: pa.Array) -> np.ndarray:
 
 def neighbour_matches(min_words: int):
     """A function over sorted suffixes: matches of neighbours, and each partition's end rows."""
-    names = ["doc_id", "start", "end", "later", *ORDER[:3], "place"]
+    names = ["doc_id", "start", "end", "later", *COLUMNS[:3], "place"]
 
     def result(doc_id: pa.Array, start=None, end=None, later=None, edges=None) -> pa.RecordBatch:
         nothing = pa.nulls(len(doc_id))
@@ -108,7 +110,7 @@ def neighbour_matches(min_words: int):
         if edges is None:
             own = [pa.array(start), pa.array(end), pa.array(later)]
         else:
-            rest = [edges[name] for name in (*ORDER[:3], "place")]
+            rest = [edges[name] for name in (*COLUMNS[:3], "place")]
         return pa.RecordBatch.from_arrays([doc_id, *own, *rest], names)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +164,9 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ``later``. Words must be equal, white space may differ. Exact copies of a
     text count as one passage each; rows that share a doc_id are reported
     together; null, empty and short texts have no passages; other columns are
-    ignored. Sorting is by range over all columns, so a passage in a third of
+    ignored. A suffix is compared with its neighbours in two orders; where texts
+    that share only part of a passage stand between its copies in both, some of
+    it may stay unreported. Sorting is by range over all columns, so a passage in a third of
     all documents is spread over many tasks; what stands at the borders of
     their ranges, two rows a task, is compared afterwards.
     """
@@ -171,16 +175,19 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     suffixes = materialized(selected_suffixes(docs, min_words), "suffixes")
     schema = ("doc_id long, start long, end long, later boolean, seed long, right binary,"
               " left binary, place long")
-    found = materialized(
-        suffixes.repartitionByRange(tasks, *ORDER).sortWithinPartitions(*ORDER)
-        .mapInArrow(neighbour_matches(min_words), schema), "suffix-matches")
-    borders = (found.where("seed IS NOT NULL").select(*ORDER).coalesce(1).sortWithinPartitions(*ORDER)
-               .mapInArrow(neighbour_matches(min_words), schema))
-    spans = found.unionByName(borders).where("seed IS NULL").select("doc_id", "start", "end", "later")
+    spans = []
+    for order in ORDERS:
+        found = materialized(
+            suffixes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+            .mapInArrow(neighbour_matches(min_words), schema), "suffix-matches")
+        borders = (found.where("seed IS NOT NULL").select(*COLUMNS).coalesce(1)
+                   .sortWithinPartitions(*order).mapInArrow(neighbour_matches(min_words), schema))
+        spans.append(found.unionByName(borders).where("seed IS NULL")
+                     .select("doc_id", "start", "end", "later"))
     by_text = W.partitionBy("doc_id", "later").orderBy("start", "end")
     reached = F.max("end").over(by_text.rowsBetween(W.unboundedPreceding, -1))
     fresh = F.when(F.col("start") <= reached, 0).otherwise(1)
-    return (spans.distinct().withColumn("fresh", fresh)
+    return (spans[0].unionByName(spans[1]).distinct().withColumn("fresh", fresh)
             .withColumn("passage", F.sum("fresh").over(by_text.rowsBetween(W.unboundedPreceding, 0)))
             .groupBy("doc_id", "later", "passage")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"))

@@ -201,7 +201,8 @@ def test_repeated_passages_match_brute_force(spark, odd_docs, no_docs):
 
     shared, short = new(70), new(49)
     texts = [new(30) + shared + new(5), shared[:60] + new(80), new(40) + short, short + new(40),
-             new(200), [*new(10), *shared, *new(10), *shared]]
+             new(200), [*new(10), *shared, *new(10), *shared], [*new(5), *["same"] * 130],
+             [*["same"] * 75, *new(9)]]
     rng.shuffle(texts)
     docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)],
                                  "doc_id long, text string")
