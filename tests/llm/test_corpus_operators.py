@@ -218,6 +218,17 @@ def test_repeated_passages_match_brute_force(spark, odd_docs, no_docs):
     assert suffix_repeats.repeated_passages(no_docs).count() == 0
 
 
+def test_one_copy_of_a_common_passage_is_not_later(spark):
+    rng = random.Random(6)
+    passage = [f"p{k}" for k in range(55)]
+    texts = [[*(f"a{rng.random()}" for _ in range(40)), *passage, *(f"b{rng.random()}" for _ in range(40))]
+             for _ in range(300)]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    rows = suffix_repeats.repeated_passages(docs).collect()
+    assert sorted(map(tuple, rows)) == [(k, 40, 95, k > 0) for k in range(300)]
+
+
 def test_repeated_lines_are_cut_once_only(spark, odd_docs, no_docs):
     lines = [f"line {k} " + "x" * 80 for k in range(12)]
     long = "long " + "y" * 300
