@@ -229,6 +229,14 @@ def test_one_copy_of_a_common_passage_is_not_later(spark):
     assert sorted(map(tuple, rows)) == [(k, 40, 95, k > 0) for k in range(300)]
 
 
+def test_passages_end_where_the_words_differ(spark):
+    texts = [[*(f"{side}{k}-{j}" for j in range(9)), *(f"s{k}-{j}" for j in range(49)), f"{side}{k}"]
+             for k in range(1500) for side in "ab"]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)],
+                                 "doc_id long, text string")
+    assert suffix_repeats.repeated_passages(docs).count() == 0
+
+
 def test_repeated_lines_are_cut_once_only(spark, odd_docs, no_docs):
     lines = [f"line {k} " + "x" * 80 for k in range(12)]
     long = "long " + "y" * 300
