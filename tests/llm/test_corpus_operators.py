@@ -299,3 +299,34 @@ def test_license_notices_with_changed_words(spark, odd_docs, no_docs):
         (6, "CC-BY-NC-4.0", 0, 5, 1.0)]
     assert license_scan.license_notices(odd_docs).count() == 0
     assert license_scan.license_notices(no_docs).count() == 0
+
+
+def test_common_licenses_are_told_apart(spark):
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of"
+              " the GNU {} License as published by the Free Software Foundation; either version {} of"
+              " the License, or (at your option) any later version.")
+    named = "This work is licensed under the GNU {} License, version {}"
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+        " associated documentation files (the \"Software\"), to deal in the Software without restriction,"
+        " including without limitation the rights to use, copy, modify, merge, publish, distribute,"
+        " sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is"
+        " furnished to do so, subject to the following conditions:": ["MIT"],
+        header.format("General Public", 2): ["GPL-2.0-or-later"],
+        header.format("General Public", 3): ["GPL-3.0-or-later"],
+        header.format("Lesser General Public", "2.1"): ["LGPL-2.1-or-later"],
+        named.format("General Public", 2): ["GPL-2.0-only"],
+        named.format("General Public", 1): [],
+        named.format("Lesser General Public", 3): ["LGPL-3.0-only"],
+        named.format("Affero General Public", 3): ["AGPL-3.0-only"],
+        "Licensed under CC BY-ND 4.0": ["CC-BY-ND-4.0"],
+        "Licensed under CC BY 2.0": [],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+        " is hereby granted, provided that the above copyright notice and this permission notice appear in"
+        " all copies.": ["ISC"],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = defaultdict(list)
+    for row in license_scan.license_notices(docs).collect():
+        found[row.doc_id].append(row.license)
+    assert [found[k] for k in range(len(texts))] == list(texts.values())
