@@ -1,34 +1,33 @@
 """Removing runs of lines that already stood earlier in the corpus.
 
-A run is one long line or a few short ones. Winnowing picks some runs of every
-document as fingerprints, such that a longer repeated passage always has one;
-each fingerprint is compared with its first place in the corpus, extended to
-both sides, and the later copy's lines go.
+A run is one long line or a few short ones. All runs of all documents are
+compared by hash; where one stood earlier, the later copy's lines go.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialized
 
-# Lines on either side of a fingerprint that are compared with its first place;
-# the lines beyond belong to the next fingerprint.
-REACH = 3
+RUN_WORDS = 50  # a run of so many words is long enough, however few characters it has
 
 
-def run_fingerprints(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The selected runs of every text: their hash, place and neighbouring lines.
+def line_runs(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``doc_id, text_hash, hash, start, end`` of the shortest runs from and up to every line.
 
-    Blank lines are passed over. A run starts at any line and ends with the
-    first line that brings it to ``min_chars`` characters or to three lines.
-    Of the runs that start within a run, the one with the lowest hash is
-    selected, so a line of ``min_chars`` characters always is.
+    Blank lines are passed over. A run is long enough with ``min_chars``
+    characters, 50 words or three lines. Going both down and up from each line
+    makes the runs inside a longer repeated passage cover it to both ends.
     """
-    size = f"""CASE WHEN chars[i] >= {min_chars} THEN 1
-                    WHEN chars[i] + get(chars, i + 1) >= {min_chars} THEN 2
-                    WHEN i + 2 < size(chars) THEN 3 END"""
+    def size(step: int) -> str:
+        enough = "({0} >= {1} OR {2} >= {3})"
+        one = enough.format("chars[i]", min_chars, "words[i]", RUN_WORDS)
+        two = enough.format(f"chars[i] + get(chars, i + {step})", min_chars,
+                            f"words[i] + get(words, i + {step})", RUN_WORDS)
+        return f"CASE WHEN {one} THEN 1 WHEN {two} THEN 2 WHEN get(chars, i + 2 * {step}) > 0 THEN 3 END"
+
     return (
         docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                     F.expr(r"filter(transform(split(text, '\n'), (x, i) -> struct(i, trim(x) AS t)),"
@@ -36,30 +35,18 @@ def run_fingerprints(docs: DataFrame, min_chars: int) -> DataFrame:
         .where(F.size("lines") > 0)
         .select("doc_id", "text_hash", F.col("lines.i").alias("numbers"),
                 F.expr("transform(lines, x -> xxhash64(x.t))").alias("hashes"),
-                F.expr("transform(lines, x -> length(x.t))").alias("chars"))
-        .withColumn("sizes", F.expr(f"transform(sequence(0, size(chars) - 1), i -> {size})"))
-        .withColumn("runs", F.expr("""transform(sizes, (n, i) -> CASE WHEN n IS NOT NULL THEN
-            struct(xxhash64(slice(hashes, i + 1, n)) AS hash, i AS first, i + n - 1 AS last) END)"""))
-        .withColumn("run", F.expr("""explode(array_distinct(transform(filter(runs, r -> r IS NOT NULL),
-            r -> array_min(slice(runs, r.first + 1, r.last - r.first + 1)))))"""))
-        .select(
-            "doc_id", "text_hash", F.col("run.hash").alias("hash"), F.col("run.first").alias("first"),
-            F.expr("numbers[run.first]").alias("start"), F.expr("numbers[run.last]").alias("end"),
-            F.expr(f"""transform(sequence(1, {REACH}), k -> CASE WHEN run.first >= k THEN
-                struct(hashes[run.first - k] AS hash, numbers[run.first - k] AS number) END)""")
-            .alias("before"),
-            F.expr(f"""transform(sequence(1, {REACH}), k -> CASE WHEN run.last + k < size(hashes) THEN
-                struct(hashes[run.last + k] AS hash, numbers[run.last + k] AS number) END)""")
-            .alias("after")))
-
-
-def _extended(own: str, other: str, edge: str) -> Column:
-    """The line number that a match reaches, going outward from ``edge`` while lines agree."""
-    agree, reached = F.lit(True), [F.col(edge)]
-    for k in range(REACH):
-        agree = agree & (F.col(own)[k]["hash"] == F.col(other)[k]["hash"])
-        reached.append(F.when(agree, F.col(own)[k]["number"]))
-    return F.coalesce(*reversed(reached))
+                F.expr("transform(lines, x -> length(x.t))").alias("chars"),
+                F.expr(r"transform(lines, x -> 1 + length(x.t) - length(translate(x.t, ' \t', '')))")
+                .alias("words"))
+        .withColumn("places", F.expr("sequence(0, size(chars) - 1)"))
+        .withColumns({"down": F.expr(f"transform(places, i -> struct(i AS first, {size(1)} AS n))"),
+                      "up": F.expr(f"transform(transform(places, i -> struct(i, {size(-1)} AS n)),"
+                                   " r -> struct(r.i - r.n + 1 AS first, r.n AS n))")})
+        .withColumn("runs", F.expr("array_distinct(filter(concat(down, up), r -> r.n IS NOT NULL))"))
+        .select("doc_id", "text_hash", F.expr("""explode(transform(runs, r -> struct(
+            xxhash64(slice(hashes, r.first + 1, r.n)) AS hash,
+            numbers[r.first] AS start, numbers[r.first + r.n - 1] AS end)))""").alias("run"))
+        .select("doc_id", "text_hash", "run.*"))
 
 
 def repeated_spans(docs: DataFrame, min_chars: int = 200) -> DataFrame:
@@ -68,23 +55,17 @@ def repeated_spans(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     Earlier means a smaller ``doc_id`` (null last), or a line further up in
     the same text. The first place of a run is never part of its own span.
     """
-    runs = materialized(run_fingerprints(docs, min_chars), "line-runs")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "first",
-                     "end", "before", "after")
+    runs = materialized(line_runs(docs, min_chars), "line-runs")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "start", "end")
     first = (runs.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("places"))
              .where("places > 1").select("hash", "origin"))
-    matched = (runs.join(first, "hash")
-               .withColumns({"origin_before": F.col("origin.before"),
-                             "origin_after": F.col("origin.after")}))
     same = (F.col("doc_id").eqNullSafe(F.col("origin.doc_id"))
             & (F.col("text_hash") == F.col("origin.text_hash")))
-    start = _extended("before", "origin_before", "start")
-    return (matched.where(~same | (F.col("first") != F.col("origin.first")))
+    return (runs.join(first, "hash")
+            .where(~same | (F.col("start") != F.col("origin.start")))
             .select("doc_id", "text_hash",
-                    F.when(same, F.greatest("start", F.col("origin.end") + 1)).otherwise(start)
-                    .alias("start"),
-                    F.when(same, F.col("end")).otherwise(_extended("after", "origin_after", "end"))
-                    .alias("end"))
+                    F.when(same, F.greatest("start", F.col("origin.end") + 1)).otherwise(F.col("start"))
+                    .alias("start"), "end")
             .where("start <= end"))
 
 
@@ -92,9 +73,8 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     """``docs`` with later copies of line runs cut from ``text``, and ``removed_lines``.
 
     All rows and columns stay; a text whose every line stood earlier becomes
-    empty. Any repeated line of ``min_chars`` characters goes, and so does any
-    repeated run that is twice as long as a run needs to be; shorter ones may
-    stay. The first copy of a line always stays. Rows that agree in doc_id and
+    empty. Any repeated run of lines goes that has ``min_chars`` characters, 50
+    words or three lines, also within one text; shorter ones stay. The first copy of a line always stays. Rows that agree in doc_id and
     text count as one document and are treated alike. Null and empty texts are
     unchanged. ``removed_lines`` replaces a column of that name.
     """

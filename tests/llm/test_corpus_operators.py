@@ -252,6 +252,19 @@ def test_repeated_lines_are_cut_once_only(spark, odd_docs, no_docs):
     assert line_runs.without_repeated_lines(no_docs).count() == 0
 
 
+def test_every_repeated_run_of_fifty_words_is_cut(spark):
+    rows, want = [], {}
+    for k in range(120):
+        count, words = ((2, 27), (4, 13), (3, 18), (2, 25))[k % 4]
+        word = "w" if k % 4 == 3 else f"word{k}"
+        block = [" ".join([f"{k}{'abcd'[j]}", *[word] * (words - 1)]) for j in range(count)]
+        rows += [(2 * k, "\n".join([f"start {k}", *block, f"end {k}"])),
+                 (2 * k + 1, "\n".join([f"other start {k}", *block, f"other end {k}"]))]
+        want |= {2 * k: rows[-2][1], 2 * k + 1: f"other start {k}\nother end {k}"}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_runs.without_repeated_lines(docs).collect()} == want
+
+
 def test_line_quality_learns_from_labels(spark, odd_docs, no_docs):
     rng = random.Random(4)
 
