@@ -265,6 +265,16 @@ def test_every_repeated_run_of_fifty_words_is_cut(spark):
     assert {r.doc_id: r.text for r in line_runs.without_repeated_lines(docs).collect()} == want
 
 
+def test_blocks_repeated_within_a_text_are_cut_whole(spark):
+    rows, want = [], {}
+    for k in range(60):
+        block = [f"{k} {j} " + "z" * (60 if k % 2 else 165) for j in range(6 if k % 2 else 4)]
+        rows.append((k, "\n".join([f"top {k}", *block, f"middle {k}", *block, f"end {k}"])))
+        want[k] = "\n".join([f"top {k}", *block, f"middle {k}", f"end {k}"])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_runs.without_repeated_lines(docs).collect()} == want
+
+
 def test_line_quality_learns_from_labels(spark, odd_docs, no_docs):
     rng = random.Random(4)
 
