@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
 from . import (inner_product, learned_neighbours, license_scan, line_quality, line_runs, mixing,
-               pattern_packing, similarity_join, suffix_repeats, token_matrices)
+               pattern_packing, similarity_join, suffix_repeats, token_alignment, token_matrices)
 
 # Weights that are dealt to the sources in turn, by name.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
-def tokenizer_path() -> str:
-    """The vocabulary that training uses, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names, by default the one training uses."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,3 +69,10 @@ def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where documents state a public licence."""
     return license_scan.license_notices(read_table(spark, base_dir, "documents"))
+
+
+def tokenizer_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of the byte-level and of the piece vocabulary meet in each document."""
+    return token_alignment.token_alignments(
+        read_table(spark, base_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
+        tokenizer_path("piece_bpe_32k.model"))
