@@ -14,6 +14,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +31,34 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Bytes of text that are aligned in one go and ask for their pair counts together.
 BLOCK_BYTES = 4 << 20
+# Parts of texts whose ids a Python worker remembers; beyond it, the memory starts anew.
+REMEMBERED_PARTS = 500_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-class Strings:
-    """Many byte strings, from which sequences can be joined by their numbers."""
+class Rows:
+    """Many short arrays in one, from which sequences can be joined by their numbers."""
 
-    def __init__(self, strings: list[bytes]) -> None:
-        self.sizes = np.array([len(one) for one in strings], np.int64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.bytes = np.frombuffer(b"".join(strings), np.uint8)
+    def __init__(self, values: np.ndarray, sizes: np.ndarray) -> None:
+        self.values, self.sizes = values, sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    @classmethod
+    def of_bytes(cls, strings: list[bytes]) -> Rows:
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        return cls(np.frombuffer(b"".join(strings), np.uint8), sizes)
 
     def join(self, numbers: np.ndarray) -> np.ndarray:
-        """The bytes of the strings with these numbers, one after the other."""
+        """The values of the arrays with these numbers, one after the other."""
         sizes = self.sizes[numbers]
-        before = np.cumsum(sizes) - sizes
-        return self.bytes[np.repeat(self.starts[numbers] - before, sizes) + np.arange(sizes.sum())]
+        ends = np.cumsum(sizes)
+        total = ends[-1] if len(ends) else 0
+        return self.values[np.repeat(self.starts[numbers] - ends + sizes, sizes) + np.arange(total)]
+
+    def and_lists(self, lists: list[list[int]]) -> Rows:
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        values = np.fromiter(chain.from_iterable(lists), self.values.dtype, sizes.sum())
+        return Rows(np.concatenate((self.values, values)), np.concatenate((self.sizes, sizes)))
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -74,105 +87,165 @@ class ByteTokenizer:
         strings = [b""] * (1 + max(ids.values()))
         for token, number in ids.items():
             strings[number] = token
-        self.tokens = Strings(strings)
+        self.tokens = Rows.of_bytes(strings)
         # The ids follow the order of the merges, which is all that joining parts needs.
         self.coder = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
                                        mergeable_ranks=ids, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.coder.encode_ordinary(" " + text) for text in texts]
+    def encode(self, parts: list[str]) -> list[list[int]]:
+        """The ids of each part, which begins with a space."""
+        return list(map(self.coder.encode_ordinary, parts))
 
 
 class PieceTokenizer:
-    """A sentencepiece model, which itself puts a space before each text."""
+    """A sentencepiece model, which itself puts a space before what it encodes."""
 
     def __init__(self, path: str) -> None:
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.tokens = Strings([
-            bytes([int(self.model.id_to_piece(k)[3:5], 16)]) if self.model.is_byte(k)
-            else self.model.id_to_piece(k).replace("▁", " ").encode()
-            for k in range(self.model.vocab_size())])
+        pieces = self.model.id_to_piece(list(range(self.model.vocab_size())))
+        self.tokens = Rows.of_bytes([
+            bytes([int(piece[3:5], 16)]) if self.model.is_byte(k) else piece.replace("▁", " ").encode()
+            for k, piece in enumerate(pieces)])
+        self.space = self.model.piece_to_id("▁")
+        # Only then can texts be cut before a space.
+        self.cut_at_spaces = not any("▁" in piece.lstrip("▁") for piece in pieces)
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+    def encode(self, parts: list[str]) -> list[list[int]]:
+        """The ids of each part, which begins with a space."""
+        found = self.model.encode([part[1:] for part in parts], num_threads=1)
+        return [ids if len(part) > 1 else [self.space] for part, ids in zip(parts, found)]
 
 
-@lru_cache(maxsize=2)
-def _tokenizers(byte_path: str, piece_path: str) -> tuple[ByteTokenizer, PieceTokenizer]:
-    return ByteTokenizer(byte_path), PieceTokenizer(piece_path)
+def parts_of(texts: pa.Array, cut: bool) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all texts, a space before each, and the number of parts up to each text's end.
+
+    A part begins at a space after a character that is surely no white space, so no token
+    of either tokenizer crosses its border. Without ``cut``, each text is one part.
+    """
+    spaced = pc.binary_join_element_wise("", texts, " ")
+    ends = np.cumsum(pc.binary_length(spaced).to_numpy(), dtype=np.int64)
+    data = np.frombuffer("".join(spaced.to_pylist()).encode(), np.uint8)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[0] = True
+    starts[ends] = True
+    if cut:
+        # After bytes of three, and after U+0085 and U+00A0, a space may continue white space.
+        last, second, third = data[2:-1], data[1:-2], data[:-3]
+        solid = (last > 0x20) & ~((second == 0xC2) & ((last == 0x85) | (last == 0xA0)))
+        solid &= (last < 0x80) | (third < 0xE1) | (third > 0xE3) | (second < 0x80)
+        starts[3:-1] |= solid & (data[3:] == 0x20)
+    offsets = np.flatnonzero(starts)
+    parts = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1,
+                                  [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return parts, np.searchsorted(offsets, ends)
+
+
+class Aligner:
+    """Two tokenizers that remember the ids of the parts they have seen."""
+
+    def __init__(self, byte_path: str, piece_path: str) -> None:
+        self.tokenizers = ByteTokenizer(byte_path), PieceTokenizer(piece_path)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids = [Rows(np.empty(0, np.int64), np.empty(0, np.int64))] * 2
+        self.exact = np.empty(0, bool)
+
+    def _learn(self, parts: list[str]) -> None:
+        exact = np.ones(len(parts), bool)
+        for side, tokenizer in enumerate(self.tokenizers):
+            found = tokenizer.encode(parts)
+            self.ids[side] = self.ids[side].and_lists(found)
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            numbers = np.fromiter(chain.from_iterable(found), np.int64, sizes.sum())
+            ends = np.append(0, np.cumsum(tokenizer.tokens.sizes[numbers]))[np.cumsum(sizes)].tolist()
+            joined = tokenizer.tokens.join(numbers).tobytes()
+            exact &= [joined[start:end] == part.encode()
+                      for start, end, part in zip([0, *ends], ends, parts)]
+        self.exact = np.concatenate((self.exact, exact))
+        self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+
+    def align(self, texts: pa.Array) -> tuple[np.ndarray, Alignment]:
+        """Which of the non-empty ``texts`` both tokenizers give back exactly, and their alignment."""
+        parts, ends = parts_of(texts, self.tokenizers[1].cut_at_spaces)
+        coded = parts.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [part for part in distinct if part not in self.known]
+        if len(self.known) + len(new) > REMEMBERED_PARTS:
+            self._forget()
+            new = distinct
+        if new:
+            self._learn(new)
+        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        places = places[coded.indices.to_numpy()]
+        counts = np.diff(ends, prepend=0)
+        right = np.logical_and.reduceat(self.exact[places], ends - counts)
+        if not right.all():
+            places = places[np.repeat(right, counts)]
+        ids = tuple(side.join(places) for side in self.ids)
+        sizes = tuple(one.tokens.sizes[numbers] for one, numbers in zip(self.tokenizers, ids))
+        lengths = pc.binary_length(texts).to_numpy()[right].astype(np.int64) + 1
+        return right, Alignment(ids, sizes, np.cumsum(lengths))
+
+
+@lru_cache(maxsize=1)
+def _aligner(byte_path: str, piece_path: str) -> Aligner:
+    return Aligner(byte_path, piece_path)
 
 
 @lru_cache(maxsize=2)
-def _written_ids(size: int) -> Strings:
+def _written_ids(size: int) -> Rows:
     """All ids below ``size`` in decimal, followed by a comma, by a bar and by a semicolon."""
-    return Strings([f"{k}{mark}".encode() for mark in ",|;" for k in range(size)])
+    return Rows.of_bytes([f"{k}{mark}".encode() for mark in ",|;" for k in range(size)])
 
 
 class Alignment:
     """The aligned tokens of several texts in a row.
 
-    ``ids`` has the token ids of both tokenizers, ``ends`` the byte at which each token
-    ends, ``links`` the two ids of each link. ``cuts`` has a row of positions for each
-    text border: in the tokens of both, in the groups and in the links.
+    ``ids`` has the token ids of both tokenizers, ``links`` the two ids of each link.
+    ``cuts`` has a row of positions for each text's end: in the tokens of both, in the
+    groups and in the links.
     """
 
     def __init__(self, ids: tuple[np.ndarray, np.ndarray], sizes: tuple[np.ndarray, np.ndarray],
                  text_ends: np.ndarray) -> None:
         self.ids = ids
-        self.ends = ends = tuple(np.cumsum(size) for size in sizes)
-        self.groups = np.intersect1d(*ends, assume_unique=True)
-        link_ends = np.union1d(*ends)
-        self.links = tuple(one[np.searchsorted(end, link_ends)] for one, end in zip(ids, ends))
-        self.cuts = np.array([np.searchsorted(where, text_ends, "right") for where in
-                              (*ends, self.groups, link_ends)]).T
+        ends = [np.cumsum(size) for size in sizes]
+        here = np.zeros((2, 1 + (text_ends[-1] if len(text_ends) else 0)), bool)
+        for side, end in zip(here, ends):
+            side[end] = True
+        both, any_end = here[0] & here[1], here[0] | here[1]
+        # At a byte, the token of each side that covers the byte before it.
+        covering = [np.cumsum(side) - side for side in here]
+        link_ends = np.flatnonzero(any_end)
+        self.links = tuple(one[cover[link_ends]] for one, cover in zip(ids, covering))
+        # For each group, the number of tokens of either side up to its end.
+        self.closed = [cover[both] + 1 for cover in covering]
+        self.group = [(np.cumsum(both) - both)[end] for end in ends]
+        self.cuts = np.array([np.cumsum(where)[text_ends] for where in (*here, both, any_end)]).T
 
     def written_groups(self) -> list[bytes]:
         """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
-        last = [np.searchsorted(end, self.groups) for end in self.ends]
-        size = 1 + max((int(one.max()) for one in self.ids if len(one)), default=0)
-        size = 1 << size.bit_length()
+        size = 1 << max((int(one.max()) for one in self.ids if len(one)), default=0).bit_length()
+        marked = []
+        for one, closed, mark in zip(self.ids, self.closed, (1, 2)):
+            one = one.copy()
+            one[closed - 1] += mark * size
+            marked.append(one)
+        # Before a token stand its own side's earlier ones and the other's in earlier groups,
+        # for those of the second side in their own group too.
         sequence = np.empty(sum(map(len, self.ids)), np.int64)
-        marks = []
-        for one, closing in zip((0, 1), (1, 2)):
-            mark = np.zeros(len(self.ids[one]), np.int64)
-            mark[last[one]] = closing
-            marks.append(self.ids[one] + mark * size)
-        # Before a token stand its own tokenizer's earlier ones and the other's earlier groups.
-        group = [np.searchsorted(self.groups, end) for end in self.ends]
-        before_b = np.concatenate(([0], last[1] + 1))
-        sequence[np.arange(len(self.ids[0])) + before_b[group[0]]] = marks[0]
-        sequence[np.arange(len(self.ids[1])) + last[0][group[1]] + 1] = marks[1]
+        before = np.append(0, self.closed[1])[self.group[0]]
+        sequence[np.arange(len(before)) + before] = marked[0]
+        before = self.closed[0][self.group[1]]
+        sequence[np.arange(len(before)) + before] = marked[1]
         written = _written_ids(size)
         text = written.join(sequence).tobytes()
-        ends = np.cumsum(written.sizes[sequence])[self.cuts[:, :2].sum(1) - 1]
-        return [text[start:end - 1] for start, end in zip([0, *ends[:-1]], ends)]
-
-
-def aligned(texts: list[str], byte_path: str, piece_path: str) -> tuple[np.ndarray, Alignment]:
-    """Which of the non-empty ``texts`` both tokenizers give back exactly, and their alignment."""
-    tokenizers = _tokenizers(byte_path, piece_path)
-    encoded = [one.encode(texts) for one in tokenizers]
-    raw = [b" " + text.encode() for text in texts]
-    lengths = np.array([len(one) for one in raw], np.int64)
-    right = np.ones(len(texts), bool)
-    flat = []
-    for tokenizer, ids in zip(tokenizers, encoded):
-        counts = np.array([len(one) for one in ids], np.int64)
-        flat.append(np.fromiter((k for one in ids for k in one), np.int64, counts.sum()))
-        ends = np.concatenate(([0], np.cumsum(tokenizer.tokens.sizes[flat[-1]])))[np.cumsum(counts)]
-        right &= np.diff(ends, prepend=0) == lengths
-        joined = tokenizer.tokens.join(flat[-1])
-        if right.all() and np.array_equal(joined, np.frombuffer(b"".join(raw), np.uint8)):
-            continue
-        joined = joined.tobytes()
-        right &= [joined[start:end] == one for start, end, one in zip([0, *ends[:-1]], ends, raw)]
-    if not right.all():
-        flat = [np.fromiter((k for one, good in zip(ids, right) if good for k in one), np.int64)
-                for ids in encoded]
-    sizes = tuple(one.tokens.sizes[ids] for one, ids in zip(tokenizers, flat))
-    return right, Alignment(tuple(flat), sizes, np.cumsum(lengths[right]))
+        ends = np.cumsum(written.sizes[sequence])[self.cuts[:, :2].sum(1) - 1].tolist()
+        return [text[start:end - 1] for start, end in zip([0, *ends], ends)]
 
 
 def _aligned_blocks(byte_path: str, piece_path: str):
@@ -183,23 +256,24 @@ def _aligned_blocks(byte_path: str, piece_path: str):
     """
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, max_bytes=BLOCK_BYTES):
-            right, found = aligned(batch["text"].to_pylist(), byte_path, piece_path)
+            right, found = _aligner(byte_path, piece_path).align(batch["text"])
             if not right.any():
                 continue
             rows = batch.filter(pa.array(right))
             counts = np.diff(found.cuts, axis=0, prepend=0)
-            pairs, places = np.unique(found.links[0] << 32 | found.links[1], return_inverse=True)
+            coded = pa.array(found.links[0] << 32 | found.links[1]).dictionary_encode()
+            pairs, places = coded.dictionary, coded.indices
             copies = np.repeat(rows["copies"].to_numpy(), counts[:, 3])
-            uses = np.bincount(places, copies, len(pairs)).astype(np.int64)
+            uses = pa.array(np.bincount(places, copies, len(pairs)).astype(np.int64))
             hashes = [hashlib.sha256(one).hexdigest() for one in found.written_groups()]
             borders = pa.array(np.append(0, found.cuts[:, 3]), pa.int32())
             others = pa.nulls(len(rows) - 1, pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([
                 pa.array([uuid.uuid4().hex] * len(rows)), rows["text_id"],
                 *(pa.array(column) for column in counts.T), pa.array(hashes),
-                pa.ListArray.from_arrays(borders, pa.array(places, pa.int32())),
-                pa.concat_arrays([pa.array([pairs], pa.list_(pa.int64())), others]),
-                pa.concat_arrays([pa.array([uses], pa.list_(pa.int64())), others]),
+                pa.ListArray.from_arrays(borders, places),
+                *(pa.concat_arrays([pa.ListArray.from_arrays([0, len(pairs)], values), others])
+                  for values in (pairs, uses)),
             ], ["block", "text_id", *MEASURES, "groups_sha256", "links", "pairs", "uses"])
     return align
 
