@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_table
 from . import (inner_product, learned_neighbours, license_scan, line_quality, line_runs, mixing,
-               pattern_packing, similarity_join, suffix_repeats, token_alignment, token_matrices)
+               pattern_packing, range_graph, similarity_join, suffix_repeats, token_alignment,
+               token_matrices)
 
 # Weights that are dealt to the sources in turn, by name.
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -76,3 +77,8 @@ def tokenizer_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return token_alignment.token_alignments(
         read_table(spark, base_dir, "documents"), tokenizer_path("byte_bpe_50k.json"),
         tokenizer_path("piece_bpe_32k.model"))
+
+
+def near_equal_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of embeddings of the same label that point almost the same way."""
+    return range_graph.near_duplicates(read_table(spark, base_dir, "embeddings"))
