@@ -30,9 +30,9 @@ from .words import text_slices
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 # Bytes of text that are aligned in one go and ask for their pair counts together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 # Parts of texts whose ids a Python worker remembers; beyond it, the memory starts anew.
-REMEMBERED_PARTS = 500_000
+REMEMBERED_PARTS = 200_000
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
