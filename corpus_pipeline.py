@@ -29,7 +29,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
     """Cut runs of lines that stood in earlier documents; drop documents with nothing else."""
     cut = without_repeated_lines(docs)
     changed = F.col("removed_lines") > 0
-    return (cut.where(~changed | (F.trim("text") != "") | F.col("text").isNull())
+    return (cut.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("n_chars", F.when(changed, F.length("text").cast("long"))
                         .otherwise(F.col("n_chars")))
             .select(*docs.columns))

@@ -36,16 +36,16 @@ def line_runs(docs: DataFrame, min_chars: int) -> DataFrame:
         .select("doc_id", "text_hash", F.col("lines.i").alias("numbers"),
                 F.expr("transform(lines, x -> xxhash64(x.t))").alias("hashes"),
                 F.expr("transform(lines, x -> length(x.t))").alias("chars"),
-                F.expr(r"transform(lines, x -> 1 + length(x.t) - length(translate(x.t, ' \t', '')))")
-                .alias("words"))
+                F.expr(r"transform(lines, x -> regexp_count(x.t, '[^\\x20\\x09-\\x0D]+'))").alias("words"))
         .withColumn("places", F.expr("sequence(0, size(chars) - 1)"))
-        .withColumns({"down": F.expr(f"transform(places, i -> struct(i AS first, {size(1)} AS n))"),
+        # A run as one number, four times its first line plus its lines; null if too short.
+        .withColumns({"down": F.expr(f"transform(places, i -> 4 * i + {size(1)})"),
                       "up": F.expr(f"transform(transform(places, i -> struct(i, {size(-1)} AS n)),"
-                                   " r -> struct(r.i - r.n + 1 AS first, r.n AS n))")})
-        .withColumn("runs", F.expr("array_distinct(filter(concat(down, up), r -> r.n IS NOT NULL))"))
+                                   " r -> 4 * (r.i - r.n + 1) + r.n)")})
+        .withColumn("runs", F.expr("array_distinct(filter(concat(down, up), r -> r IS NOT NULL))"))
         .select("doc_id", "text_hash", F.expr("""explode(transform(runs, r -> struct(
-            xxhash64(slice(hashes, r.first + 1, r.n)) AS hash,
-            numbers[r.first] AS start, numbers[r.first + r.n - 1] AS end)))""").alias("run"))
+            xxhash64(slice(hashes, (r div 4) + 1, r % 4)) AS hash,
+            numbers[r div 4] AS start, numbers[(r div 4) + r % 4 - 1] AS end)))""").alias("run"))
         .select("doc_id", "text_hash", "run.*"))
 
 
@@ -74,21 +74,26 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 200) -> DataFrame:
 
     All rows and columns stay; a text whose every line stood earlier becomes
     empty. Any repeated run of lines goes that has ``min_chars`` characters, 50
-    words or three lines, also within one text; shorter ones stay. The first copy of a line always stays. Rows that agree in doc_id and
-    text count as one document and are treated alike. Null and empty texts are
+    words or three lines, also within one text; shorter ones stay. The first copy of a
+    line always stays. Rows that agree in doc_id and text count as one document and are
+    treated alike. Null and empty texts are
     unchanged. ``removed_lines`` replaces a column of that name.
     """
-    spans = (repeated_spans(docs.select("doc_id", "text"), min_chars)
-             .groupBy(F.col("doc_id").alias("span_doc_id"), F.col("text_hash").alias("span_text_hash"))
-             .agg(F.collect_set(F.struct("start", "end")).alias("line_spans")))
-    joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("span_doc_id"))
-                       & (F.xxhash64("text") == F.col("span_text_hash")), "left")
-    kept = F.expr(r"""filter(split(text, '\n'),
-                      (x, i) -> NOT exists(line_spans, s -> i BETWEEN s.start AND s.end))""")
-    lines = F.size(F.split("text", "\n"))
-    cut = joined.withColumn("kept_lines", F.when(F.col("line_spans").isNotNull(), kept))
-    removed = F.when(F.col("line_spans").isNotNull(), lines - F.size("kept_lines")).otherwise(0)
-    return (cut.withColumn("removed_lines", removed)
-            .withColumn("text", F.when(F.col("line_spans").isNotNull(),
-                                       F.array_join("kept_lines", "\n")).otherwise(F.col("text")))
-            .drop("span_doc_id", "span_text_hash", "line_spans", "kept_lines"))
+    spans = (repeated_spans(docs.select("doc_id", "text"), min_chars).groupBy("doc_id", "text_hash")
+             .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+             .withColumn("gone", F.expr(
+                 "array_distinct(flatten(transform(spans, s -> sequence(s.start, s.end))))")))
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row"))
+    found = rows.join(spans, F.col("row.doc_id").eqNullSafe(F.col("doc_id"))
+                      & (F.xxhash64("row.text") == F.col("text_hash")), "left")
+    # Twice the number of each line, plus one if it goes, in the order of the lines.
+    marks = F.expr(r"""array_sort(concat(
+        transform(array_except(sequence(0, size(split(row.text, '\n')) - 1), gone), i -> 2 * i),
+        transform(gone, i -> 2 * i + 1)))""")
+    lines = F.arrays_zip(F.split("row.text", "\n").alias("line"), marks.alias("mark"))
+    kept = F.transform(F.filter(lines, lambda x: x["mark"] % 2 == 0), lambda x: x["line"])
+    text = F.when(F.col("gone").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("row.text"))
+    columns = [(text if name == "text" else F.col("row").getField(name)).alias(name)
+               for name in docs.columns if name != "removed_lines"]
+    return found.select(*columns, F.when(F.col("gone").isNotNull(), F.size("gone")).otherwise(0)
+                        .alias("removed_lines"))

@@ -275,6 +275,22 @@ def test_blocks_repeated_within_a_text_are_cut_whole(spark):
     assert {r.doc_id: r.text for r in line_runs.without_repeated_lines(docs).collect()} == want
 
 
+def test_short_lines_with_wide_gaps_stay(spark):
+    table = "Name:" + " " * 55 + "value"
+    docs = spark.createDataFrame([(1, table, 1), (2, table, 2)], "doc_id long, text string, spans int")
+    assert {(r.text, r.removed_lines) for r in line_runs.without_repeated_lines(docs).collect()} == \
+        {(table, 0)}
+
+
+def test_texts_of_many_lines(spark):
+    # Every pair of 60,000 lines would take minutes; half of them are repeated further down.
+    lines = [f"line {k} " + "x" * 40 for k in range(30_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines + ["middle"] + lines), "x")],
+                                 "doc_id long, text string, `kept.lines` string")
+    row = line_runs.without_repeated_lines(docs).first()
+    assert row.removed_lines == 30_000 and row.text == "\n".join(lines + ["middle"])
+
+
 def test_line_quality_learns_from_labels(spark, odd_docs, no_docs):
     rng = random.Random(4)
 
