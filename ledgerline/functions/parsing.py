@@ -12,10 +12,11 @@ from pyspark.sql import types as T
 
 from ..schemas import MONEY
 
-# A plain decimal number: optional minus sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+# A plain decimal number: optional minus sign, digits, optional fraction. Unlike $, \z
+# doesn't match before a line break at the end.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # An ISO calendar date written yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -146,10 +146,11 @@ def review_issues(replies: DataFrame) -> DataFrame:
 
 
 def finding_counts(reviews: DataFrame) -> DataFrame:
-    """Findings per file and severity, per file, and in total, via one rollup.
+    """Findings per file and severity, per file, and in total.
 
     Severity is trimmed and upper-cased, null becoming UNKNOWN. Reviews with
-    no findings still give their file a row with 0.
+    no findings still give their file a row with 0, and the total has a row
+    even without any review.
     """
     exploded = reviews.select("file_path", F.explode_outer("findings").alias("f"))
     sev = F.when(F.col("f").isNotNull(),
@@ -157,10 +158,15 @@ def finding_counts(reviews: DataFrame) -> DataFrame:
     rolled = (exploded.withColumn("severity", sev)
                       .rollup("file_path", "severity")
                       .agg(F.count("f").alias("findings"), F.grouping_id().alias("_g")))
-    level = (F.when(F.col("_g") == 0, "file_severity").when(F.col("_g") == 1, "file")
-              .otherwise("total"))
-    return (rolled.where(~((F.col("_g") == 0) & F.col("severity").isNull()))
-                  .select(level.alias("level"), "file_path", "severity", "findings"))
+    level = F.when(F.col("_g") == 0, "file_severity").otherwise("file")
+    per_file = (rolled.where((F.col("_g") == 1) | ((F.col("_g") == 0) & F.col("severity").isNotNull()))
+                      .select(level.alias("level"), "file_path", "severity", "findings"))
+    nothing = F.lit(None).cast("string")
+    total = reviews.where("findings IS NOT NULL").agg(F.coalesce(F.sum(F.size(F.filter("findings", lambda f: f.isNotNull()))), F.lit(0))
+                        .alias("findings"))
+    return per_file.unionByName(total.select(
+        F.lit("total").alias("level"), nothing.alias("file_path"), nothing.alias("severity"),
+        "findings"))
 
 
 def span_summary(spans: DataFrame) -> DataFrame:

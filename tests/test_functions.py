@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.hashing import error_fingerprint, last_line, surrogate_key
 from ledgerline.functions.metrics import pct_half_up
 from ledgerline.functions.parsing import parse_amount, parse_date
+from ledgerline.operators.oplogs import finding_counts
 from ledgerline.functions.stats import chi2_upper_tail, ks_critical
 
 
@@ -72,3 +73,20 @@ def test_chi_square_tail_known_values():
 def test_ks_critical_value():
     assert ks_critical(100, 100) == pytest.approx(1.358 * math.sqrt(0.02))
     assert ks_critical(0, 5) is None
+
+
+def test_line_breaks_after_dates_and_amounts_are_malformed(spark):
+    df = spark.createDataFrame([("2024-01-15", "4.50"), ("2024-01-15\n", "4.50\n")], "d string, a string")
+    assert [tuple(map(str, r)) for r in df.select(parse_date("d"), parse_amount("a")).collect()] == \
+        [("2024-01-15", "4.50"), ("None", "None")]
+
+
+def test_finding_counts_have_a_total_without_reviews(spark):
+    schema = "file_path string, findings array<struct<severity string, line int>>"
+    assert [tuple(r) for r in finding_counts(spark.createDataFrame([], schema)).collect()] == \
+        [("total", None, None, 0)]
+    rows = finding_counts(spark.createDataFrame(
+        [("a.sql", [(" low", 1), (None, None), None]), ("a.sql", None), ("b.sql", [])], schema))
+    assert {tuple(r) for r in rows.collect()} == {
+        ("file_severity", "a.sql", "LOW", 1), ("file_severity", "a.sql", "UNKNOWN", 1),
+        ("file", "a.sql", None, 2), ("file", "b.sql", None, 0), ("total", None, None, 2)}
