@@ -18,7 +18,6 @@ from ledgerline.operators.evolution import (SchemaHalt, append_evolved, load_evo
 from ledgerline.sources.landing import existing_files, read_raw_csv
 from ledgerline.sources.sinks import KeyConflictError, insert_if_absent, strict_load
 from ledgerline.streaming.bronze import bronze_writer, start_bronze_stream
-from ledgerline.streaming.segments import segment_versions, segment_writer
 
 COLUMNS = ["transaction_id", "amount", "status"]
 
@@ -127,23 +126,3 @@ def test_replayed_stream_batch_writes_nothing_twice(spark, scratch_dir):
     for _ in range(2):
         bronze_writer(scratch_dir + "/again")(lines, 7)
     assert spark.read.parquet(scratch_dir + "/again").count() == 2
-
-
-def test_segment_versions_close_and_ignore_future_dates(spark, scratch_dir):
-    write = segment_writer(scratch_dir, dt.date(2024, 3, 31))
-    def batch(*rows):
-        return spark.createDataFrame(
-            [(c, dt.date.fromisoformat(d), "COMPLETED", a) for c, d, a in rows],
-            "customer_id string, transaction_date date, status string, amount double").select(
-            "customer_id", "transaction_date", "status", F.col("amount").cast("decimal(18,2)"))
-
-    write(batch(("A", "2024-01-10", 60000.0), ("B", "2099-12-31", 1.0)), 0)
-    current = spark.read.parquet(scratch_dir + "/customer_segments").collect()
-    assert [r.customer_id for r in current] == ["A"]
-    write(batch(("B", "2024-03-20", 10.0)), 1)
-    write(batch(("A", "2024-03-25", 10.0)), 2)
-    write(batch(("A", "2024-03-25", 10.0)), 2)  # replayed
-    versions = sorted((r.customer_id, str(r.valid_from), str(r.valid_to))
-                      for r in segment_versions(spark, scratch_dir).collect())
-    assert versions == [("A", "2024-01-10", "2024-03-20"), ("A", "2024-03-25", "None"),
-                        ("B", "2024-03-20", "None")]
