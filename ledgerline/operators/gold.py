@@ -54,6 +54,34 @@ def daily_summary(silver: DataFrame) -> DataFrame:
                   .drop("_failed"))
 
 
+def customer_spend(silver: DataFrame, *by: str) -> DataFrame:
+    """COMPLETED spend per customer and payment method, and per ``by`` if given."""
+    completed = silver.where(F.col("status") == COMPLETED)
+    return (completed.groupBy("customer_id", "payment_method", *by)
+                     .agg(F.sum("amount").alias("spent"),
+                          F.count(F.lit(1)).alias("n"),
+                          F.min("transaction_date").alias("first_date"),
+                          F.max("transaction_date").alias("last_date")))
+
+
+def ltv_from_spend(spend: DataFrame) -> DataFrame:
+    """Lifetime value per customer from one row per customer and payment method."""
+    # Highest count first, then the lowest method name: min over (-n, method).
+    best = F.min(F.when(F.col("payment_method").isNotNull(),
+                        F.struct((-F.col("n")).alias("neg_n"), F.col("payment_method"))))
+    return (spend.groupBy("customer_id")
+                 .agg(F.sum("spent").cast(MONEY).alias("total_spent"),
+                      F.sum("n").alias("total_txns"),
+                      F.min("first_date").alias("first_txn_date"),
+                      F.max("last_date").alias("last_txn_date"),
+                      best.alias("_best"))
+                 .select("customer_id", "total_spent", "total_txns",
+                         (F.col("total_spent").cast("double") / F.col("total_txns"))
+                         .alias("avg_txn_value"),
+                         "first_txn_date", "last_txn_date",
+                         F.col("_best.payment_method").alias("preferred_payment_method")))
+
+
 def customer_ltv(silver: DataFrame) -> DataFrame:
     """Lifetime value per customer over COMPLETED rows only.
 
@@ -62,26 +90,7 @@ def customer_ltv(silver: DataFrame) -> DataFrame:
     most frequent non-null one with ties going to the alphabetically lowest.
     No customer's rows are ever collected together.
     """
-    completed = silver.where(F.col("status") == COMPLETED)
-    per_method = (completed.groupBy("customer_id", "payment_method")
-                           .agg(F.sum("amount").alias("spent"),
-                                F.count(F.lit(1)).alias("n"),
-                                F.min("transaction_date").alias("first_date"),
-                                F.max("transaction_date").alias("last_date")))
-    # Highest count first, then the lowest method name: min over (-n, method).
-    best = F.min(F.when(F.col("payment_method").isNotNull(),
-                        F.struct((-F.col("n")).alias("neg_n"), F.col("payment_method"))))
-    return (per_method.groupBy("customer_id")
-                      .agg(F.sum("spent").cast(MONEY).alias("total_spent"),
-                           F.sum("n").alias("total_txns"),
-                           F.min("first_date").alias("first_txn_date"),
-                           F.max("last_date").alias("last_txn_date"),
-                           best.alias("_best"))
-                      .select("customer_id", "total_spent", "total_txns",
-                              (F.col("total_spent").cast("double") / F.col("total_txns"))
-                              .alias("avg_txn_value"),
-                              "first_txn_date", "last_txn_date",
-                              F.col("_best.payment_method").alias("preferred_payment_method")))
+    return ltv_from_spend(customer_spend(silver))
 
 
 def merchant_daily_metrics(silver: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from ..functions.metrics import revenue
 from ..operators import gold
 from ..schemas import MONEY
 from ..session import materialized, new_work_dir
+from ..sources.sinks import switch_table
 from . import core, inputs
 
 log = logging.getLogger(__name__)
@@ -29,15 +30,11 @@ def publish_layers(spark: SparkSession, bronze: DataFrame, silver: DataFrame,
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE {database} LOCATION '{new_work_dir(spark, 'catalog')}'")
 
-    def publish(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").saveAsTable(f"{database}.{name}")
-        return spark.table(f"{database}.{name}")
-
-    bronze = publish(bronze, "bronze_transactions")
-    silver = publish(silver, "silver_transactions")
+    bronze = switch_table(bronze, f"{database}.bronze_transactions")
+    silver = switch_table(silver, f"{database}.silver_transactions")
     log.info("rows dropped between Bronze and Silver: %d", bronze.count() - silver.count())
-    publish(gold.merchant_performance(silver), "gold_merchant_performance")
-    publish(gold.daily_summary(silver), "gold_daily_summary")
+    switch_table(gold.merchant_performance(silver), f"{database}.gold_merchant_performance")
+    switch_table(gold.daily_summary(silver), f"{database}.gold_daily_summary")
 
 
 def control_totals(spark: SparkSession, database: str = DATABASE) -> DataFrame:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,17 +61,45 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
+# Copies made by this thread within each open dropping_copies block.
+_OPEN_BLOCKS = threading.local()
+
+
+def _file_system(spark: SparkSession, path: str):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 def materialized(df: DataFrame, name: str = "staged") -> DataFrame:
     """``df`` computed once, written as Parquet below the shared folder and read back.
 
     This cuts the lineage of a result that a job reads several times, so it
     is neither recomputed nor lost with an executor, and gives the planner its
     true size. The copy is removed when the application ends, since the
-    returned DataFrame may be read until then.
+    returned DataFrame may be read until then, or with the block of
+    :func:`dropping_copies` that it was made in.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    folder, files = _file_system(spark, path)
+    files.deleteOnExit(folder)
+    for made in getattr(_OPEN_BLOCKS, "made", [])[-1:]:
+        made.append(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def dropping_copies(spark: SparkSession) -> Iterator[None]:
+    """A block whose :func:`materialized` copies are removed at its end.
+
+    For work that repeats while the application runs, like micro-batches.
+    """
+    blocks = _OPEN_BLOCKS.__dict__.setdefault("made", [])
+    blocks.append([])
+    try:
+        yield
+    finally:
+        for path in blocks.pop():
+            folder, files = _file_system(spark, path)
+            files.delete(folder, True)

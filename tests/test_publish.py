@@ -6,11 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import gold
 from ledgerline.plans import feeds, inputs, publish, reports
 from ledgerline.plans.defaults import NOW
+from ledgerline.session import dropping_copies, materialized
+from ledgerline.sources.sinks import append_rows, materialize, switch_table
 from oracle_compare import normalized
 
 
@@ -64,3 +67,48 @@ def test_settlements_are_passed_or_quarantined(spark, sf_tiny, scratch_dir):
     assert spark.read.parquet(os.path.join(root, "settlements")).count() == rows.get("PASS", 0)
     held = spark.read.parquet(os.path.join(root, "settlements_quarantine"))
     assert held.count() == rows.get("HALT", 0)
+
+
+def _failing(spark):
+    """Rows of which the last ones can't be computed."""
+    return spark.range(0, 1000, 1, 4).select(
+        F.when(F.col("id") == 999, F.raise_error(F.lit("broken for the test")).cast("long"))
+        .otherwise(F.col("id")).alias("id"))
+
+
+def test_failed_refresh_leaves_the_old_table(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "table")
+    materialize(spark.range(5), path)
+    with pytest.raises(Exception, match="broken for the test"):
+        materialize(_failing(spark), path)
+    assert spark.read.parquet(path).count() == 5
+    materialize(spark.read.parquet(path).where("id < 3"), path)  # from the table itself
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_switched_table_is_old_or_new(spark, scratch_dir):
+    spark.sql(f"CREATE DATABASE switching LOCATION '{scratch_dir}/switching'")
+    switch_table(spark.range(5), "switching.numbers")
+    reader = spark.table("switching.numbers")
+    with pytest.raises(Exception, match="broken for the test"):
+        switch_table(_failing(spark), "switching.numbers")
+    assert spark.table("switching.numbers").count() == 5
+    assert switch_table(spark.table("switching.numbers").where("id > 3"), "switching.numbers").count() == 1
+    assert reader.count() == 5  # whoever began to read before still can
+    assert switch_table(spark.range(2).selectExpr("'x' AS name"), "switching.numbers").columns == ["name"]
+
+
+def test_copies_go_with_their_block(spark):
+    with dropping_copies(spark):
+        copy = materialized(spark.range(3))
+        folder = os.path.dirname(copy.inputFiles()[0].removeprefix("file://"))
+        assert os.path.isdir(folder)
+    assert not os.path.exists(folder)
+    assert materialized(spark.range(3)).count() == 3
+
+
+def test_appended_rows_get_defaults(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "appended")
+    append_rows(spark.range(2), path, {"kind": "a", "id": 7}, ["kind"])
+    append_rows(spark.createDataFrame([(5, "b")], "id long, kind string"), path, {"kind": "a"}, ["kind"])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).collect()) == [(0, "a"), (1, "a"), (5, "b")]
