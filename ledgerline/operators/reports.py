@@ -36,10 +36,31 @@ def _rank_top(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFram
     With ``n`` the ordering is a distributed top-k and only ``n`` rows are
     ranked; ``order`` must end with a unique key so ranks are deterministic.
     """
-    ordered = df.orderBy(*order)
-    if n is not None:
-        ordered = ordered.limit(n)
-    return ordered.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    if n is None:
+        return _rank_all(df, order)
+    return df.orderBy(*order).limit(n).withColumn(
+        "rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def _rank_all(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``rank`` from 1 in ``order`` to all rows, over many tasks.
+
+    The rows are dealt to partitions by ranges of ``order`` and numbered there; a row's
+    rank is its number plus the rows of the partitions before its own.
+    """
+    place = F.monotonically_increasing_id()  # the partition, then 33 bits for the row in it
+    placed = materialized(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                          .withColumn("_place", place), "ranked")
+    part = F.shiftright("_place", 33)
+    before, offsets = 0, []
+    for row in placed.groupBy(part.alias("part")).count().orderBy("part").collect():
+        offsets.append((row["part"], before))
+        before += row["count"]
+    parts = df.sparkSession.createDataFrame(offsets, "_part long, _before long")  # one row each
+    return (placed.join(F.broadcast(parts), part == F.col("_part"))
+            .withColumn("rank", (F.col("_before") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1)
+                        .cast("int"))
+            .drop("_place", "_part", "_before"))
 
 
 def _number_text(value: float) -> str:
@@ -120,10 +141,7 @@ def monthly_merchant_report(silver: DataFrame) -> DataFrame:
 
 
 def top_merchants_by_revenue(perf: DataFrame, n: int | None = 10) -> DataFrame:
-    """Merchants by completed revenue, highest first; ``n=None`` ranks all.
-
-    The full ranking orders one row per merchant id.
-    """
+    """Merchants by completed revenue, highest first; ``n=None`` ranks all."""
     rows = perf.where(F.col("merchant_id").isNotNull()).select(
         "merchant_id", "merchant_name", "total_revenue", "txn_count")
     ranked = _rank_top(rows, [F.col("total_revenue").desc(), F.col("merchant_id").asc()], n)

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import gold, monitoring, profile, quality, reports
+from ..operators.load_summaries import period_profile, store_summaries
 from ..schemas import SILVER_COLUMNS
-from ..session import materialized
+from ..session import materialized, new_work_dir
 from . import defaults, inputs
 
 JANUARY = (dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+PROFILED_COLUMNS = ["transaction_id", "amount", "status", "merchant_id", "customer_id",
+                    "transaction_date", "payment_method"]
 MARCH = (dt.date(2024, 3, 1), dt.date(2024, 3, 31))
 
 
@@ -77,6 +80,14 @@ def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.profile_table(inputs.silver(spark, base_dir).select(*SILVER_COLUMNS))
 
 
+def period_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A profile of each month's raw loads, from the small summaries stored per load."""
+    path = new_work_dir(spark, "load-summaries")
+    store_summaries(spark, inputs.transactions_feed(spark, base_dir), PROFILED_COLUMNS, path)
+    return (period_profile(spark.read.parquet(path), F.trunc("load_date", "month"))
+            .withColumnRenamed("period", "month"))
+
+
 def profile_distinct_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch-based distinct counts for every raw column, exact when small."""
     return profile.approx_distinct_profile(inputs.transactions_feed(spark, base_dir))
