@@ -46,12 +46,15 @@ def fit_categories(labelled: DataFrame) -> PipelineModel | None:
 
 
 def predict_categories(names: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """``names`` with ``predicted_category``, null for a null or blank ``merchant_name``."""
-    if model is None:
-        return names.withColumn("predicted_category", F.lit(None).cast("string"))
+    """``names`` with ``predicted_category``, null for a null or blank ``merchant_name``.
+
+    Without a model, every name gets the first of the categories.
+    """
     written = F.element_at(F.array(*[F.lit(c) for c in CATEGORIES]),
                            F.col("_predicted").cast("int") + 1)
     named = F.coalesce(F.col("merchant_name"), F.lit("")).rlike(r"\S")
+    if model is None:
+        return names.withColumn("predicted_category", F.when(named, F.lit(CATEGORIES[0])))
     scored = model.transform(names.withColumn("_given", F.col("merchant_name"))
                              .withColumn("merchant_name", F.coalesce("merchant_name", F.lit(""))))
     return (scored.withColumn("predicted_category", F.when(named, written))

@@ -10,7 +10,9 @@ picklable, since Spark ships it to the executors.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import Protocol
 
@@ -26,19 +28,31 @@ class TextModel(Protocol):
         """The model's answer for one input; raise to report a failure."""
 
 
+def key_sentence(text: str) -> str:
+    """The sentence of a text that shares the most words with its others, for its length.
+
+    Sentences are linked by the words they have in common, and the one with the most
+    links counts, wherever it stands; the first of several, and "" for a blank text.
+    """
+    sentences = [s.strip() for s in re.split(r"(?<=[.!?])\s+|[\r\n]+", text) if s.strip()]
+    words = [set(re.findall(r"\w+", s.lower())) for s in sentences]
+    found_in = Counter(word for one in words for word in one)
+    links = [sum(found_in[word] - 1 for word in one) / math.sqrt(len(one) or 1) for one in words]
+    return sentences[links.index(max(links))] if sentences else ""
+
+
 class KeywordModel:
     """A small offline model: keyword classification, lexicon sentiment,
-    leading-words summary and pattern extraction. Completion and translation
+    the key sentence as summary and pattern extraction. Completion and translation
     need a generative model and raise, so their rows carry an error.
     """
 
     def __init__(self, labels: dict[str, Sequence[str]] | None = None,
                  positive: Sequence[str] = (), negative: Sequence[str] = (),
-                 summary_words: int = 12, pattern: str | None = None) -> None:
+                 pattern: str | None = None) -> None:
         self.labels = {k: [w.lower() for w in v] for k, v in (labels or {}).items()}
         self.positive = {w.lower() for w in positive}
         self.negative = {w.lower() for w in negative}
-        self.summary_words = summary_words
         self.pattern = pattern
 
     def run(self, task: str, text: str) -> str:
@@ -53,7 +67,7 @@ class KeywordModel:
             neg = sum(w in self.negative for w in words)
             return str(0.0 if pos + neg == 0 else (pos - neg) / (pos + neg))
         if task == "summarize":
-            return " ".join(text.split()[: self.summary_words])
+            return key_sentence(text)
         if task == "extract":
             if not self.pattern:
                 raise ValueError("no extraction pattern configured")

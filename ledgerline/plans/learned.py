@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import learned
+from ..operators import incidents, learned
 from ..session import materialized
 from . import inputs
 
@@ -70,3 +70,24 @@ def fraud_ranking_quality(spark: SparkSession, base_dir: str, scored: DataFrame)
         below += row["fair"]
         frauds += row["fraud"]
     return wins / (frauds * below) if frauds and below else None
+
+
+def incident_summaries(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """The most telling sentence of every incident report, learned from readers' marks.
+
+    Every fifth report is held out. The model is saved to ``model_path``, if given.
+    """
+    reports = inputs.table(spark, base_dir, "incident_reports")
+    held_out = F.col("report_id") % 5 == 0
+    model = incidents.fit_summaries(reports.where(~held_out))
+    if model_path and model:
+        model.save(model_path)
+    return incidents.summaries(reports, model).withColumn("held_out", held_out)
+
+
+def summary_agreement(spark: SparkSession, base_dir: str, summarized: DataFrame) -> float | None:
+    """How often the summary of a held-out report is the sentence that a reader marked."""
+    marks = inputs.table(spark, base_dir, "incident_reports").where("marked_sentence IS NOT NULL")
+    right = F.col("summary").eqNullSafe(incidents.trimmed("marked_sentence"))
+    return (summarized.where("held_out").join(marks, "report_id")
+            .agg(F.avg(right.cast("double"))).first()[0])

@@ -19,8 +19,8 @@ from ..operators import gold, quality, reports as report_ops, settlement_files
 from ..operators.silver import StageCounts, quality_gate, quarantine
 from ..schemas import COMPLETED
 from ..session import materialized
-from ..sources.sinks import materialize, overwrite_partitions
-from . import defaults, feeds, inputs
+from ..sources.sinks import materialize, overwrite_partitions, write_run_metadata
+from . import defaults, feeds, inputs, learned
 from . import quality as quality_jobs
 
 log = logging.getLogger(__name__)
@@ -138,3 +138,22 @@ def run_checks_or_fail(spark: SparkSession, root: str) -> DataFrame:
     results = materialized(quality.run_checks(silver, suite), "check-results")
     quality.enforce(results, suite)
     return results
+
+
+def publish_models(spark: SparkSession, base_dir: str, root: str, run_id: str) -> dict[str, float | None]:
+    """Learn all models, and save each with its results and its quality on held-out labels.
+
+    Models are kept by run below ``root/models``; the latest results are tables there.
+    Returns the measured qualities.
+    """
+    jobs = {"merchant_categories": (learned.merchant_category_model, learned.category_accuracy),
+            "fraud_scores": (learned.fraud_detector, learned.fraud_ranking_quality),
+            "incident_summaries": (learned.incident_summaries, learned.summary_agreement)}
+    found = {}
+    for name, (job, quality_of) in jobs.items():
+        folder = _path(root, f"models/{name}")
+        materialize(job(spark, base_dir, f"{folder}/run={run_id}"), _path(root, name))
+        found[name] = quality_of(spark, base_dir, spark.read.parquet(_path(root, name)))
+        log.info("%s: %s on held-out labels", name, found[name])
+    write_run_metadata(spark, [{"run_id": run_id, **found}], _path(root, "models/quality"))
+    return found
