@@ -21,18 +21,20 @@ def max_score_search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
     to a score. Dimensions are ordered by that range. The last ones are
     non-essential: a vector at its lowest in all others can't reach the score
     to beat even at its highest in these. Essential lists are read for all
-    vectors, the others only for those whose bound still competes. All sums
-    are whole numbers below 2**53, so double precision is exact.
+    vectors, the others only for those whose bound still competes. Sums are exact:
+    in double precision below 2**53, which is fastest, else in 64-bit integers.
     """
-    lists = np.ascontiguousarray(vectors.T, dtype=np.float64)
+    largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0))
+    number = np.float64 if largest * vectors.shape[1] < 2 ** 53 else np.int64
+    lists = np.ascontiguousarray(vectors.T, dtype=number)
     least, most = lists.min(1), lists.max(1)
     found_q, found_v, found_s = [], [], []
-    for row, (query_id, query) in enumerate(zip(query_ids, queries.astype(np.float64))):
+    for row, (query_id, query) in enumerate(zip(query_ids, queries.astype(number))):
         ends = np.stack((query * least, query * most))
         low, high = ends.min(0), ends.max(0)
         order = np.argsort(low - high, kind="stable")
-        ahead = np.append(np.cumsum(high[order][::-1])[::-1], 0.0)  # the most that is to come
-        behind = np.concatenate(([0.0], np.cumsum(low[order])))
+        ahead = np.append(np.cumsum(high[order][::-1])[::-1], number(0))  # the most that is to come
+        behind = np.append(number(0), np.cumsum(low[order]))
         others = ids != query_id
         wanted = min(k, int(others.sum()))
         if not wanted:

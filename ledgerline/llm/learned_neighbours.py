@@ -135,8 +135,8 @@ def nearest_neighbours(vectors: DataFrame, k: int = 10, query_step: int = 100, p
     score`` with the exact distance as score, ties to the smaller id. The index
     is fitted to ``sample_rows`` vectors (those with the lowest hash of their
     id) and holds every vector. A query searches as many of the ``parts`` as
-    the sample's own neighbours need for ``target_recall``; a query whose parts
-    hold fewer than ``k`` vectors gets those. Rows without an id and
+    the sample's own neighbours need for ``target_recall``, and further ones until
+    they hold ``k`` others. Rows without an id and
     vectors that are null, empty, zero or hold null or non-finite components
     take no part; of rows with the same id, the smallest vector counts; vectors
     of another length than the sample's most common one are compared among
@@ -159,13 +159,20 @@ def nearest_neighbours(vectors: DataFrame, k: int = 10, query_step: int = 100, p
         found = pd.Series([[others]] * len(column), index=column.index)
         if same.any():
             scores = router.scores(np.stack(column[same].to_list()))
-            ranked = np.argsort(-scores, axis=1, kind="stable")[:, :router.probes]
+            ranked = np.argsort(-scores, axis=1, kind="stable")
             found[same] = pd.Series(ranked.tolist(), index=column.index[same])
         return found
 
     placed = materialized(rows.withColumn("parts", likely_parts("vector")), "placed-vectors")
     home = placed.select(F.col("parts")[0].alias("part"), "vec_id", "vector")
-    queries = (placed.where(F.col("vec_id") % query_step == 0)
-               .select(F.explode("parts").alias("part"), "vec_id", "vector"))
+    held = {row["part"]: row["count"] for row in home.groupBy("part").count().collect()}
+    sizes = F.array(*[F.lit(held.get(part, 0)) for part in range(others + 1)])  # a number for each part
+    # The first parts that are too small together, the query itself included.
+    short = F.expr(f"""size(filter(transform(sequence(1, size(parts)), n -> aggregate(
+        slice(parts, 1, n), 0L, (held, part) -> held + sizes[part])), held -> held <= {k}))""")
+    queries = (placed.where(F.col("vec_id") % query_step == 0).withColumn("sizes", sizes)
+               .withColumn("searched", F.greatest(short + 1, F.lit(router.probes)))
+               .select(F.explode(F.slice("parts", F.lit(1), F.col("searched"))).alias("part"),
+                       "vec_id", "vector"))
     return best_matches(home, queries, lambda *block: nearest_in_block(*block, k), k,
                         "double", highest=False)

@@ -51,3 +51,28 @@ def test_neighbours_reach_nine_tenths_recall(spark, vectors):
         hits.append(len(want & {v for _, v, _ in mine}) / 10)
     assert np.mean(hits) >= 0.9
     assert nearest_neighbours(table.limit(0)).count() == 0
+
+
+def test_large_components_are_summed_exactly(spark):
+    rng = np.random.default_rng(1)
+    points = rng.choice([-1, 1], (120, 6)) * rng.uniform(39_000, 41_000, (120, 6)).astype("f4")
+    table = spark.createDataFrame([(k, [float(x) for x in point]) for k, point in enumerate(points)],
+                                  "vec_id long, embedding array<float>")
+    whole = [[int(np.floor(1024 * float(x))) for x in point] for point in points]
+    want = set()
+    for query in (0, 100):
+        scores = [(-sum(a * b for a, b in zip(whole[query], other)), k)
+                  for k, other in enumerate(whole) if k != query]
+        want |= {(query, rank, k, -score) for rank, (score, k) in enumerate(sorted(scores)[:10], 1)}
+    assert {tuple(row) for row in top_inner_products(table).collect()} == want
+
+
+def test_uneven_clusters_fill_every_query(spark):
+    rng = np.random.default_rng(6)
+    sizes = [4, 5, 6, 8, 17, 60, 100]
+    points = np.concatenate([50 * rng.normal(size=8) + rng.normal(size=(n, 8)) for n in sizes])
+    table = spark.createDataFrame([(k, [float(x) for x in point]) for k, point in enumerate(points)],
+                                  "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, query_step=1)
+    counts = {row["query_id"]: row["count"] for row in found.groupBy("query_id").count().collect()}
+    assert counts == {k: 10 for k in range(sum(sizes))}
