@@ -27,12 +27,14 @@ def reject_bad(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut runs of lines that stood in earlier documents; drop documents with nothing else."""
-    cut = without_repeated_lines(docs)
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
+    cut = without_repeated_lines(docs.select("doc_id", "text", row))
     changed = F.col("removed_lines") > 0
+    new = {"text": F.col("text"),
+           "n_chars": F.when(changed, F.length("text").cast("long")).otherwise(F.col("document.n_chars"))}
     return (cut.where(~changed | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("n_chars", F.when(changed, F.length("text").cast("long"))
-                        .otherwise(F.col("n_chars")))
-            .select(*docs.columns))
+            .select(*[new.get(name, F.col("document").getField(name)).alias(name)
+                      for name in docs.columns]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

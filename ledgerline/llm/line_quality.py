@@ -198,6 +198,4 @@ def scored_documents(docs: DataFrame, labels: DataFrame, least_score: float = 0.
 def good_documents(docs: DataFrame, labels: DataFrame, least_score: float = 0.3,
                    sample_rows: int = 2048) -> DataFrame:
     """The rows of ``docs``, all columns kept, whose quality reaches ``least_score``."""
-    score = quality_score(docs, labels, sample_rows)
-    return (docs.withColumn("line_quality_score", score)
-            .where(F.col("line_quality_score") >= least_score).drop("line_quality_score"))
+    return docs.where(quality_score(docs, labels, sample_rows) >= least_score)

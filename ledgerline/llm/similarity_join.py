@@ -32,6 +32,9 @@ FANOUT = 8
 
 _MULTIPLIERS = scrambled(np.arange(1, ROWS * BUCKETS + 1, dtype=np.uint64)).astype(np.uint32) | 1
 
+# Most bytes of n-grams that go to the searches in one batch, unless one set has more.
+BATCH_BYTES = 64 << 20
+
 
 def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     """The sorted distinct hashes of each text's ``n``-word sequences.
@@ -217,8 +220,10 @@ def similarity_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) ->
                     content, node = grams.tobytes(), batch["node"][k].as_py()
                     rows += [(*search.values(), node, content)
                              for search in batch["searches"][k].as_py()]
-            for start in range(0, len(rows), 1000):
-                columns = zip(*rows[start:start + 1000])
+            largest = max((len(row[-1]) for row in rows), default=0)
+            step = max(1, min(1000, BATCH_BYTES // max(largest, 1)))
+            for start in range(0, len(rows), step):
+                columns = zip(*rows[start:start + step])
                 kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, kind) for values, kind in zip(columns, kinds)],
@@ -288,9 +293,9 @@ def one_of_each_group(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFra
               .select("one.doc_id", "one.text_hash")
               .union(groups.where("group_key IS NULL").select("doc_id", "text_hash")))
     stays = chosen.select(F.col("doc_id").alias("staying_id"), F.col("text_hash").alias("staying_hash"))
-    row = F.row_number().over(W.partitionBy("doc_id", "staying_text").orderBy(F.lit(1)))
-    return (docs.withColumn("staying_text", F.xxhash64("text"))
-            .join(stays, F.col("doc_id").eqNullSafe(F.col("staying_id"))
-                  & (F.col("staying_text") == F.col("staying_hash")), "left_semi")
-            .withColumn("staying_row", row).where("staying_row = 1")
-            .drop("staying_text", "staying_row"))
+    rows = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"),
+                       "doc_id", F.xxhash64("text").alias("text_hash"))
+    copy = F.row_number().over(W.partitionBy("doc_id", "text_hash").orderBy(F.lit(1)))
+    return (rows.join(stays, F.col("doc_id").eqNullSafe(F.col("staying_id"))
+                      & (F.col("text_hash") == F.col("staying_hash")), "left_semi")
+            .withColumn("copy", copy).where("copy = 1").select("document.*"))

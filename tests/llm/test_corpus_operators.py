@@ -9,8 +9,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerline.llm import (components, license_scan, line_quality, line_runs, mixing,
                             pattern_packing, similarity_join, suffix_repeats, token_matrices)
 
@@ -369,3 +371,42 @@ def test_common_licenses_are_told_apart(spark):
     for row in license_scan.license_notices(docs).collect():
         found[row.doc_id].append(row.license)
     assert [found[k] for k in range(len(texts))] == list(texts.values())
+
+
+def test_similar_groups_in_batches_of_any_size(spark, odd_docs, monkeypatch):
+    whole = {tuple(row) for row in similarity_join.similar_groups(odd_docs).collect()}
+    monkeypatch.setattr(similarity_join, "BATCH_BYTES", 1)
+    assert {tuple(row) for row in similarity_join.similar_groups(odd_docs).collect()} == whole
+
+
+def test_pipeline_stages_keep_columns_and_drop_blank_texts(spark, odd_docs, no_docs):
+    lines = "\n".join(f"line {k} of a passage that stands in two documents, once with breaks" for k in range(9))
+    extra = [(50, lines), (51, lines + "\n\n"), (52, "own words\n" + lines)]
+    docs = odd_docs.unionByName(
+        spark.createDataFrame(extra, "doc_id long, text string"), allowMissingColumns=True).withColumns(
+        {name: F.lit(1) for name in ("n_chars", "kept_lines", "removed_lines", "staying_text", "staying_row",
+                                   "line_quality_score")})
+    cut = corpus_pipeline.cut_repeated_lines(spark, docs, "")
+    assert cut.columns == docs.columns
+    texts = {row.doc_id: row.text for row in cut.where("doc_id >= 50").collect()}
+    assert texts == {50: lines, 52: "own words"}
+    for stage in (corpus_pipeline.cut_repeated_lines, corpus_pipeline.drop_near_copies,
+                  corpus_pipeline.mix_sources):
+        for rows in (docs, docs.limit(0)):
+            found = stage(spark, rows, "")
+            assert found.columns == docs.columns and (rows is docs) == (found.count() > 0)
+
+
+def test_quality_stage_keeps_good_documents_whole(spark, tmp_path):
+    # Made-up texts, of which every third is junk.
+    texts = [("#### %%% BUY!! $$$" if k % 3 == 0 else "the river runs past a tree") for k in range(90)]
+    rows = [*enumerate(texts), (900, None), (901, ""), (902, texts[1])]
+    docs = spark.createDataFrame([(k, t, 0.5) for k, t in rows],
+                                 "doc_id long, text string, line_quality_score double")
+    (spark.range(90).selectExpr("id AS doc_id", "cast(id % 3 > 0 AS int) AS quality")
+     .write.parquet(str(tmp_path / "labels.parquet")))
+    kept = corpus_pipeline.reject_bad(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    ids = {row.doc_id for row in kept.collect()}
+    assert ids - {900, 901} == {k for k in range(90) if k % 3} | {902}
+    assert corpus_pipeline.reject_bad(spark, docs.limit(0), str(tmp_path)).count() == 0
