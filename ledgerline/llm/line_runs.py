@@ -1,7 +1,9 @@
 """Removing runs of lines that already stood earlier in the corpus.
 
-A run is one long line or a few short ones. All runs of all documents are
-compared by hash; where one stood earlier, the later copy's lines go.
+A run is one long line or a few short ones. Winnowing keeps the line with the
+lowest hash of every run as its fingerprint, so equal runs always share one. Only
+where a fingerprint stands in several places are the runs around it compared, up
+and down; where one stood earlier, the later copy's lines go.
 """
 
 from __future__ import annotations
@@ -15,11 +17,12 @@ RUN_WORDS = 50  # a run of so many words is long enough, however few characters
 
 
 def line_runs(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id, text_hash, hash, start, end`` of the shortest runs from and up to every line.
+    """The shortest runs at every line, as ``doc_id, text_hash, fingerprint, line, hash, start, end``.
 
     Blank lines are passed over. A run is long enough with ``min_chars``
     characters, 50 words or three lines. Going both down and up from each line
     makes the runs inside a longer repeated passage cover it to both ends.
+    ``fingerprint`` is the lowest hash of a line in the run, and ``line`` where it stands.
     """
     def size(step: int) -> str:
         enough = "({0} >= {1} OR {2} >= {3})"
@@ -43,19 +46,36 @@ def line_runs(docs: DataFrame, min_chars: int) -> DataFrame:
                       "up": F.expr(f"transform(transform(places, i -> struct(i, {size(-1)} AS n)),"
                                    " r -> 4 * (r.i - r.n + 1) + r.n)")})
         .withColumn("runs", F.expr("array_distinct(filter(concat(down, up), r -> r IS NOT NULL))"))
+        .withColumn("runs", F.expr("""transform(runs, r -> struct(
+            r div 4 AS first, slice(hashes, (r div 4) + 1, r % 4) AS hashes))"""))
         .select("doc_id", "text_hash", F.expr("""explode(transform(runs, r -> struct(
-            xxhash64(slice(hashes, (r div 4) + 1, r % 4)) AS hash,
-            numbers[r div 4] AS start, numbers[(r div 4) + r % 4 - 1] AS end)))""").alias("run"))
+            array_min(r.hashes) AS fingerprint,
+            numbers[r.first + array_position(r.hashes, array_min(r.hashes)) - 1] AS line,
+            xxhash64(r.hashes) AS hash,
+            numbers[r.first] AS start, numbers[r.first + size(r.hashes) - 1] AS end)))""").alias("run"))
         .select("doc_id", "text_hash", "run.*"))
 
 
+def runs_at_matches(runs: DataFrame) -> DataFrame:
+    """The ``runs`` whose fingerprint stands in several places of the corpus.
+
+    Before the shuffle, neighbouring runs with one fingerprint become one row, and
+    so do a task's copies of a common line.
+    """
+    place = F.xxhash64("doc_id", "text_hash", "line")
+    matches = (runs.groupBy("fingerprint").agg(F.min(place).alias("one"), F.max(place).alias("other"))
+               .where("one != other").select("fingerprint"))
+    return runs.join(matches, "fingerprint").drop("fingerprint", "line")
+
+
 def repeated_spans(docs: DataFrame, min_chars: int = 200) -> DataFrame:
     """``doc_id, text_hash, start, end``: line spans that stood earlier in the corpus.
 
     Earlier means a smaller ``doc_id`` (null last), or a line further up in
     the same text. The first place of a run is never part of its own span.
     """
-    runs = materialized(line_runs(docs, min_chars), "line-runs")
+    runs = materialized(runs_at_matches(materialized(line_runs(docs, min_chars), "line-runs")),
+                        "matched-runs")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash", "start", "end")
     first = (runs.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("places"))
              .where("places > 1").select("hash", "origin"))

@@ -277,6 +277,37 @@ def test_blocks_repeated_within_a_text_are_cut_whole(spark):
     assert {r.doc_id: r.text for r in line_runs.without_repeated_lines(docs).collect()} == want
 
 
+def lines_left(texts: list[str]) -> list[list[str]]:
+    """The lines with text outside of long enough runs that stood earlier, by trying every run."""
+    first, gone = {}, set()
+    for doc, text in enumerate(texts):
+        lines = [(number, line.strip()) for number, line in enumerate(text.split("\n")) if line.strip()]
+        for at in range(len(lines)):
+            for size in (1, 2, 3):
+                run = lines[at:at + size]
+                content = tuple(line for _, line in run)
+                words = sum(len(line.split()) for line in content)
+                if len(run) < size or not (size == 3 or words >= 50 or sum(map(len, content)) >= 200):
+                    continue
+                origin, end = first.setdefault(content, ((doc, run[0][0]), run[-1][0]))
+                if origin != (doc, run[0][0]):
+                    gone |= {(doc, number) for number in range(run[0][0], run[-1][0] + 1)
+                             if doc != origin[0] or number > end}
+    return [[line for number, line in enumerate(text.split("\n"))
+             if line.strip() and (doc, number) not in gone] for doc, text in enumerate(texts)]
+
+
+def test_cut_lines_match_every_run_tried(spark):
+    rng = random.Random(11)
+    pool = ["", " ", "}", "a b", *(f"short {k}" for k in range(12)), *(f"{k} " + "m" * 110 for k in range(12)),
+            *(f"{k} " + "w " * 26 for k in range(8)), *(f"{k} " + "long" * 55 for k in range(6))]
+    texts = ["\n".join(rng.choice(pool) for _ in range(rng.randrange(1, 14))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = {row.doc_id: [line for line in row.text.split("\n") if line.strip()]
+           for row in line_runs.without_repeated_lines(docs).collect()}
+    assert [got[doc] for doc in range(len(texts))] == lines_left(texts)
+
+
 def test_short_lines_with_wide_gaps_stay(spark):
     table = "Name:" + " " * 55 + "value"
     docs = spark.createDataFrame([(1, table, 1), (2, table, 2)], "doc_id long, text string, spans int")
