@@ -35,6 +35,19 @@ def parse_date(c: str | Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast(T.DateType()))
 
 
+def repaired_amount(c: str | Column) -> Column:
+    """Amount text without one leading currency sign and without commas between thousands."""
+    text = F.regexp_replace(F.trim(_col(c)), "^[₹$€]", "")
+    grouped = text.rlike(r"^-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z")
+    return F.when(grouped, F.replace(text, F.lit(","), F.lit(""))).otherwise(text)
+
+
+def repaired_date(c: str | Column) -> Column:
+    """Dates written yyyy/MM/dd or dd-MM-yyyy as yyyy-MM-dd; other text is kept."""
+    slashes = F.regexp_replace(_col(c), r"^([0-9]{4})/([0-9]{2})/([0-9]{2})\z", "$1-$2-$3")
+    return F.regexp_replace(slashes, r"^([0-9]{2})-([0-9]{2})-([0-9]{4})\z", "$3-$2-$1")
+
+
 def is_blank_id(c: str | Column) -> Column:
     """True when an identifier is null or the empty string."""
     col = _col(c)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.metrics import revenue
 from ..operators import gold
+from ..operators.column_links import column_links
 from ..schemas import MONEY
 from ..session import materialized, new_work_dir
 from ..sources.sinks import switch_table
@@ -17,6 +18,9 @@ from . import core, inputs
 log = logging.getLogger(__name__)
 
 DATABASE = "ledgerline"
+# The tables whose text columns are compared with each other.
+LINKED_TABLES = ("txn_feed", "merchant_dim", "customer_dim", "promotions", "settlements",
+                 "fraud_reviews", "job_runs", "error_events")
 
 
 def publish_layers(spark: SparkSession, bronze: DataFrame, silver: DataFrame,
@@ -66,3 +70,8 @@ def layer_control_totals(spark: SparkSession, base_dir: str,
     publish_layers(spark, inputs.transactions_feed(spark, base_dir),
                    core.silver_build(spark, base_dir, max_reject_pct))
     return materialized(control_totals(spark), "control-totals")
+
+
+def join_discovery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which text columns refer to which columns of other tables, and how completely."""
+    return column_links({name: inputs.table(spark, base_dir, name) for name in LINKED_TABLES})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import parse_date
-from ..operators import oplogs
+from ..operators import oplogs, report_search, traces
 from . import inputs
 
 
@@ -53,6 +53,17 @@ def span_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return oplogs.span_summary(inputs.table(spark, base_dir, "llm_spans"))
 
 
+def trace_bottlenecks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long every traced question took, its tokens, and the step that held it up."""
+    return traces.trace_bottlenecks(inputs.table(spark, base_dir, "llm_spans"))
+
+
+def similar_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three incident reports that read most like each job error."""
+    return report_search.similar_reports(inputs.table(spark, base_dir, "error_events"),
+                                         inputs.table(spark, base_dir, "incident_reports"))
+
+
 def delivery_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Settlement file deliveries per gateway and ISO week.
 

@@ -982,6 +982,105 @@ SELECT date_value AS transaction_date, loaded AS load_date, revenue_before, reve
        revenue_after - revenue_before AS change
 FROM series WHERE revenue_after <> revenue_before""")
 
+TRACE_BOTTLENECKS_SQL = """
+WITH closed AS (
+  SELECT *, epoch_us(start_time) AS s, epoch_us(end_time) AS e FROM llm_spans
+  WHERE end_time >= start_time),
+nested AS (
+  SELECT p.trace_id, p.span_id, c.s, c.e, greatest(p.s, least(p.e, c.s)) AS cut_s,
+         greatest(p.s, least(p.e, c.e)) AS cut_e
+  FROM closed p JOIN closed c ON c.trace_id = p.trace_id AND c.parent_span_id = p.span_id),
+cuts AS (
+  SELECT trace_id, span_id, s AS t FROM closed UNION SELECT trace_id, span_id, e FROM closed
+  UNION SELECT trace_id, span_id, cut_s FROM nested UNION SELECT trace_id, span_id, cut_e FROM nested),
+pieces AS (
+  SELECT *, lead(t) OVER (PARTITION BY trace_id, span_id ORDER BY t) AS u FROM cuts),
+own AS (
+  SELECT trace_id, span_id, SUM(u - t) AS self FROM pieces p
+  WHERE NOT EXISTS (SELECT 1 FROM nested n WHERE n.trace_id = p.trace_id AND n.span_id = p.span_id
+                    AND n.s <= p.t AND n.e >= p.u)
+  GROUP BY trace_id, span_id),
+ranked AS (
+  SELECT c.trace_id, c.span_id, c.name, COALESCE(o.self, 0) AS self,
+         row_number() OVER (PARTITION BY c.trace_id ORDER BY COALESCE(o.self, 0) DESC, c.span_id) AS rn
+  FROM closed c LEFT JOIN own o ON o.trace_id = c.trace_id AND o.span_id = c.span_id),
+latency AS (SELECT trace_id, (MAX(e) - MIN(s)) / 1000.0 AS latency_ms FROM closed GROUP BY trace_id)
+SELECT a.trace_id, COUNT(*) AS spans, COUNT(*) FILTER (WHERE a.status = 'ERROR') AS error_spans,
+       SUM(COALESCE(prompt_tokens, 0) + COALESCE(completion_tokens, 0)) AS tokens,
+       any_value(l.latency_ms) AS latency_ms, any_value(r.span_id) AS slowest_span_id,
+       any_value(r.name) AS slowest_name, any_value(r.self / 1000.0) AS slowest_ms
+FROM llm_spans a LEFT JOIN latency l ON l.trace_id = a.trace_id
+LEFT JOIN ranked r ON r.trace_id = a.trace_id AND r.rn = 1
+GROUP BY a.trace_id"""
+
+SIMILAR_INCIDENTS_SQL = r"""
+WITH texts AS (
+  SELECT report_id, [lower(w) FOR w IN regexp_extract_all(body, '[\p{L}\p{Nd}]+')] AS words
+  FROM incident_reports WHERE regexp_matches(body, '[\p{L}\p{Nd}]')),
+size AS (SELECT COUNT(*) AS n, AVG(len(words)) AS mean FROM texts),
+held AS (SELECT report_id, len(words) AS d, unnest(words) AS word FROM texts),
+counted AS (SELECT report_id, d, word, COUNT(*) AS f FROM held GROUP BY ALL),
+holders AS (SELECT word, COUNT(*) AS nw FROM counted GROUP BY word),
+asked AS (
+  SELECT DISTINCT error_id, lower(unnest(regexp_extract_all(error_text, '[\p{L}\p{Nd}]+'))) AS word
+  FROM error_events),
+scored AS (
+  SELECT error_id, report_id,
+         round(SUM(ln(1 + (n - nw + 0.5) / (nw + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * d / mean)), 6) AS score
+  FROM asked JOIN counted USING (word) JOIN holders USING (word), size GROUP BY error_id, report_id)
+SELECT * FROM (
+  SELECT error_id, row_number() OVER (PARTITION BY error_id ORDER BY score DESC, report_id) AS rank,
+         report_id, score FROM scored)
+WHERE rank <= 3"""
+
+
+def gold_days_without(load_date: str) -> str:
+    """Gold per merchant and day, over all loads but that of ``load_date``."""
+    return GOLD_MERCHANT_DAILY_SQL.replace(
+        "FROM txn_feed", f"FROM txn_feed WHERE load_date <> DATE '{load_date}'")
+
+
+LOAD_ROLLBACK_SQL = f"""
+SELECT COALESCE(b.merchant_id, a.merchant_id) AS merchant_id,
+       COALESCE(b.report_date, a.report_date) AS report_date,
+       COALESCE(b.total_revenue, 0) AS revenue_before, COALESCE(a.total_revenue, 0) AS revenue_after,
+       COALESCE(b.txn_count, 0) AS txn_count_before, COALESCE(a.txn_count, 0) AS txn_count_after,
+       b.failure_rate_pct AS failure_rate_before, a.failure_rate_pct AS failure_rate_after
+FROM ({GOLD_MERCHANT_DAILY_SQL}) b FULL JOIN ({gold_days_without("2024-02-15")}) a
+  ON a.merchant_id IS NOT DISTINCT FROM b.merchant_id AND a.report_date = b.report_date
+WHERE (b.total_revenue, b.txn_count, b.failure_rate_pct)
+  IS DISTINCT FROM (a.total_revenue, a.txn_count, a.failure_rate_pct)"""
+
+REPAIRED_FEED = r"""(
+  SELECT * REPLACE (
+    CASE WHEN regexp_full_match(bare, '-?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?') THEN replace(bare, ',', '')
+         ELSE bare END AS amount,
+    CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}/[0-9]{2}/[0-9]{2}')
+           THEN replace(transaction_date, '/', '-')
+         WHEN regexp_full_match(transaction_date, '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+           THEN concat_ws('-', transaction_date[7:10], transaction_date[4:5], transaction_date[1:2])
+         ELSE transaction_date END AS transaction_date)
+  FROM (SELECT *, regexp_replace(trim(amount), '^[₹$€]', '') AS bare FROM txn_feed))"""
+
+QUARANTINE_REPLAY_SQL = f"""
+SELECT a.transaction_id, CASE WHEN b.transaction_id IS NULL THEN 'ADDED' ELSE 'REPLACED' END AS effect,
+       b.amount AS amount_before, a.amount AS amount_after,
+       b.transaction_date AS transaction_date_before, a.transaction_date AS transaction_date_after
+FROM ({SILVER_BUILD_SQL.replace("FROM txn_feed", "FROM " + REPAIRED_FEED)}) a
+LEFT JOIN ({SILVER_BUILD_SQL}) b ON b.transaction_id = a.transaction_id
+WHERE (a.amount, a.status, a.merchant_id, a.customer_id, a.transaction_date, a.payment_method,
+       a.ingestion_timestamp)
+  IS DISTINCT FROM (b.amount, b.status, b.merchant_id, b.customer_id, b.transaction_date, b.payment_method,
+                    b.ingestion_timestamp)"""
+
+CUSTOMER_ERASURE_SQL = """
+SELECT customer_id,
+       (SELECT COUNT(*) FROM txn_feed t WHERE t.customer_id = c.customer_id) AS transactions,
+       (SELECT COUNT(*) FROM promotions p WHERE p.customer_id = c.customer_id) AS promotions,
+       (SELECT COUNT(*) FROM fraud_reviews f WHERE f.customer_id = c.customer_id) AS reviews
+FROM customer_dim c WHERE customer_id LIKE '%7'"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "silver_build": SILVER_BUILD_SQL,
     "silver_quarantine": SILVER_QUARANTINE_SQL,
@@ -1061,4 +1160,9 @@ ORACLE_SQL: dict[str, str] = {
     "category_dashboard": CATEGORY_DASHBOARD_SQL,
     "settlement_file_gate": SETTLEMENT_FILE_GATE_SQL,
     "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
+    "trace_bottlenecks": TRACE_BOTTLENECKS_SQL,
+    "similar_incidents": SIMILAR_INCIDENTS_SQL,
+    "load_rollback": LOAD_ROLLBACK_SQL,
+    "quarantine_replay": QUARANTINE_REPLAY_SQL,
+    "customer_erasure": CUSTOMER_ERASURE_SQL,
 }
