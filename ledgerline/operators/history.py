@@ -58,3 +58,41 @@ def segment_history(silver: DataFrame, start: dt.date, end: dt.date,
     return (starts.withColumn("valid_to", F.lead("day").over(by_day))
                   .select("customer_id", "segment", F.col("day").alias("valid_from"),
                           "valid_to", F.col("valid_to").isNull().alias("is_current")))
+
+
+def extend_history(history: DataFrame, silver: DataFrame, start: dt.date, last: dt.date,
+                   end: dt.date, days: int = 30, restated: DataFrame | None = None) -> DataFrame:
+    """``history``, made for the snapshots ``start..last``, with those up to ``end`` added.
+
+    Only transactions of the new days, and those that leave the window on them, are
+    read. Of the stored versions only the current ones of customers with such
+    transactions can change: one is closed where the segment changes, and goes on where
+    it doesn't. Customers in ``restated`` (``customer_id``), whose transactions up to
+    ``last`` were corrected since, get a whole new history.
+    """
+    kept = history
+    if restated is not None:
+        restated = restated.select("customer_id").distinct()
+        kept = history.join(restated, "customer_id", "left_anti")
+    day = last + dt.timedelta(days=1)
+    recent = silver.where(F.col("transaction_date").between(day - dt.timedelta(days=days), end))
+    if restated is not None:
+        recent = recent.join(restated, "customer_id", "left_anti")
+    fresh = materialized(segment_history(recent, day, end, days), "new-versions")
+
+    touched = fresh.select("customer_id").distinct()
+    current = kept.where("is_current")
+    by_start = Window.partitionBy("customer_id").orderBy("valid_from")
+    versions = ["customer_id", "segment", "valid_from"]
+    merged = (current.join(touched, "customer_id", "left_semi").select(*versions)
+              .unionByName(fresh.select(*versions))
+              .withColumn("_prev", F.lag("segment").over(by_start))
+              .where("_prev IS NULL OR _prev != segment")
+              .withColumn("valid_to", F.lead("valid_from").over(by_start))
+              .select(*versions, "valid_to", F.col("valid_to").isNull().alias("is_current")))
+    result = (kept.where("NOT is_current").unionByName(current.join(touched, "customer_id", "left_anti"))
+              .unionByName(merged))
+    if restated is not None:
+        result = result.unionByName(
+            segment_history(silver.join(restated, "customer_id", "left_semi"), start, end, days))
+    return result
