@@ -148,9 +148,13 @@ def latest_first(df: DataFrame, order: Sequence[str] = SILVER_TIE_BREAKERS) -> l
 
 def dedup_latest(df: DataFrame, key: str | Sequence[str] = "transaction_id",
                  order: Sequence[str] = SILVER_TIE_BREAKERS) -> DataFrame:
-    """One row per key: the latest version (see :func:`latest_first`)."""
+    """One row per key: the latest version (see :func:`latest_first`).
+
+    Nearly every row is the only version of its key, so rows are dealt by key before
+    they are sorted: a task sorts one shuffle partition, not a whole split of the input.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return dedup_by_order(df, keys, latest_first(df, order))
+    return dedup_by_order(df.repartition(*keys), keys, latest_first(df, order))
 
 
 def dedup_first(df: DataFrame, key: str = "transaction_id",

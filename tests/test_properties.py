@@ -114,6 +114,18 @@ def test_dedup_with_hot_key(spark):
     assert out["HOT"]["ingestion_timestamp"] == dt.datetime(2024, 1, 1) + dt.timedelta(minutes=2999)
 
 
+def test_dedup_deals_rows_by_key_before_sorting(spark, tmp_path):
+    # Made-up rows.
+    rows = [(f"T{i}", i, dt.datetime(2024, 1, 1)) for i in range(100)]
+    spark.createDataFrame(rows, "transaction_id string, amount long, ingestion_timestamp timestamp"
+                          ).write.parquet(f"{tmp_path}/rows")
+    latest = dedup_latest(spark.read.parquet(f"{tmp_path}/rows"), order=["amount"])
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan.split("Exchange")[1]
+    assert latest.count() == 100
+
+
 def test_suspicious_merchants_brute_force(spark, sf_small):
     silver = inputs.silver(spark, sf_small).toPandas()
     silver = silver[silver["merchant_id"].notna()]
