@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ledgerline.operators import quality
 from ledgerline.operators.evolution import (SchemaHalt, append_evolved, load_evolved,
                                             migration_notes, read_evolved)
-from ledgerline.sources.landing import existing_files, read_raw_csv
+from ledgerline.sources.landing import existing_files, find_headers, read_raw_csv
 from ledgerline.sources.sinks import KeyConflictError, insert_if_absent, strict_load
 from ledgerline.streaming.bronze import bronze_writer, start_bronze_stream
 
@@ -126,3 +126,13 @@ def test_replayed_stream_batch_writes_nothing_twice(spark, scratch_dir):
     for _ in range(2):
         bronze_writer(scratch_dir + "/again")(lines, 7)
     assert spark.read.parquet(scratch_dir + "/again").count() == 2
+
+
+def test_headers_with_marks_within_names_are_found(spark):
+    # Made-up lines: a mark or a quote may stand inside a name, and data may hold one name.
+    lines = [("a", '\ufeff"transaction_id","am"ount'), ("a", "T1,5.00"), ("b", " status , amount"),
+             ("b", "amount,T2"), ("c", "T3,7.00")]
+    found = find_headers(spark.createDataFrame(lines, "_file_path string, value string"),
+                         ["transaction_id", "amount", "status"])
+    assert {row["_file_path"]: row["_names"] for row in found.collect()} == {
+        "a": ["transaction_id", "amount"], "b": ["status", "amount"]}
