@@ -40,7 +40,7 @@ def bronze_writer(bronze_path: str):
         if first is None:
             return
         now = F.lit(first["ingestion_timestamp"])
-        # A batch has a bounded number of files, hence of headers.
+        # A batch has a bounded number of bytes, hence of headers.
         headers = F.broadcast(find_headers(batch, BRONZE_BUSINESS_COLUMNS))
         rows = match_headers(batch, headers, BRONZE_BUSINESS_COLUMNS)
         landed = F.regexp_extract("_file_path", DELIVERY_PATH, 1)
@@ -57,14 +57,15 @@ def bronze_writer(bronze_path: str):
 
 
 def start_bronze_stream(spark: SparkSession, watched: str, bronze_path: str,
-                        checkpoint: str, max_files_per_batch: int = 1000,
+                        checkpoint: str, max_bytes_per_batch: int = 1 << 30,
                         available_now: bool = True) -> StreamingQuery:
     """Start ingesting CSV files arriving below ``watched`` into ``bronze_path``.
 
     With ``available_now`` the stream processes what has arrived and stops;
-    otherwise it keeps watching. Either way it resumes from ``checkpoint``.
+    otherwise it keeps watching. Either way it resumes from ``checkpoint``. A
+    micro-batch is bounded by its bytes, so many small files don't make many batches.
     """
-    reader = (spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = (spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
               .option("recursiveFileLookup", True))
     lines = text_lines(reader, watched).withColumn("ingestion_timestamp", F.current_timestamp())
     return start(lines, bronze_writer(bronze_path), checkpoint, available_now)
