@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from ..functions.parsing import is_blank_id, parse_amount, parse_date
 from ..schemas import COMPLETED, FAILED, PENDING, REFUNDED, UNMATCHED
 from ..session import materialized
-from .silver import build_silver
+from .silver import (dedup_by_order, enrich_merchants, filter_valid, latest_first,
+                     with_parsed)
 
 
 class CheckFailed(RuntimeError):
@@ -290,19 +291,25 @@ def strip_upper(c: str) -> Column:
     return F.upper(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
 
 
-def repair_raw(bronze: DataFrame, columns: Sequence[str] = ("status", "payment_method",
-                                                              "merchant_id")) -> DataFrame:
+# Neither a transaction's id nor whether Silver accepts it depends on these columns' spelling.
+REPAIRED_COLUMNS = ("status", "payment_method", "merchant_id")
+
+
+def repair_raw(bronze: DataFrame, columns: Sequence[str] = REPAIRED_COLUMNS) -> DataFrame:
     """Idempotent clean-up: the given columns stripped and upper-cased."""
     return bronze.withColumns({c: strip_upper(c) for c in columns})
 
 
-def silver_snapshot_stats(silver: DataFrame, label: str) -> DataFrame:
-    return silver.agg(F.lit(label).alias("snapshot"),
-                      F.count(F.lit(1)).alias("silver_rows"),
-                      F.count_if(F.col("quality_flag") == "CLEAN").alias("clean_rows"),
-                      F.count_if(F.col("status") == COMPLETED).alias("completed_rows"),
-                      F.coalesce(F.sum(F.when(F.col("status") == COMPLETED, F.col("amount"))),
-                                 F.lit(0)).cast("decimal(18,2)").alias("revenue"))
+def _snapshot_stats(label: str) -> Column:
+    """Figures of the Silver rows whose ``snapshot`` is ``label``."""
+    here = F.col("snapshot") == label
+    completed = here & (F.col("status") == COMPLETED)
+    return F.struct(F.lit(label).alias("snapshot"),
+                    F.count_if(here).alias("silver_rows"),
+                    F.count_if(here & (F.col("quality_flag") == "CLEAN")).alias("clean_rows"),
+                    F.count_if(completed).alias("completed_rows"),
+                    F.coalesce(F.sum(F.when(completed, F.col("amount"))), F.lit(0))
+                    .cast("decimal(18,2)").alias("revenue"))
 
 
 def repair_impact(bronze: DataFrame, merchants: DataFrame,
@@ -310,12 +317,16 @@ def repair_impact(bronze: DataFrame, merchants: DataFrame,
     """Silver rows and revenue before and after the clean-up fixes.
 
     The raw table is never changed; when ``snapshot_path`` is given the
-    repaired rows are written there as a new snapshot and read back.
+    repaired rows are written there as a new snapshot. Valid rows are dealt by
+    id once, as they were given; each task then builds Silver from both versions.
     """
-    repaired = repair_raw(bronze)
     if snapshot_path is not None:
-        repaired.write.mode("errorifexists").parquet(snapshot_path)
-        repaired = bronze.sparkSession.read.parquet(snapshot_path)
-    before = silver_snapshot_stats(build_silver(bronze, merchants), "before")
-    after = silver_snapshot_stats(build_silver(repaired, merchants), "after")
-    return before.unionByName(after)
+        repair_raw(bronze).write.mode("errorifexists").parquet(snapshot_path)
+    dealt = filter_valid(with_parsed(bronze)).repartition("transaction_id")
+    both = dealt.withColumn("snapshot", F.explode(F.array(F.lit("before"), F.lit("after"))))
+    both = both.withColumns({c: F.when(F.col("snapshot") == "after", strip_upper(c)).otherwise(F.col(c))
+                             for c in REPAIRED_COLUMNS})
+    latest = dedup_by_order(both, ["transaction_id", "snapshot"], latest_first(both))
+    stats = enrich_merchants(latest, merchants).agg(
+        F.array(_snapshot_stats("before"), _snapshot_stats("after")).alias("stats"))
+    return stats.select(F.inline("stats"))

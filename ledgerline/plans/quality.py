@@ -67,7 +67,7 @@ def domain_violations(spark: SparkSession, base_dir: str,
 def repair_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver rows and revenue before and after the idempotent clean-up fixes."""
     return quality.repair_impact(inputs.transactions_feed(spark, base_dir),
-                                 inputs.merchants(spark, base_dir))
+                                 inputs.merchants(spark, base_dir), new_work_dir(spark, "repaired"))
 
 
 def null_rates(spark: SparkSession, base_dir: str) -> DataFrame:

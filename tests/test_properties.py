@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import monitoring, quality, reports
 from ledgerline.operators.oplogs import FENCED_BLOCK
-from ledgerline.operators.silver import dedup_latest
+from ledgerline.operators.silver import build_silver, dedup_latest
 from ledgerline.plans import inputs, oplogs, quality as quality_jobs, reports as report_jobs
 
 
@@ -94,6 +94,27 @@ def test_repair_is_idempotent(spark, sf_tiny):
     assert once[1][1:] == twice[0][1:] == twice[1][1:]
 
 
+def test_repair_reads_the_rows_once(spark, sf_tiny, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    feed, dim = inputs.transactions_feed(spark, sf_tiny), inputs.merchants(spark, sf_tiny)
+    rows = quality.repair_impact(feed.withColumn("amount", counted.asNondeterministic()("amount")), dim)
+    before, after = rows.collect()
+    assert read.value == feed.count()
+    for row, bronze in ((before, feed), (after, quality.repair_raw(feed))):
+        silver = build_silver(bronze, dim)
+        assert row["silver_rows"] == silver.count()
+        assert row["clean_rows"] == silver.where("quality_flag = 'CLEAN'").count()
+        assert row["revenue"] == silver.where("status = 'COMPLETED'").agg(F.sum("amount")).first()[0]
+    quality.repair_impact(feed, dim, f"{scratch_dir}/repaired")
+    assert spark.read.parquet(f"{scratch_dir}/repaired").count() == feed.count()
+
+
 def test_alerts_follow_rules(spark, sf_small):
     slos = quality_jobs.evaluate_slos(spark, sf_small).toPandas()
     alerts = quality_jobs.evaluate_alerts(spark, sf_small).toPandas()
