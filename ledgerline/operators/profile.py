@@ -197,7 +197,7 @@ def ks_distance(ref_df: DataFrame, cur_df: DataFrame, column: str | Column,
                 buckets: int | None = None) -> tuple[float | None, int, int]:
     """Exact two-sample Kolmogorov-Smirnov distance and the two sample sizes."""
     col = F.col(column) if isinstance(column, str) else column
-    return ks_from_counts(_side_counts(col, col, ref_df, cur_df), buckets)
+    return ks_from_counts(materialized(_side_counts(col, col, ref_df, cur_df), "value-counts"), buckets)
 
 
 def chi_square_from_counts(counts: DataFrame) -> DataFrame:
@@ -365,7 +365,8 @@ def compare_datasets(real: DataFrame, synthetic: DataFrame, columns: Sequence[st
                  else F.lit(None).cast("double")).alias(f"_mean{i}"))]).first()
         return row.asDict()
 
-    real, synthetic = materialized(real, "real"), materialized(synthetic, "synthetic")
+    real = materialized(real.select(*columns), "real")
+    synthetic = materialized(synthetic.select(*columns), "synthetic")
     r, s = profile(real), profile(synthetic)
     out = []
     for i, c in enumerate(columns):
