@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.load_summaries import period_profile, store_summaries, summaries_by_load
 from ledgerline.operators.reports import top_merchants_by_revenue
+from ledgerline.operators.silver import dedup_latest
 from ledgerline.plans import core
-from ledgerline.plans.releases import gold_releases
+from ledgerline.plans.releases import gold_releases, monthly_versions
 from ledgerline.sources.releases import publish_release, published, released_table
 from oracle_compare import normalized
 
@@ -93,6 +94,24 @@ def test_monthly_releases_agree_on_revenue(spark, sf_tiny):
     assert last["gold_merchant_daily"] == core.gold_merchant_daily(spark, sf_tiny).count()
 
 
+def test_one_pass_finds_the_versions_of_every_month(spark):
+    # Made-up versions: loads come out of order, some agree in their time, one has no load date.
+    rng = random.Random(5)
+    rows = [(f"T{rng.randrange(60)}", rng.randrange(3), dt.datetime(2024, 1, rng.randrange(1, 9)), k,
+             dt.date(2024, rng.randrange(1, 5), rng.randrange(1, 29)) if k else None) for k in range(400)]
+    names = ["amount", "status", "merchant_id", "customer_id", "transaction_date", "payment_method"]
+    valid = spark.createDataFrame(rows, "transaction_id string, amount int, ingestion_timestamp timestamp,"
+                                        " row_in_file int, load_date date").withColumns(
+        {name: F.lit("x") for name in names[1:]})
+    found = monthly_versions(valid)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    for month in range(1, 5):
+        first = F.lit(dt.date(2024, month, 1))
+        got = found.where((F.col("since") <= first) & (F.col("until").isNull() | (F.col("until") > first)))
+        want = dedup_latest(valid.where(F.col("load_date") <= F.last_day(first)))
+        assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())
+
+
 def test_full_ranking_needs_no_single_task(spark):
     perf = spark.range(5000).selectExpr("concat('M', id) AS merchant_id", "'n' AS merchant_name",
                                         "cast(id % 700 AS decimal(18,2)) AS total_revenue",
