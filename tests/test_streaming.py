@@ -51,6 +51,19 @@ def test_silver_stream_keeps_first_arrival(spark, scratch_dir):
     assert spark.read.parquet(quar).count() == rejected
 
 
+def test_silver_stream_keeps_its_ids_on_disk(spark, scratch_dir):
+    watched, silver, quar, ckpt = (os.path.join(scratch_dir, n)
+                                   for n in ("watched", "silver", "quarantine", "ckpt"))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    for source in _phases(spark, watched, _arrivals(spark)[:1]):
+        for query in start_silver_stream(source, fixtures.merchant_dim(spark), silver, quar, ckpt):
+            query.awaitTermination()
+    with open(os.path.join(ckpt, "silver", "offsets", "0")) as settings:
+        assert "RocksDBStateStoreProvider" in settings.read()
+    assert spark.conf.get(provider) == before
+
+
 def test_gold_stream_moves_a_corrected_transaction(spark, scratch_dir):
     watched, root, ckpt = (os.path.join(scratch_dir, n) for n in ("watched", "lake", "ckpt"))
     feed, merchants = fixtures.feed(spark, clean_only=True), fixtures.merchant_dim(spark)
